@@ -67,3 +67,13 @@ def load_fraud_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = S.load_fraud_stats(_table(spark, data_dir, "stats_snapshots"))
     return loaded.select("snapshot_id", "position", "day", "fraud_rate", "avg_fraud_rate",
                          "total_transactions", "detected_fraud", "error")
+
+
+def stats_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every published document into a stored daily history.
+
+    Documents are applied in publication order: all earlier documents form
+    the stored history, and the latest publication is upserted into it.
+    """
+    from txnrisk.plans.history import merged_history
+    return merged_history(spark, _table(spark, data_dir, "stats_snapshots"))
