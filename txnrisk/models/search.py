@@ -1,10 +1,79 @@
-"""Picking the winner of a model search."""
+"""Model search under trial-count, per-fit and total time budgets.
+
+Each candidate is fitted in its own Spark job group from a worker thread; a
+fit that overruns its budget is cancelled through the job group and
+recorded as such.  Only metrics reach the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark import InheritableThread
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.models.features import FeatureSettings
+from txnrisk.models.train import PROBABILITY, Candidate, fit, score
+from txnrisk.operators.metrics import auc_table
+
+LEADERBOARD_SCHEMA = ("candidate_id int, algorithm string, status string, "
+                      "holdout_auc double, fit_seconds double")
+
+
+def holdout_auc(model: PipelineModel, holdout: DataFrame, settings: FeatureSettings) -> float | None:
+    scored = score(holdout.filter(F.col(settings.label).isNotNull()), model, settings)
+    return auc_table(scored, PROBABILITY, settings.label).first()["auc"]
+
+
+def _fit_with_budget(spark: SparkSession, train: DataFrame, settings: FeatureSettings,
+                     cand: Candidate, seconds: float):
+    sc = spark.sparkContext
+    group = f"fit-{cand.candidate_id}-{uuid.uuid4().hex[:8]}"
+    box: dict = {}
+
+    def work():
+        sc.setJobGroup(group, f"candidate {cand.candidate_id}", interruptOnCancel=True)
+        try:
+            box["model"] = fit(train, settings, cand)
+        except Exception as exc:
+            box["error"] = exc
+
+    t = InheritableThread(target=work, daemon=True)
+    t.start()
+    t.join(max(seconds, 0.0))
+    if t.is_alive():
+        sc.cancelJobGroup(group)
+        t.join(60)
+        return None, "cancelled"
+    if "error" in box:
+        return None, "failed"
+    return box["model"], "finished"
+
+
+def search(spark: SparkSession, train: DataFrame, holdout: DataFrame, settings: FeatureSettings,
+           candidates: Sequence[Candidate], max_candidates: int = 100,
+           max_fit_seconds: float = 3600, max_total_seconds: float = 86400):
+    """Fit candidates in order within the budgets; return (leaderboard, models)."""
+    start = time.monotonic()
+    rows, models = [], {}
+    for cand in list(candidates)[:max_candidates]:
+        left = max_total_seconds - (time.monotonic() - start)
+        if left <= 0:
+            rows.append((cand.candidate_id, cand.algorithm, "skipped", None, 0.0))
+            continue
+        t0 = time.monotonic()
+        model, status = _fit_with_budget(spark, train, settings, cand, min(max_fit_seconds, left))
+        auc = None
+        if model is not None:
+            auc = holdout_auc(model, holdout, settings)
+            models[cand.candidate_id] = model
+        rows.append((cand.candidate_id, cand.algorithm, status, auc, time.monotonic() - t0))
+    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA), models
+
 
 def best_candidate(leaderboard: DataFrame, metric: str = "auc") -> DataFrame:
     """The finished candidate with the highest metric; ties go to the smallest id."""

@@ -23,8 +23,13 @@ def _col(c: Column | str) -> Column:
 
 
 def auc_table(df: DataFrame, score: Column | str, label: Column | str,
-              by: Sequence[str] = (), buckets: int = 256) -> DataFrame:
-    """Columns ``*by, positives, negatives, auc`` (auc NULL when a class is empty)."""
+              by: Sequence[str] = (), buckets: int = 256,
+              threshold: float | None = None) -> DataFrame:
+    """Columns ``*by, positives, negatives, auc`` (auc NULL when a class is empty).
+
+    With ``threshold`` the confusion counts ``rows, tp, fp, tn, fn`` (flagged
+    strictly above the threshold) are added from the same per-score counts.
+    """
     keys = list(by) or [_ALL]
     base = df if by else df.withColumn(_ALL, F.lit(0))
     s, y = _col(score).cast("double"), _col(label)
@@ -45,10 +50,16 @@ def auc_table(df: DataFrame, score: Column | str, label: Column | str,
     offsets = per_range.select(*keys, "_k", F.coalesce(F.sum("_kn").over(earlier), F.lit(0)).alias("_off"))
     joined = ranged.join(F.broadcast(offsets), [*keys, "_k"])
     wins = F.col("_p") * (F.col("_below") + F.col("_off") + 0.5 * F.col("_n"))
-    out = (joined.groupBy(*keys)
-           .agg(F.sum("_p").cast("bigint").alias("positives"),
-                F.sum("_n").cast("bigint").alias("negatives"),
-                F.sum(wins).alias("_u")))
+    aggs = [F.sum("_p").cast("bigint").alias("positives"),
+            F.sum("_n").cast("bigint").alias("negatives"), F.sum(wins).alias("_u")]
+    if threshold is not None:
+        above = F.col("_s") > F.lit(threshold)
+        aggs += [F.sum(F.col("_p") + F.col("_n")).cast("bigint").alias("rows"),
+                 F.sum(F.when(above, F.col("_p")).otherwise(0)).cast("bigint").alias("tp"),
+                 F.sum(F.when(above, F.col("_n")).otherwise(0)).cast("bigint").alias("fp"),
+                 F.sum(F.when(~above, F.col("_n")).otherwise(0)).cast("bigint").alias("tn"),
+                 F.sum(F.when(~above, F.col("_p")).otherwise(0)).cast("bigint").alias("fn")]
+    out = joined.groupBy(*keys).agg(*aggs)
     out = out.withColumn("auc", F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                                        F.col("_u") / (F.col("positives") * F.col("negatives"))))
     out = out.drop("_u")
