@@ -121,12 +121,13 @@ def clean_rows(df: DataFrame, calendar: str = "sunday1",
 
 def clean_transactions(df: DataFrame, calendar: str = "sunday1",
                        countries: Sequence[str] = HIGH_RISK_COUNTRIES,
-                       keep: str = "latest") -> DataFrame:
+                       keep: str = "latest", with_arrival: bool = False) -> DataFrame:
     """The ETL transformation: raw rows to the 19-column processed table.
 
     ``keep`` picks which copy of a repeated transaction_id survives: the
     ``latest`` or ``first`` arrival (needs ``ingested_at``), or ``earliest``
-    event time.  Only deduplication removes rows.
+    event time.  Only deduplication removes rows.  ``with_arrival`` appends
+    the surviving row's ``ingested_at``.
     """
     extra = ["ingested_at"] if "ingested_at" in df.columns else []
     base = df.select(*[c for c in PROCESSED_COLUMNS if c in df.columns
@@ -145,7 +146,10 @@ def clean_transactions(df: DataFrame, calendar: str = "sunday1",
     else:
         out = deduplicate(out.drop(*extra), order_by=_default_order(out.drop(*extra),
                                                                      ["transaction_id"]))
-    return select_features(derive_features(out, calendar, countries))
+    out = derive_features(out, calendar, countries)
+    if with_arrival and extra:
+        return out.select(*PROCESSED_COLUMNS, "ingested_at")
+    return select_features(out)
 
 
 def current_table(raw: DataFrame, calendar: str = "sunday1") -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnrisk.functions import parse_timestamp_text
 from txnrisk.operators import reports as R
-from txnrisk.plans.cleaning import current_transactions
+from txnrisk.operators import sketches as SK
+from txnrisk.plans.cleaning import current_transactions, raw_transactions
 
 
 def daily_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,28 @@ def merchant_fraud_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_partition_skew(current_transactions(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amount per category."""
+    cur = current_transactions(spark, data_dir)
+    return SK.approx_quantiles(cur, "amount", [0.5, 0.9, 0.99], by=["merchant_category"])
+
+
+def approx_distinct_cards_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct cards per event day over all raw rows, repeats kept.
+
+    Grouped (``1234 5678 ...``) and plain writings of a number are one card.
+    """
+    raw = raw_transactions(spark, data_dir)
+    ts = parse_timestamp_text("timestamp")
+    card = F.regexp_replace("card_number", " ", "")
+    rows = (raw.select(ts.alias("ts"), card.alias("card"))
+            .filter(F.col("ts").isNotNull() & F.col("card").isNotNull()))
+    return SK.approx_distinct(rows, "card", by=[F.to_date("ts").alias("date")], name="cards")
+
+
+def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants holding at least 1% of raw rows, found with bounded memory."""
+    raw = raw_transactions(spark, data_dir)
+    return SK.heavy_hitters(raw, "merchant_name", support=0.01, error=0.001)

@@ -6,23 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnrisk.operators import clean as C
 from txnrisk.operators import reports as R
-from txnrisk.schemas import ARRIVAL_COLUMNS, RAW_COLUMNS, RAW_INT_COLUMNS
+from txnrisk.schemas import RAW_COLUMNS, RAW_TABLE_SCHEMA
 from txnrisk.session import ensure_utc, run_dir
 from txnrisk.sources import csv as csv_io
 from txnrisk.sources import documents
 from txnrisk.sources import parquet as pq
 
-# The landed raw table: text columns as in CSV, typed label and calendar
-# fields, and the two arrival columns.
-RAW_TABLE_SCHEMA = T.StructType(
-    [T.StructField(c, T.IntegerType() if c in RAW_INT_COLUMNS else T.StringType())
-     for c in RAW_COLUMNS]
-    + [T.StructField("source_file", T.StringType()), T.StructField("ingested_at", T.TimestampType())])
-
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transaction table, read with its explicit schema."""
@@ -99,3 +91,22 @@ def publish_fraud_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.read_document(spark, out)
 
 
+
+
+UPSERT_CUTOFF = "2025-11-15 00:00:00"
+
+
+def upsert_processed_transactions(spark: SparkSession, data_dir: str,
+                                  cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Write the table of rows landed before ``cutoff``, then merge the later rows in.
+
+    Each side keeps the latest arrival of every id, so the merged table is
+    the current table of all rows.
+    """
+    raw = read_landed(spark, data_dir)
+    at = F.to_timestamp(F.lit(cutoff))
+    out = os.path.join(run_dir(spark, "upsert"), "transactions")
+    run_etl(raw.filter(F.col("ingested_at") < at), out)
+    batch = C.clean_transactions(raw.filter(F.col("ingested_at") >= at), keep="latest")
+    pq.upsert_processed(spark, batch, out)
+    return pq.read_processed(spark, out)

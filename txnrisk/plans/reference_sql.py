@@ -83,6 +83,27 @@ cur AS ({_features('latest')})
 
 CLEAN_TRANSACTIONS_SQL = _CURRENT + "SELECT * FROM cur"
 
+# The first arrival of every id, cleaned, with its arrival time.
+_FIRST = f"""WITH {_PREPARED},
+first AS (
+  SELECT * FROM prepared
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+),
+firsts AS (SELECT f.*, timezone('UTC', ingested_at) AS ingested_at
+           FROM ({_features('first')}) f JOIN first USING (transaction_id))
+"""
+
+STREAM_CLEAN_INGEST_SQL = _FIRST + "SELECT * FROM firsts"
+
+# First arrivals counted per event day when they arrive at most seven days late.
+STREAM_DAILY_FRAUD_WINDOW_SQL = _FIRST + """
+SELECT CAST(timestamp AS DATE) AS date, count(*) AS transactions,
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_cases,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM firsts
+WHERE timestamp IS NOT NULL AND ingested_at <= timestamp + INTERVAL 7 DAY
+GROUP BY 1"""
+
 SELECT_FEATURES_SQL = f"WITH {_PREPARED}\n{_features('prepared')}"
 
 DEDUP_TRANSACTIONS_SQL = """

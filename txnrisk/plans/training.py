@@ -17,13 +17,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions import risk_label
 from txnrisk.models import search as S
 from txnrisk.models import train as T
 from txnrisk.models.features import FeatureSettings
+from txnrisk.models.serving import score_requests
 from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators import metrics as M
-from txnrisk.operators import requests as Q
 from txnrisk.operators.clean import current_table, deduplicate
 from txnrisk.operators.sampling import assign_folds, stratified_split
 from txnrisk.plans.etl import read_landed, run_etl
@@ -58,6 +57,11 @@ def holdout_split(df: DataFrame) -> DataFrame:
     return stratified_split(labelled(df), "transaction_id", "is_fraud", HOLDOUT, SEED)
 
 
+def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train/holdout share of every labelled transaction of the current table."""
+    return holdout_split(current(spark, data_dir)).select("transaction_id", "is_fraud", "share")
+
+
 def _shares(split: DataFrame):
     return split.filter(F.col("share") == "train"), split.filter(F.col("share") == "holdout")
 
@@ -221,19 +225,6 @@ def daily_auc_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select("date", "rows", "auc", "tp", "fp", "tn", "fn")
 
 
-def score_requests(requests: DataFrame, model, settings: FeatureSettings,
-                   threshold: float = 0.5) -> DataFrame:
-    """Validate, rebuild features from each request's timestamp, score and label.
-
-    Invalid requests keep their violations and get no probability.
-    """
-    checked = Q.validate_requests(requests)
-    feats = Q.request_columns(checked, keep=["request_id", "received_at", "is_valid", "violations"])
-    scored = T.score(feats.drop("_is_object"), model, settings)
-    p = F.when(F.col("is_valid"), F.col(T.PROBABILITY))
-    return scored.withColumn(T.PROBABILITY, p).withColumn("risk_label", risk_label(p, threshold))
-
-
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scored row per distinct request, written to an output table."""
     model, settings = saved_model(spark, data_dir)

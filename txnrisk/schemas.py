@@ -63,3 +63,15 @@ RAW_INT_COLUMNS = ["is_fraud"] + PRODUCER_CALENDAR_COLUMNS
 MERCHANT_CATEGORIES = ["retail", "food", "travel", "entertainment", "utilities"]
 TRANSACTION_TYPES = ["online", "in_store", "atm"]
 DEVICE_TYPES = ["mobile", "desktop", "pos_terminal", "atm"]
+
+# The landed raw table: text columns as in CSV, typed label and calendar
+# fields, and the two arrival columns.
+RAW_TABLE_SCHEMA = T.StructType(
+    [T.StructField(c, T.IntegerType() if c in RAW_INT_COLUMNS else T.StringType())
+     for c in RAW_COLUMNS]
+    + [T.StructField("source_file", T.StringType()), T.StructField("ingested_at", T.TimestampType())])
+
+# A scoring request as the endpoint logs it.
+REQUEST_LOG_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("channel", T.StringType()), T.StructField("body", T.StringType())])

@@ -34,3 +34,50 @@ def read_processed(spark: SparkSession, path: str,
     if categories is not None:
         df = df.filter(F.col("merchant_category").isin(*categories))
     return df.select(*PROCESSED_COLUMNS)
+
+
+def _partition_folder(spark: SparkSession, row, partition_by: Sequence[str]) -> str:
+    """Folder of one partition, escaped exactly as Spark names it on write."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    parts = []
+    for c in partition_by:
+        v = row[c]
+        parts.append(utils.getPartitionPathString(c, None if v is None else str(v)))
+    return "/".join(parts)
+
+
+def upsert_processed(spark: SparkSession, batch: DataFrame, path: str,
+                     key: str = "transaction_id",
+                     partition_by: Sequence[str] = tuple(PARTITION_COLUMNS)) -> None:
+    """Merge ``batch`` (one row per key) into the partitioned table at ``path``.
+
+    A key present in the batch loses its old row, wherever it was; new keys
+    are inserted.  Only the partitions that lose or gain a row are rewritten,
+    with dynamic partition overwrite; the others are neither read nor
+    written (the partition filter reaches the scan as a dynamic partition
+    pruning filter).  The new content of the touched partitions is
+    checkpointed to the shared folder before the write, so the write never
+    reads from the folders it replaces.
+    """
+    parts = list(partition_by)
+    batch = batch.select(*PROCESSED_COLUMNS)
+    existing = read_processed(spark, path)
+    keys = batch.select(key)
+    replaced = existing.join(keys, key, "left_semi").select(*parts)
+    touched = replaced.unionByName(batch.select(*parts)).distinct()
+    kept = (existing.join(touched, [existing[c].eqNullSafe(touched[c]) for c in parts], "left_semi")
+            .join(keys, key, "left_anti"))
+    content = kept.unionByName(batch).checkpoint(eager=True)
+    present = content.select(*[F.col(c).alias(f"_{c}") for c in parts]).distinct()
+    emptied = touched.join(present, [touched[c].eqNullSafe(present[f"_{c}"]) for c in parts],
+                           "left_anti")
+    # Partitions whose every row moved elsewhere; found before the table
+    # changes.  A table has few partitions, so these rows may reach the driver.
+    emptied_rows = emptied.collect()
+    (content.hint("rebalance", *parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    # An emptied partition is replaced by an empty file.
+    for row in emptied_rows:
+        folder = f"{path.rstrip('/')}/{_partition_folder(spark, row, parts)}"
+        empty = spark.createDataFrame([], PROCESSED_SCHEMA).drop(*parts)
+        empty.write.mode("overwrite").parquet(folder)
