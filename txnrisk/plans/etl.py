@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import clean as C
+from txnrisk.operators import incremental as inc
 from txnrisk.operators import reports as R
 from txnrisk.schemas import RAW_COLUMNS, RAW_TABLE_SCHEMA
 from txnrisk.session import ensure_utc, run_dir
@@ -110,3 +111,17 @@ def upsert_processed_transactions(spark: SparkSession, data_dir: str,
     batch = C.clean_transactions(raw.filter(F.col("ingested_at") >= at), keep="latest")
     pq.upsert_processed(spark, batch, out)
     return pq.read_processed(spark, out)
+
+
+def incremental_etl_append(spark: SparkSession, data_dir: str, files_per_run: int = 64,
+                           runs_before_stop: int = 2) -> DataFrame:
+    """Incremental runs over the raw drops, stopped after a few runs and restarted.
+
+    The restart shares nothing with the first runs but the two folders.
+    """
+    work = run_dir(spark, "incremental")
+    table, progress = os.path.join(work, "transactions"), os.path.join(work, "progress")
+    raw = read_landed(spark, data_dir)
+    inc.run_until_done(spark, raw, table, progress, files_per_run, max_runs=runs_before_stop)
+    inc.run_until_done(spark, read_landed(spark, data_dir), table, progress, files_per_run)
+    return pq.read_processed(spark, table)

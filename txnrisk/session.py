@@ -83,3 +83,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
