@@ -1,9 +1,9 @@
-"""Every deterministic job equals its reference SQL, run in DuckDB, at sf0.01."""
+"""Every deterministic job equals its reference SQL, run in DuckDB, at sf0.01 and on odd rows."""
 
 import pytest
 
 from tests.compare import diff, duck, duck_rows, spark_rows
-from txnrisk.plans import cleaning, dashboard, endpoint, monitoring
+from txnrisk.plans import cleaning, dashboard, endpoint, etl, monitoring
 from txnrisk.plans import reference_sql as ref
 
 CASES = {
@@ -50,18 +50,27 @@ CASES = {
     "best_candidate": (monitoring.best_candidate, ref.BEST_CANDIDATE_SQL),
     "threshold_breach_alerts": (monitoring.threshold_breach_alerts, ref.THRESHOLD_BREACH_ALERTS_SQL),
     "feature_psi_drift": (monitoring.feature_psi_drift, ref.FEATURE_PSI_DRIFT_SQL),
+    "quarantine_bad_transactions": (etl.quarantine_bad_transactions, ref.QUARANTINE_BAD_TRANSACTIONS_SQL),
+    "prepare_features_etl": (etl.prepare_features_etl, ref.PREPARE_FEATURES_ETL_SQL),
+    "parquet_partitioned_sink": (etl.parquet_partitioned_sink, ref.PARQUET_PARTITIONED_SINK_SQL),
+    "parquet_scan": (etl.parquet_scan, ref.PARQUET_SCAN_SQL),
+    "publish_fraud_stats": (etl.publish_fraud_stats, ref.PUBLISH_FRAUD_STATS_SQL),
+    "upsert_processed_transactions": (etl.upsert_processed_transactions,
+                                      ref.UPSERT_PROCESSED_TRANSACTIONS_SQL),
 }
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def cons(sf001, odd):
+    return {"sf0.01": (sf001, duck(sf001)), "odd": (odd, duck(odd))}
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, con, name):
+def test_job_matches_reference_sql(spark, cons, name, data):
     job, sql = CASES[name]
-    got = spark_rows(job(spark, sf001))
+    folder, con = cons[data]
+    got = spark_rows(job(spark, folder))
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"{name}: {len(got)} rows vs {len(want)}\n{diff(got, want)}"
     assert got == want, f"{name}:\n{diff(got, want)}"
