@@ -92,13 +92,16 @@ def test_stream_ingest_survives_restart_and_matches_sql(spark, odd):
 def test_replayed_micro_batch_writes_nothing_twice(spark, odd):
     root = os.path.join(run_dir(spark, "test-replay"), "out")
     raw = spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(odd, "card_txns.parquet"))
-    first, second = raw.filter("ingested_at < '2025-11-01'"), raw.filter("ingested_at >= '2025-11-01'")
-    step = ingest.FirstArrivalIngest(root)
-    step(first, 0)
-    step(second, 1)
+    firsts = C.first_arrival(raw)
+    early, late = firsts.filter("ingested_at < '2025-11-01'"), firsts.filter("ingested_at >= '2025-11-01'")
+    sink = ingest.IngestSink(root)
+    sink(early, 0)
+    sink(late, 1)
     once = sorted(ingest.ingested_table(spark, root).collect())
-    step(second, 1)
+    daily = sorted(ingest.daily_window(spark, root).collect())
+    sink(late, 1)
     assert sorted(ingest.ingested_table(spark, root).collect()) == once
+    assert sorted(ingest.daily_window(spark, root).collect()) == daily
     want = C.clean_transactions(raw, keep="first", with_arrival=True)
     assert sorted(want.collect()) == once
 

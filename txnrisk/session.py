@@ -10,9 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution: shuffle partitions are coalesced to ~256 MB and
+    # skewed partitions of joins and rebalances are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Scan splits of 256 MB: fewer, fuller tasks on large Parquet tables.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Bloom filters built from the small side prune the large side of joins.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Streaming state (seen ids, request ids) on executor disks, not the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
