@@ -92,7 +92,7 @@ def test_stream_ingest_survives_restart_and_matches_sql(spark, odd):
 def test_replayed_micro_batch_writes_nothing_twice(spark, odd):
     root = os.path.join(run_dir(spark, "test-replay"), "out")
     raw = spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(odd, "card_txns.parquet"))
-    firsts = C.first_arrival(raw)
+    firsts = C.clean_transactions(raw, keep="first", with_arrival=True)
     early, late = firsts.filter("ingested_at < '2025-11-01'"), firsts.filter("ingested_at >= '2025-11-01'")
     sink = ingest.IngestSink(root)
     sink(early, 0)
@@ -102,8 +102,7 @@ def test_replayed_micro_batch_writes_nothing_twice(spark, odd):
     sink(late, 1)
     assert sorted(ingest.ingested_table(spark, root).collect()) == once
     assert sorted(ingest.daily_window(spark, root).collect()) == daily
-    want = C.clean_transactions(raw, keep="first", with_arrival=True)
-    assert sorted(want.collect()) == once
+    assert sorted(firsts.collect()) == once
 
 
 def test_clean_plan_shuffles_once_without_python(spark, sf0001):
