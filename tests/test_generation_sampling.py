@@ -93,3 +93,15 @@ def test_folds_are_balanced_per_label(spark):
         per = [r["count"] for r in sizes if r["y"] == y]
         assert sum(per) == total and len(per) == 5
         assert max(per) - min(per) <= 1
+
+
+def test_base_distributions_at_full_size(spark):
+    rows = G.base_transactions(spark, 100000, 42, AS_OF)
+    n = rows.count()
+    assert n == 100000
+    for col, values in (("merchant_category", 5), ("transaction_type", 3), ("device_type", 4)):
+        for r in rows.groupBy(col).count().collect():
+            assert abs(r["count"] / n - 1 / values) <= 0.01
+    median = rows.agg(F.percentile("amount", 0.5)).first()[0]
+    assert abs(median - 54.6) <= 0.03 * 54.6
+    assert rows.filter("is_fraud != 0").count() == 0
