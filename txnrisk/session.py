@@ -101,3 +101,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def cluster_conf(input_bytes: int, total_cores: int,
+                 target_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings that size partitions for a run over ``input_bytes`` on ``total_cores``.
+
+    The first shuffle of every job starts with about one partition per
+    ``target_bytes`` of input (at least two per core) and adaptive execution
+    coalesces or splits them from the sizes it measures, so a task handles a
+    few hundred MB whatever the scale.  Pass the result to ``build_session``.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
