@@ -119,3 +119,20 @@ def test_partition_filters_reach_the_scan(spark, sf0001):
     assert "PartitionFilters: [isnotnull(merchant_category" in plan
     assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,10.0)]" in plan
     assert df.columns == PROCESSED_COLUMNS
+
+
+def test_csv_split_files_bind_by_their_own_header(spark, sf0001):
+    raw = (read_landed(spark, sf0001).select(*RAW_COLUMNS)
+           .withColumn("cardholder_address", F.regexp_replace("cardholder_address", "\n", " ")))
+    path = os.path.join(run_dir(spark, "test-csv-split"), "raw")
+    csv_io.write_raw(raw.coalesce(2), path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        back = csv_io.read_raw(spark, path, multiline=False)
+        assert back.rdd.getNumPartitions() > 2
+        back = back.drop("source_path").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    text = raw.select(*[F.col(c).cast("string") for c in RAW_COLUMNS]).collect()
+    assert sorted(back, key=repr) == sorted(text, key=repr)

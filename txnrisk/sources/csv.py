@@ -55,9 +55,12 @@ def read_raw(spark: SparkSession, prefix: str, columns: list[str] | None = None,
     width = width or len(columns) + 8
     positional = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     options = dict(_READ_OPTIONS, multiLine=str(multiline).lower())
+    # Rows of one split are scanned in file order, so (split start, scan id)
+    # orders the records of a file even when it is split over partitions.
     records = (spark.read.schema(positional).options(**options).csv(prefix)
                .withColumn("_file", F.col("_metadata.file_path"))
-               .withColumn("_seq", F.monotonically_increasing_id()))
+               .withColumn("_seq", F.struct(F.col("_metadata.file_block_start").alias("start"),
+                                            F.monotonically_increasing_id().alias("id"))))
     fields = F.array(*[F.col(f"c{i}") for i in range(width)])
     records = records.select("_file", "_seq", fields.alias("_values"))
     headers = (records.groupBy("_file")
