@@ -55,6 +55,7 @@ CASES = {
     "parquet_partitioned_sink": (etl.parquet_partitioned_sink, ref.PARQUET_PARTITIONED_SINK_SQL),
     "parquet_scan": (etl.parquet_scan, ref.PARQUET_SCAN_SQL),
     "publish_fraud_stats": (etl.publish_fraud_stats, ref.PUBLISH_FRAUD_STATS_SQL),
+    "csv_sink": (etl.csv_sink, ref.CSV_SINK_SQL),
     "upsert_processed_transactions": (etl.upsert_processed_transactions,
                                       ref.UPSERT_PROCESSED_TRANSACTIONS_SQL),
 }

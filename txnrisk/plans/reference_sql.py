@@ -300,6 +300,16 @@ PARQUET_SCAN_SQL = CLEAN_TRANSACTIONS_SQL + " WHERE merchant_category IN ('retai
 
 PUBLISH_FRAUD_STATS_SQL = STATS_DOCUMENT_SQL
 
+# The raw rows as text: what the CSV files read back to.
+CSV_SINK_SQL = """
+SELECT transaction_id, timestamp, amount, merchant_category, card_number, cardholder_name,
+       cardholder_address, merchant_name, merchant_city, merchant_country, transaction_type,
+       device_type, ip_address, CAST(is_fraud AS VARCHAR) AS is_fraud,
+       CAST(hour AS VARCHAR) AS hour, CAST(day_of_week AS VARCHAR) AS day_of_week,
+       CAST(month AS VARCHAR) AS month, CAST(is_weekend AS VARCHAR) AS is_weekend,
+       CAST(is_night AS VARCHAR) AS is_night
+FROM card_txns"""
+
 # Scoring-request bodies.  DuckDB's json_type reports the JSON token type.
 _REQ = """req0 AS (
   SELECT request_id, received_at, CASE WHEN json_valid(body) THEN body END AS body FROM score_requests
