@@ -103,3 +103,13 @@ def test_scoring_stream_equals_batch(spark, odd, model):
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
     invalid = streamed.filter(~F.col("is_valid"))
     assert invalid.filter(F.col("predicted_probability").isNotNull() | (F.size("violations") == 0)).isEmpty()
+
+
+def test_drift_triggers_a_compared_retrain(spark, sf001):
+    from txnrisk.plans import lifecycle
+    report = {r["check"]: r for r in lifecycle.drift_triggered_retrain(spark, sf001, psi_limit=0.0).collect()}
+    assert all(r["triggered"] for c, r in report.items() if c.startswith("psi:"))
+    assert report["retrained"]["triggered"]
+    old, new = report["old_model_holdout_auc"]["value"], report["new_model_holdout_auc"]["value"]
+    assert 0.5 < old <= 1 and 0.5 < new <= 1
+    assert report["replaced"]["triggered"] == (new >= old)

@@ -42,7 +42,8 @@ def _fit_best(spark: SparkSession, train: DataFrame, hold: DataFrame,
 
 
 def _auc(df: DataFrame, model, settings) -> float | None:
-    return M.auc_table(T.score(df, model, settings), T.PROBABILITY, "is_fraud").first()["auc"]
+    row = M.auc_table(T.score(df, model, settings), T.PROBABILITY, "is_fraud").first()
+    return None if row is None else row["auc"]
 
 
 def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2025-11-01",
@@ -50,8 +51,8 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
                             recent_days: int = 7) -> DataFrame:
     """Watch incoming transactions and retrain the model when they drift.
 
-    The serving model learns from transactions before ``cutoff``; the rest
-    are the incoming traffic.  Two monitors run on it: the population
+    The serving model learns from transactions before ``cutoff``; the rest,
+    up to the latest arrival, are the incoming traffic.  Two monitors run on it: the population
     stability index of every model input (baseline: before the cutoff) and
     the AUC of the serving model on the last ``recent_days`` days of labelled
     incoming rows.  When any PSI exceeds ``psi_limit`` or that AUC falls
@@ -61,7 +62,11 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
 
     Returns one row per check, then the retraining outcome.
     """
-    cur = current(spark, data_dir).filter(F.col("timestamp").isNotNull())
+    # "Now" is the latest arrival: no real event happens after it arrives, so
+    # rows dated later (clock or text damage) are left out of the monitors.
+    now = GEN.latest_arrival_time(spark, data_dir)
+    cur = current(spark, data_dir).filter(F.col("timestamp").isNotNull()
+                                          & (F.col("timestamp") <= F.lit(now)))
     at = F.to_timestamp(F.lit(cutoff))
     period = F.when(F.col("timestamp") < at, "baseline").otherwise("incoming")
     cur = cur.withColumn("_period", period).persist()
@@ -69,7 +74,14 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
 
     name = registered_name(data_dir, "drift_watched_model")
     if not model_exists(spark, registry(spark), name):
-        train, hold = _split(base)
+        try:
+            train, hold = _split(base)
+        except ValueError:
+            # Too few labelled rows of a class before the cutoff to train and select a model.
+            frauds = base.filter(F.col("is_fraud") == 1).count()
+            cur.unpersist()
+            return spark.createDataFrame([("baseline_frauds", float(frauds), 5.0, False)],
+                                         DRIFT_REPORT_SCHEMA)
         model, _ = _fit_best(spark, train, hold)
         save_model(spark, model, SETTINGS, registry(spark), name, overwrite=True)
     model, settings = load_model(spark, registry(spark), name)
@@ -85,7 +97,12 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
     checks = psi_rows + [("recent_auc", recent_auc, auc_floor, decayed)]
 
     outcome = [("retrained", 0.0, None, False)]
-    if decayed or any(r[3] for r in psi_rows):
+    incoming_frauds = incoming.filter(F.col("is_fraud") == 1).count()
+    if (decayed or any(r[3] for r in psi_rows)) and incoming_frauds < 5:
+        # A new model could not be compared with the old one on unseen incoming fraud.
+        outcome = [("retrained", 0.0, None, False),
+                   ("incoming_frauds", float(incoming_frauds), 5.0, False)]
+    elif decayed or any(r[3] for r in psi_rows):
         _, inc_hold = _split(incoming)
         all_train, _ = _split(cur)
         all_train = all_train.join(inc_hold.select("transaction_id"), "transaction_id", "left_anti")
