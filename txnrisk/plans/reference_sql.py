@@ -83,6 +83,15 @@ cur AS ({_features('latest')})
 
 CLEAN_TRANSACTIONS_SQL = _CURRENT + "SELECT * FROM cur"
 
+# Amounts of the current table per category (exact reference for the quantile sketch).
+CURRENT_AMOUNTS_SQL = _CURRENT + ", a AS (SELECT merchant_category, amount FROM cur)"
+
+# Exact rows and distinct cards per event day (reference for the distinct-count sketch).
+DISTINCT_CARDS_DAILY_EXACT_SQL = f"""
+WITH p AS (SELECT {_ts('timestamp')} AS ts, replace(card_number, ' ', '') AS card FROM card_txns)
+SELECT CAST(ts AS DATE) AS date, count(*) AS rows, count(DISTINCT card) AS cards
+FROM p WHERE ts IS NOT NULL AND card IS NOT NULL GROUP BY 1"""
+
 # The first arrival of every id, cleaned, with its arrival time.
 _FIRST = f"""WITH {_PREPARED},
 first AS (
