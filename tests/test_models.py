@@ -113,3 +113,12 @@ def test_drift_triggers_a_compared_retrain(spark, sf001):
     old, new = report["old_model_holdout_auc"]["value"], report["new_model_holdout_auc"]["value"]
     assert 0.5 < old <= 1 and 0.5 < new <= 1
     assert report["replaced"]["triggered"] == (new >= old)
+
+
+def test_parallel_search_gives_the_same_leaderboard(spark, shares):
+    train, hold = shares
+    one, _ = S.search(spark, train, hold, SETTINGS, T.DEFAULT_CANDIDATES, parallelism=1)
+    two, _ = S.search(spark, train, hold, SETTINGS, T.DEFAULT_CANDIDATES, parallelism=2)
+    a = sorted((r["candidate_id"], r["status"], r["holdout_auc"]) for r in one.collect())
+    b = sorted((r["candidate_id"], r["status"], r["holdout_auc"]) for r in two.collect())
+    assert a == b and all(s == "finished" for _, s, _ in a)

@@ -1,8 +1,8 @@
 """Model search under trial-count, per-fit and total time budgets.
 
-Each candidate is fitted in its own Spark job group from a worker thread; a
-fit that overruns its budget is cancelled through the job group and
-recorded as such.  Only metrics reach the driver.
+Each candidate is fitted in its own Spark job group from a worker thread,
+several at once if asked; a fit that overruns its budget is cancelled
+through the job group and recorded as such.  Only metrics reach the driver.
 """
 
 from __future__ import annotations
@@ -26,52 +26,83 @@ LEADERBOARD_SCHEMA = ("candidate_id int, algorithm string, status string, "
 
 def holdout_auc(model: PipelineModel, holdout: DataFrame, settings: FeatureSettings) -> float | None:
     scored = score(holdout.filter(F.col(settings.label).isNotNull()), model, settings)
-    return auc_table(scored, PROBABILITY, settings.label).first()["auc"]
-
-
-def _fit_with_budget(spark: SparkSession, train: DataFrame, settings: FeatureSettings,
-                     cand: Candidate, seconds: float):
-    sc = spark.sparkContext
-    group = f"fit-{cand.candidate_id}-{uuid.uuid4().hex[:8]}"
-    box: dict = {}
-
-    def work():
-        sc.setJobGroup(group, f"candidate {cand.candidate_id}", interruptOnCancel=True)
-        try:
-            box["model"] = fit(train, settings, cand)
-        except Exception as exc:
-            box["error"] = exc
-
-    t = InheritableThread(target=work, daemon=True)
-    t.start()
-    t.join(max(seconds, 0.0))
-    if t.is_alive():
-        sc.cancelJobGroup(group)
-        t.join(60)
-        return None, "cancelled"
-    if "error" in box:
-        return None, "failed"
-    return box["model"], "finished"
+    row = auc_table(scored, PROBABILITY, settings.label).first()
+    return None if row is None else row["auc"]
+
+
+class _Fit:
+    """One candidate fitted in its own thread and Spark job group."""
+
+    def __init__(self, spark: SparkSession, train: DataFrame, settings: FeatureSettings,
+                 cand: Candidate):
+        self.cand = cand
+        self.group = f"fit-{cand.candidate_id}-{uuid.uuid4().hex[:8]}"
+        self.box: dict = {}
+        self.started = time.monotonic()
+        sc = spark.sparkContext
+
+        def work():
+            sc.setJobGroup(self.group, f"candidate {cand.candidate_id}", interruptOnCancel=True)
+            try:
+                self.box["model"] = fit(train, settings, cand)
+            except Exception as exc:
+                self.box["error"] = exc
+
+        self.thread = InheritableThread(target=work, daemon=True)
+        self.thread.start()
+
+    def cancel(self, spark: SparkSession) -> None:
+        spark.sparkContext.cancelJobGroup(self.group)
+        self.thread.join(60)
 
 
 def search(spark: SparkSession, train: DataFrame, holdout: DataFrame, settings: FeatureSettings,
            candidates: Sequence[Candidate], max_candidates: int = 100,
-           max_fit_seconds: float = 3600, max_total_seconds: float = 86400):
-    """Fit candidates in order within the budgets; return (leaderboard, models)."""
+           max_fit_seconds: float = 3600, max_total_seconds: float = 86400,
+           parallelism: int = 1):
+    """Fit candidates within the budgets; return (leaderboard, models).
+
+    Up to ``parallelism`` fits run at once (each is a series of Spark jobs,
+    so concurrent fits share the cluster).  A candidate starts only while
+    total time is left; a fit running longer than ``max_fit_seconds`` or past
+    the total budget is cancelled through its job group and recorded as
+    ``cancelled``; candidates never started are ``skipped``.  Only the
+    ``max_candidates`` first candidates are considered.
+    """
     start = time.monotonic()
-    rows, models = [], {}
-    for cand in list(candidates)[:max_candidates]:
-        left = max_total_seconds - (time.monotonic() - start)
-        if left <= 0:
-            rows.append((cand.candidate_id, cand.algorithm, "skipped", None, 0.0))
-            continue
-        t0 = time.monotonic()
-        model, status = _fit_with_budget(spark, train, settings, cand, min(max_fit_seconds, left))
-        auc = None
-        if model is not None:
-            auc = holdout_auc(model, holdout, settings)
-            models[cand.candidate_id] = model
-        rows.append((cand.candidate_id, cand.algorithm, status, auc, time.monotonic() - t0))
+    pending = list(candidates)[:max_candidates]
+    running: list[_Fit] = []
+    results: dict[int, tuple] = {}
+    models: dict[int, PipelineModel] = {}
+    while pending or running:
+        while pending and len(running) < max(parallelism, 1):
+            if time.monotonic() - start >= max_total_seconds:
+                for cand in pending:
+                    results[cand.candidate_id] = (cand.candidate_id, cand.algorithm, "skipped", None, 0.0)
+                pending = []
+                break
+            running.append(_Fit(spark, train, settings, pending.pop(0)))
+        for job in list(running):
+            now = time.monotonic()
+            over = (now - job.started >= max_fit_seconds) or (now - start >= max_total_seconds)
+            if job.thread.is_alive() and not over:
+                continue
+            if job.thread.is_alive():
+                job.cancel(spark)
+                status = "cancelled"
+            else:
+                status = "failed" if "error" in job.box else "finished"
+            seconds = time.monotonic() - job.started
+            auc = None
+            if status == "finished":
+                models[job.cand.candidate_id] = job.box["model"]
+                auc = holdout_auc(job.box["model"], holdout, settings)
+            results[job.cand.candidate_id] = (job.cand.candidate_id, job.cand.algorithm, status,
+                                              auc, seconds)
+            running.remove(job)
+        if running:
+            time.sleep(0.05)
+    rows = [results[c.candidate_id] for c in list(candidates)[:max_candidates]]
     return spark.createDataFrame(rows, LEADERBOARD_SCHEMA), models
 
 

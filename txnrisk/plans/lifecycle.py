@@ -18,8 +18,8 @@ from txnrisk.operators.clean import clean_transactions, deduplicate
 from txnrisk.operators.sampling import stratified_split
 from txnrisk.plans import generation as GEN
 from txnrisk.plans.etl import read_landed, run_etl
-from txnrisk.plans.training import (HOLDOUT, SEED, SETTINGS, current, labelled, registered_name,
-                                    registry)
+from txnrisk.plans.training import (HOLDOUT, SEARCH_PARALLELISM, SEED, SETTINGS, current,
+                                    labelled, registered_name, registry)
 from txnrisk.session import run_dir, table
 from txnrisk.sources import parquet as pq
 
@@ -34,7 +34,8 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _fit_best(spark: SparkSession, train: DataFrame, hold: DataFrame,
               max_fit_seconds: float = 3600, max_total_seconds: float = 86400):
     board, models = S.search(spark, train, hold, SETTINGS, T.DEFAULT_CANDIDATES,
-                             max_fit_seconds=max_fit_seconds, max_total_seconds=max_total_seconds)
+                             max_fit_seconds=max_fit_seconds, max_total_seconds=max_total_seconds,
+                             parallelism=SEARCH_PARALLELISM)
     best = S.best_candidate(board.filter(F.col("status") == "finished"), "holdout_auc").first()
     if best is None:
         raise RuntimeError("no candidate finished within the budgets")

@@ -33,6 +33,8 @@ MODEL_NAME = "fraud_model"
 SEED = 42
 HOLDOUT = 0.2
 SETTINGS = FeatureSettings()
+# Candidate fits run side by side; each is a series of distributed jobs.
+SEARCH_PARALLELISM = 2
 
 
 def registry(spark: SparkSession) -> str:
@@ -75,7 +77,7 @@ def train_fraud_model(spark: SparkSession, data_dir: str,
     split = holdout_split(read_processed(spark, processed)).persist()
     train, hold = _shares(split)
     board, models = S.search(spark, train, hold, SETTINGS, candidates, max_candidates,
-                             max_fit_seconds, max_total_seconds)
+                             max_fit_seconds, max_total_seconds, SEARCH_PARALLELISM)
     board = board.filter(F.col("status") == "finished").cache()
     best = S.best_candidate(board, "holdout_auc").first()
     if best is None:
@@ -170,7 +172,7 @@ def model_search(spark: SparkSession, data_dir: str, max_candidates: int = 100,
     split = holdout_split(current(spark, data_dir)).persist()
     train, hold = _shares(split)
     board, _ = S.search(spark, train, hold, SETTINGS, candidates, max_candidates,
-                        max_fit_seconds, max_total_seconds)
+                        max_fit_seconds, max_total_seconds, SEARCH_PARALLELISM)
     board = board.cache()
     board.count()
     split.unpersist()
