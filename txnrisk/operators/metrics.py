@@ -39,11 +39,11 @@ def auc_table(df: DataFrame, score: Column | str, label: Column | str,
     probs = [i / buckets for i in range(1, buckets)]
     # One row per group with buckets - 1 boundaries: bounded, safe to broadcast.
     bounds = counts.groupBy(*keys).agg(F.percentile_approx("_s", probs, 10000).alias("_b"))
-    if by:
-        with_bounds = counts.join(F.broadcast(bounds), keys)
-    else:
-        # One group: its boundaries are a scalar subquery, not a join on a constant.
-        with_bounds = counts.withColumn("_b", bounds.select("_b").scalar())
+    # Without groups the key is a constant, so Spark plans this join as a
+    # nested loop over a one-row broadcast: a per-row append of the boundaries.
+    # (A scalar subquery instead would be copied into several operators and
+    # recompute the score counts once per copy.)
+    with_bounds = counts.join(F.broadcast(bounds), keys)
     ranged = (with_bounds.withColumn("_k", F.size(F.filter("_b", lambda b: b < F.col("_s"))))
               .drop("_b"))
     inside = Window.partitionBy(*keys, "_k").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
