@@ -122,3 +122,25 @@ def test_parallel_search_gives_the_same_leaderboard(spark, shares):
     a = sorted((r["candidate_id"], r["status"], r["holdout_auc"]) for r in one.collect())
     b = sorted((r["candidate_id"], r["status"], r["holdout_auc"]) for r in two.collect())
     assert a == b and all(s == "finished" for _, s, _ in a)
+
+
+def test_cross_validation_holds_every_labelled_row_out_once(spark, sf0001):
+    folds = training.cross_validated_auc(spark, sf0001).collect()
+    labelled = training.labelled(training.current(spark, sf0001))
+    total, positives = labelled.count(), labelled.filter("is_fraud = 1").count()
+    assert [r["fold"] for r in sorted(folds)] == [1, 2, 3, 4, 5]
+    assert sum(r["rows"] for r in folds) == total
+    assert sum(r["positives"] for r in folds) == positives
+    assert max(r["positives"] for r in folds) - min(r["positives"] for r in folds) <= 1
+    assert max(r["rows"] - r["positives"] for r in folds) - min(r["rows"] - r["positives"] for r in folds) <= 1
+
+
+def test_nightly_run_reports_every_stage(spark, sf0001):
+    from txnrisk.plans import lifecycle
+    stages = {r["stage"]: r for r in lifecycle.end_to_end_nightly(spark, sf0001).collect()}
+    assert list(stages) == ["generate", "etl", "train", "deploy", "check_test_split", "check_requests"]
+    n = read_landed(spark, sf0001).count()
+    assert stages["generate"]["rows"] == n + int(n * 0.2)
+    assert stages["etl"]["rows"] == n
+    assert stages["train"]["value"] >= 0.75 and stages["check_test_split"]["value"] >= 0.75
+    assert stages["check_requests"]["value"] == 1.0
