@@ -58,8 +58,12 @@ def run_once(spark: SparkSession, raw: DataFrame, table: str, progress: str,
                         [F.col("first_arrival"), F.col("source_file"), F.col("ingested_at")])
     new = select_features(clean_rows(first.drop("first_arrival"), calendar))
     if path_exists(spark, table):
+        # The table's ids are first cut to those of this run (a semi join that
+        # broadcasts the run's ids, so the table is scanned but not shuffled),
+        # then the run drops them.
         held = read_processed(spark, table).select("transaction_id")
-        new = new.join(held, "transaction_id", "left_anti")
+        held_here = held.join(new.select("transaction_id"), "transaction_id", "left_semi")
+        new = new.join(held_here, "transaction_id", "left_anti")
     (new.select(*PROCESSED_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table))
     run_id = 1
