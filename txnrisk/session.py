@@ -93,6 +93,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from a folder of tables."""
+    ensure_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
