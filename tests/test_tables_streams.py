@@ -136,3 +136,13 @@ def test_csv_split_files_bind_by_their_own_header(spark, sf0001):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     text = raw.select(*[F.col(c).cast("string") for c in RAW_COLUMNS]).collect()
     assert sorted(back, key=repr) == sorted(text, key=repr)
+
+
+def test_dashboards_read_the_written_feature_table_alike(spark, odd):
+    from txnrisk.plans import dashboard, monitoring
+    from txnrisk.plans.etl import run_etl
+    path = os.path.join(run_dir(spark, "test-dashboards"), "t")
+    run_etl(read_landed(spark, odd), path)
+    for job in (dashboard.daily_fraud_rate, dashboard.fraud_summary, dashboard.hourly_fraud_profile,
+                monitoring.roc_auc, monitoring.feature_psi_drift):
+        assert spark_rows(job(spark, odd, processed=path)) == spark_rows(job(spark, odd))

@@ -12,6 +12,7 @@ from txnrisk.operators import clean as C
 from txnrisk.operators import reports as R
 from txnrisk.session import ensure_utc, table
 from txnrisk.schemas import MERCHANT_TEXT_COLUMNS
+from txnrisk.sources.parquet import read_processed
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +20,17 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "card_txns")
 
 
-def current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current processed table: latest arrival of each id, cleaned."""
+def current_transactions(spark: SparkSession, data_dir: str,
+                         processed: str | None = None) -> DataFrame:
+    """The current processed table: latest arrival of each id, cleaned.
+
+    Built from the raw drops in ``data_dir``, or read from ``processed``, the
+    root of a feature table kept current by the ETL, upsert or ingest jobs,
+    which spares the deduplication shuffle over all raw rows.
+    """
+    if processed is not None:
+        ensure_utc(spark)
+        return read_processed(spark, processed)
     return C.current_table(raw_transactions(spark, data_dir))
 
 

@@ -1,4 +1,9 @@
-"""Dashboard and monitoring jobs over the current processed table."""
+"""Dashboard jobs over the current processed table.
+
+Each job over the current table rebuilds it from the raw drops in
+``data_dir``, or reads it from ``processed``, the root of a written feature
+table, when given (no deduplication shuffle over all raw rows).
+"""
 
 from __future__ import annotations
 
@@ -11,33 +16,40 @@ from txnrisk.operators import sketches as SK
 from txnrisk.plans.cleaning import current_transactions, raw_transactions
 
 
-def daily_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_fraud_rate(current_transactions(spark, data_dir))
+def daily_fraud_rate(spark: SparkSession, data_dir: str,
+                     processed: str | None = None) -> DataFrame:
+    return R.daily_fraud_rate(current_transactions(spark, data_dir, processed))
 
 
-def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fraud_summary(current_transactions(spark, data_dir))
+def fraud_summary(spark: SparkSession, data_dir: str,
+                  processed: str | None = None) -> DataFrame:
+    return R.fraud_summary(current_transactions(spark, data_dir, processed))
 
 
-def stats_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stats_document(current_transactions(spark, data_dir))
+def stats_document(spark: SparkSession, data_dir: str,
+                   processed: str | None = None) -> DataFrame:
+    return R.stats_document(current_transactions(spark, data_dir, processed))
 
 
-def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hourly_fraud_profile(current_transactions(spark, data_dir))
+def hourly_fraud_profile(spark: SparkSession, data_dir: str,
+                         processed: str | None = None) -> DataFrame:
+    return R.hourly_fraud_profile(current_transactions(spark, data_dir, processed))
 
 
-def merchant_fraud_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.merchant_fraud_top_k(current_transactions(spark, data_dir), k=20)
+def merchant_fraud_top_k(spark: SparkSession, data_dir: str,
+                         processed: str | None = None) -> DataFrame:
+    return R.merchant_fraud_top_k(current_transactions(spark, data_dir, processed), k=20)
 
 
-def category_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.category_partition_skew(current_transactions(spark, data_dir))
+def category_partition_skew(spark: SparkSession, data_dir: str,
+                            processed: str | None = None) -> DataFrame:
+    return R.category_partition_skew(current_transactions(spark, data_dir, processed))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, data_dir: str,
+                            processed: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amount per category."""
-    cur = current_transactions(spark, data_dir)
+    cur = current_transactions(spark, data_dir, processed)
     return SK.approx_quantiles(cur, "amount", [0.5, 0.9, 0.99], by=["merchant_category"])
 
 

@@ -1,18 +1,24 @@
-"""Model-free monitoring jobs: fixed-score AUC, drift and rate alerts."""
+"""Model-free monitoring jobs: fixed-score AUC, drift and rate alerts.
+
+Each job reads the current table from the raw drops, or from ``processed``,
+the root of a written feature table, when given.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.models.search import best_candidate as pick_best
 from txnrisk.operators import metrics as M
 from txnrisk.operators import monitoring as MO
 from txnrisk.operators import reports as R
 from txnrisk.plans.cleaning import current_transactions
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_transactions(spark, data_dir)
+def _labelled(spark: SparkSession, data_dir: str,
+              processed: str | None = None) -> DataFrame:
+    cur = current_transactions(spark, data_dir, processed)
     return cur.filter(F.col("is_fraud").isNotNull() & F.col("amount_log").isNotNull())
 
 
@@ -22,14 +28,15 @@ def rule_score():
             + F.col("is_online_transaction") + F.col("is_mobile_device"))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _labelled(spark, data_dir)
+def roc_auc(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+    rows = _labelled(spark, data_dir, processed)
     return M.auc_table(rows, rule_score(), "is_fraud")
 
 
-def fixed_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_leaderboard(spark: SparkSession, data_dir: str,
+                      processed: str | None = None) -> DataFrame:
     """AUC of three fixed scoring rules, one row per candidate."""
-    rows = _labelled(spark, data_dir)
+    rows = _labelled(spark, data_dir, processed)
     candidates = F.array(
         F.struct(F.lit(1).alias("candidate_id"), F.col("amount_log").alias("score")),
         F.struct(F.lit(2).alias("candidate_id"),
@@ -40,16 +47,18 @@ def fixed_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.auc_table(long, "score", "is_fraud", by=["candidate_id"])
 
 
-def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    from txnrisk.models.search import best_candidate as pick
-    return pick(fixed_leaderboard(spark, data_dir)).select("candidate_id", "auc")
+def best_candidate(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+    return pick_best(fixed_leaderboard(spark, data_dir, processed)).select("candidate_id", "auc")
 
 
-def threshold_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MO.threshold_breaches(R.daily_fraud_rate(current_transactions(spark, data_dir)))
+def threshold_breach_alerts(spark: SparkSession, data_dir: str,
+                            processed: str | None = None) -> DataFrame:
+    daily = R.daily_fraud_rate(current_transactions(spark, data_dir, processed))
+    return MO.threshold_breaches(daily)
 
 
-def feature_psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_transactions(spark, data_dir).filter(F.col("timestamp").isNotNull())
+def feature_psi_drift(spark: SparkSession, data_dir: str,
+                      processed: str | None = None) -> DataFrame:
+    cur = current_transactions(spark, data_dir, processed).filter(F.col("timestamp").isNotNull())
     month = F.date_format("timestamp", "yyyy-MM")
     return MO.population_stability(cur.withColumn("_month", month), "_month", "2025-10", "2025-11")
