@@ -146,3 +146,12 @@ def test_dashboards_read_the_written_feature_table_alike(spark, odd):
     for job in (dashboard.daily_fraud_rate, dashboard.fraud_summary, dashboard.hourly_fraud_profile,
                 monitoring.roc_auc, monitoring.feature_psi_drift):
         assert spark_rows(job(spark, odd, processed=path)) == spark_rows(job(spark, odd))
+
+
+def test_empty_first_micro_batch_is_harmless(spark, odd):
+    root = os.path.join(run_dir(spark, "test-empty-batch"), "out")
+    firsts = C.clean_transactions(read_landed(spark, odd), keep="first", with_arrival=True)
+    sink = ingest.IngestSink(root)
+    sink(firsts.limit(0), 0)
+    sink(firsts, 1)
+    assert ingest.ingested_table(spark, root).count() == firsts.count()
