@@ -46,38 +46,49 @@ def _partition_folder(spark: SparkSession, row, partition_by: Sequence[str]) ->
     return "/".join(parts)
 
 
+def _partition_filter(rows, partition_by: Sequence[str]):
+    """A filter selecting exactly the given partitions (NULL values included)."""
+    cond = F.lit(False)
+    for row in rows:
+        one = F.lit(True)
+        for c in partition_by:
+            one = one & F.col(c).eqNullSafe(F.lit(row[c]))
+        cond = cond | one
+    return cond
+
+
 def upsert_processed(spark: SparkSession, batch: DataFrame, path: str,
                      key: str = "transaction_id",
                      partition_by: Sequence[str] = tuple(PARTITION_COLUMNS)) -> None:
     """Merge ``batch`` (one row per key) into the partitioned table at ``path``.
 
     A key present in the batch loses its old row, wherever it was; new keys
-    are inserted.  Only the partitions that lose or gain a row are rewritten,
-    with dynamic partition overwrite; the others are neither read nor
-    written (the partition filter reaches the scan as a dynamic partition
-    pruning filter).  The new content of the touched partitions is
-    checkpointed to the shared folder before the write, so the write never
-    reads from the folders it replaces.
+    are inserted.  Only the partitions that lose or gain a row are read and
+    rewritten, with dynamic partition overwrite.  Finding them scans the key
+    and partition columns of the table once; their list (at most the table's
+    partition count) becomes a partition filter, so the other folders are
+    never read.  The new content of the touched partitions is checkpointed to
+    the shared folder before the write, so the write never reads from the
+    folders it replaces.
     """
     parts = list(partition_by)
     batch = batch.select(*PROCESSED_COLUMNS)
     existing = read_processed(spark, path)
     keys = batch.select(key)
     replaced = existing.join(keys, key, "left_semi").select(*parts)
-    touched = replaced.unionByName(batch.select(*parts)).distinct()
-    kept = (existing.join(touched, [existing[c].eqNullSafe(touched[c]) for c in parts], "left_semi")
-            .join(keys, key, "left_anti"))
+    # Bounded by the number of partitions of the table, so it may reach the driver.
+    touched = replaced.unionByName(batch.select(*parts)).distinct().collect()
+    if not touched:
+        return
+    kept = existing.filter(_partition_filter(touched, parts)).join(keys, key, "left_anti")
     content = kept.unionByName(batch).checkpoint(eager=True)
-    present = content.select(*[F.col(c).alias(f"_{c}") for c in parts]).distinct()
-    emptied = touched.join(present, [touched[c].eqNullSafe(present[f"_{c}"]) for c in parts],
-                           "left_anti")
-    # Partitions whose every row moved elsewhere; found before the table
-    # changes.  A table has few partitions, so these rows may reach the driver.
-    emptied_rows = emptied.collect()
+    present = {tuple(r) for r in content.select(*parts).distinct().collect()}
+    # Partitions whose every row moved elsewhere.
+    emptied = [r for r in touched if tuple(r[c] for c in parts) not in present]
     (content.hint("rebalance", *parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
     # An emptied partition is replaced by an empty file.
-    for row in emptied_rows:
+    for row in emptied:
         folder = f"{path.rstrip('/')}/{_partition_folder(spark, row, parts)}"
         empty = spark.createDataFrame([], PROCESSED_SCHEMA).drop(*parts)
         empty.write.mode("overwrite").parquet(folder)
