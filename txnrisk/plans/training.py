@@ -56,7 +56,14 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(df: DataFrame) -> DataFrame:
-    return stratified_split(labelled(df), "transaction_id", "is_fraud", HOLDOUT, SEED)
+    """Train/holdout shares of the labelled rows of ``df``.
+
+    The labelled rows are checkpointed to the shared folder first: the split
+    counts each label before ranking, and both passes then read the written
+    rows instead of rebuilding the current table twice.
+    """
+    rows = labelled(df).checkpoint(eager=True)
+    return stratified_split(rows, "transaction_id", "is_fraud", HOLDOUT, SEED)
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
