@@ -145,6 +145,9 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(current(spark, data_dir)).filter(F.col("amount_log").isNotNull())
     rows = rows.select(*[F.col(c).cast("double") for c in LOGIT_TERMS],
                        F.col("is_fraud").cast("double").alias("label"))
+    # IRLS passes over the rows once per iteration: read them from a written
+    # copy, not by rebuilding the current table each time.
+    rows = rows.checkpoint(eager=True)
     data = VectorAssembler(inputCols=LOGIT_TERMS, outputCol="features").transform(rows)
     glm = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0,
                                       maxIter=100, tol=1e-10, fitIntercept=True).fit(data)
@@ -155,8 +158,8 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Each labelled row held out exactly once; one default-classifier fit per fold."""
-    data = assign_folds(labelled(current(spark, data_dir)), "transaction_id", "is_fraud", folds, SEED)
-    data = data.persist()
+    rows = labelled(current(spark, data_dir)).checkpoint(eager=True)
+    data = assign_folds(rows, "transaction_id", "is_fraud", folds, SEED).persist()
     parts = []
     for k in range(1, folds + 1):
         model = T.fit(data.filter(F.col("fold") != k), SETTINGS, T.DEFAULT_CANDIDATES[0])
