@@ -18,31 +18,37 @@ from txnrisk.plans.cleaning import current_transactions, raw_transactions
 
 def daily_fraud_rate(spark: SparkSession, data_dir: str,
                      processed: str | None = None) -> DataFrame:
+    """Transactions, fraud cases and fraud rate per UTC day of the current table."""
     return R.daily_fraud_rate(current_transactions(spark, data_dir, processed))
 
 
 def fraud_summary(spark: SparkSession, data_dir: str,
                   processed: str | None = None) -> DataFrame:
+    """The dashboard's three headline figures and their display text."""
     return R.fraud_summary(current_transactions(spark, data_dir, processed))
 
 
 def stats_document(spark: SparkSession, data_dir: str,
                    processed: str | None = None) -> DataFrame:
+    """The daily series and headline figures as one statistics document."""
     return R.stats_document(current_transactions(spark, data_dir, processed))
 
 
 def hourly_fraud_profile(spark: SparkSession, data_dir: str,
                          processed: str | None = None) -> DataFrame:
+    """Fraud rate by hour of day, split by the ETL's weekend flag."""
     return R.hourly_fraud_profile(current_transactions(spark, data_dir, processed))
 
 
 def merchant_fraud_top_k(spark: SparkSession, data_dir: str,
                          processed: str | None = None) -> DataFrame:
+    """The 20 merchants with the most fraud cases."""
     return R.merchant_fraud_top_k(current_transactions(spark, data_dir, processed), k=20)
 
 
 def category_partition_skew(spark: SparkSession, data_dir: str,
                             processed: str | None = None) -> DataFrame:
+    """Rows per output folder of the feature table, with share and rank."""
     return R.category_partition_skew(current_transactions(spark, data_dir, processed))
 
 

@@ -25,11 +25,13 @@ def latest_arrival_time(spark: SparkSession, data_dir: str):
 
 
 def base_transactions(spark: SparkSession, data_dir: str, n: int = 100000) -> DataFrame:
+    """Generated unlabelled transactions anchored at the raw table's latest arrival."""
     as_of = latest_arrival_time(spark, data_dir)
     return G.base_transactions(spark, n, SEED, as_of).drop("id")
 
 
 def identity_columns(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
+    """Invented identity columns added to generated transactions."""
     as_of = latest_arrival_time(spark, data_dir)
     out = G.add_identities(G.base_transactions(spark, n, SEED, as_of), SEED)
     return out.select("transaction_id", "card_number", "cardholder_name", "cardholder_address",
@@ -37,11 +39,13 @@ def identity_columns(spark: SparkSession, data_dir: str, n: int = 10000) -> Data
 
 
 def sample_exact(spark: SparkSession, data_dir: str, ratio: float = 0.01) -> DataFrame:
+    """An exact random sample of the raw table's distinct transaction ids."""
     ids = read_landed(spark, data_dir).select("transaction_id").distinct()
     return mark_sample(ids, "transaction_id", ratio, SEED)
 
 
 def inject_fraud(spark: SparkSession, data_dir: str, ratio: float = 0.01) -> DataFrame:
+    """The generator's fraud pattern written onto an exact sample of the current table."""
     cur = current_table(read_landed(spark, data_dir)).withColumn("is_fraud", F.lit(0))
     out = G.inject_fraud(cur, ratio, seed=SEED)
     return out.select("transaction_id", "amount", "merchant_country", "transaction_type",
@@ -49,11 +53,13 @@ def inject_fraud(spark: SparkSession, data_dir: str, ratio: float = 0.01) -> Dat
 
 
 def generate_transactions(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
+    """The generator's full raw table anchored at the raw table's latest arrival."""
     as_of = latest_arrival_time(spark, data_dir)
     return G.generate_transactions(spark, n, 0.01, seed=SEED, as_of=as_of)
 
 
 def train_test_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test splits generated with disjoint id ranges."""
     as_of = latest_arrival_time(spark, data_dir)
     out = G.generate_splits(spark, 100000, 20000, 0.01, seed=SEED, as_of=as_of)
     return out.select("split", "transaction_id", "timestamp", "amount", "merchant_category",

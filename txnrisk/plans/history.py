@@ -36,6 +36,7 @@ def upsert_days(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merged_history(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
+    """All published documents merged into one daily history, the latest publication winning."""
     points = S.usable_points(S.load_fraud_stats(snapshots))
     latest = snapshots.agg(F.max("published_at")).first()[0]
     root = run_dir(spark, "fraud_history")

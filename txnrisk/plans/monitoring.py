@@ -29,6 +29,7 @@ def rule_score():
 
 
 def roc_auc(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+    """Exact AUC of a fixed rule score against the fraud label."""
     rows = _labelled(spark, data_dir, processed)
     return M.auc_table(rows, rule_score(), "is_fraud")
 
@@ -48,17 +49,20 @@ def fixed_leaderboard(spark: SparkSession, data_dir: str,
 
 
 def best_candidate(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+    """The best of three fixed scoring rules by AUC."""
     return pick_best(fixed_leaderboard(spark, data_dir, processed)).select("candidate_id", "auc")
 
 
 def threshold_breach_alerts(spark: SparkSession, data_dir: str,
                             processed: str | None = None) -> DataFrame:
+    """Days whose fraud rate exceeds twice the mean of the seven days before."""
     daily = R.daily_fraud_rate(current_transactions(spark, data_dir, processed))
     return MO.threshold_breaches(daily)
 
 
 def feature_psi_drift(spark: SparkSession, data_dir: str,
                       processed: str | None = None) -> DataFrame:
+    """Population stability of each model input between October and November."""
     cur = current_transactions(spark, data_dir, processed).filter(F.col("timestamp").isNotNull())
     month = F.date_format("timestamp", "yyyy-MM")
     return MO.population_stability(cur.withColumn("_month", month), "_month", "2025-10", "2025-11")

@@ -38,6 +38,7 @@ SEARCH_PARALLELISM = 2
 
 
 def registry(spark: SparkSession) -> str:
+    """The model registry folder under the shared folder."""
     return os.path.join(shared_dir(spark), "model-registry")
 
 
@@ -48,10 +49,12 @@ def registered_name(data_dir: str, name: str = MODEL_NAME) -> str:
 
 
 def labelled(df: DataFrame) -> DataFrame:
+    """Rows with a known fraud label."""
     return df.filter(F.col("is_fraud").isNotNull())
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current processed table rebuilt from the raw drops."""
     return current_table(read_landed(spark, data_dir))
 
 
@@ -105,6 +108,7 @@ def saved_model(spark: SparkSession, data_dir: str):
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and confusion counts of the saved model on the holdout share."""
     model, settings = saved_model(spark, data_dir)
     _, hold = _shares(holdout_split(current(spark, data_dir)))
     scored = T.score(hold, model, settings)
@@ -130,6 +134,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gbt_classifier_fit(spark: SparkSession, data_dir: str, trees: int = 20, depth: int = 4) -> DataFrame:
+    """A gradient-boosted tree candidate fitted on the train share, with its holdout AUC."""
     cand = T.Candidate(2, "gradient_boosted_trees", T.boosted_trees(trees, depth), one_hot=False)
     model, auc, _ = _fit_and_evaluate(spark, data_dir, cand)
     used = len(model.stages[-1].trees)
@@ -203,11 +208,13 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table with the saved model's fraud probability."""
     model, settings = saved_model(spark, data_dir)
     return T.score(current(spark, data_dir), model, settings)
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's fraud probability for every transaction of the current table."""
     return scored_current(spark, data_dir).select("transaction_id", T.PROBABILITY)
 
 
@@ -215,11 +222,13 @@ THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall at thresholds 0.05 to 0.95."""
     scored = labelled(scored_current(spark, data_dir))
     return M.threshold_sweep(scored, T.PROBABILITY, "is_fraud", THRESHOLDS)
 
 
 def scored_vs_label_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per day: transactions, actual fraud, model alerts and caught fraud."""
     scored = scored_current(spark, data_dir).filter(F.col("timestamp").isNotNull())
     flagged = F.col(T.PROBABILITY) > threshold
     return (scored.groupBy(F.to_date("timestamp").alias("date"))
@@ -231,6 +240,7 @@ def scored_vs_label_report(spark: SparkSession, data_dir: str, threshold: float
 
 
 def daily_auc_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: AUC and confusion counts of the saved model."""
     scored = labelled(scored_current(spark, data_dir)).filter(F.col("timestamp").isNotNull())
     scored = scored.withColumn("date", F.to_date("timestamp"))
     res = M.auc_table(scored, T.PROBABILITY, "is_fraud", by=["date"], threshold=0.5)
