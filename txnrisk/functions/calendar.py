@@ -25,19 +25,23 @@ def _check(calendar: str) -> None:
 
 
 def hour_of(ts: Column | str) -> Column:
+    """Hour of day, 0-23, of a timestamp (session time zone, UTC)."""
     return F.hour(_col(ts))
 
 
 def month_of(ts: Column | str) -> Column:
+    """Calendar month, 1-12, of a timestamp."""
     return F.month(_col(ts))
 
 
 def day_of_week(ts: Column | str, calendar: str = "sunday1") -> Column:
+    """Day of week: Sunday = 1 ... Saturday = 7 (``sunday1``) or Monday = 0 ... Sunday = 6 (``monday0``)."""
     _check(calendar)
     return F.dayofweek(_col(ts)) if calendar == "sunday1" else F.weekday(_col(ts))
 
 
 def is_weekend(ts: Column | str, calendar: str = "sunday1") -> Column:
+    """1 on Friday/Saturday under ``sunday1``, Saturday/Sunday under ``monday0``, else 0."""
     _check(calendar)
     return F.when(day_of_week(ts, calendar).isin(*_WEEKEND_DAYS[calendar]), 1).otherwise(0)
 

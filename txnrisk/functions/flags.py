@@ -21,16 +21,20 @@ def amount_log(amount: Column | str) -> Column:
 
 
 def equals_flag(c: Column | str, value: str) -> Column:
+    """1 when the text equals ``value`` exactly, else 0 (never NULL)."""
     return F.when(_col(c) == F.lit(value), 1).otherwise(0)
 
 
 def is_high_risk_country(c: Column | str, countries: Sequence[str] = HIGH_RISK_COUNTRIES) -> Column:
+    """1 when the country is in ``countries`` (exact text), else 0."""
     return F.when(_col(c).isin(*countries), 1).otherwise(0)
 
 
 def is_online_transaction(c: Column | str) -> Column:
+    """1 for the transaction type 'online', else 0."""
     return equals_flag(c, "online")
 
 
 def is_mobile_device(c: Column | str) -> Column:
+    """1 for the device type 'mobile', else 0."""
     return equals_flag(c, "mobile")

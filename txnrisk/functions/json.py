@@ -35,16 +35,19 @@ def kind(value: Column) -> Column:
 
 
 def is_number(value: Column) -> Column:
+    """True when the VARIANT value is a JSON number."""
     k = kind(value)
     return F.coalesce(k.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | k.startswith("DECIMAL"),
                       F.lit(False))
 
 
 def is_integer(value: Column) -> Column:
+    """True when the VARIANT value is a JSON integer."""
     return F.coalesce(kind(value).isin(*_INTEGER_KINDS), F.lit(False))
 
 
 def is_string(value: Column) -> Column:
+    """True when the VARIANT value is a JSON string."""
     return F.coalesce(kind(value) == "STRING", F.lit(False))
 
 
@@ -59,4 +62,5 @@ def string_value(value: Column) -> Column:
 
 
 def integer_value(value: Column) -> Column:
+    """The integer as bigint, NULL unless the JSON value is an integer."""
     return F.when(is_integer(value), F.try_variant_get(value, "$", "bigint"))

@@ -22,6 +22,7 @@ BASE_COLUMNS = ["timestamp", "amount", "merchant_category", "merchant_country",
 
 @dataclass(frozen=True)
 class FeatureSettings:
+    """The calendar, country list and model inputs a model was trained with."""
     calendar: str = "sunday1"
     countries: tuple[str, ...] = HIGH_RISK_COUNTRIES
     categorical: tuple[str, ...] = ("merchant_category", "transaction_type", "device_type")

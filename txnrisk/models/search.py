@@ -25,6 +25,7 @@ LEADERBOARD_SCHEMA = ("candidate_id int, algorithm string, status string, "
 
 
 def holdout_auc(model: PipelineModel, holdout: DataFrame, settings: FeatureSettings) -> float | None:
+    """AUC of ``model``'s probabilities on the labelled holdout rows (NULL if a class is missing)."""
     scored = score(holdout.filter(F.col(settings.label).isNotNull()), model, settings)
     row = auc_table(scored, PROBABILITY, settings.label).first()
     return None if row is None else row["auc"]

@@ -16,11 +16,13 @@ from txnrisk.models.features import FeatureSettings
 
 
 def model_path(root: str, name: str) -> str:
+    """Folder of the model ``name`` under ``root``."""
     return os.path.join(root, name)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, settings: FeatureSettings,
                root: str, name: str, overwrite: bool = False) -> str:
+    """Save the fitted pipeline and its feature settings under ``root/name``."""
     path = model_path(root, name)
     writer = model.write()
     if overwrite:
@@ -33,12 +35,14 @@ def save_model(spark: SparkSession, model: PipelineModel, settings: FeatureSetti
 
 
 def load_model(spark: SparkSession, root: str, name: str) -> tuple[PipelineModel, FeatureSettings]:
+    """Load the pipeline and feature settings saved under ``root/name``."""
     path = model_path(root, name)
     text = spark.read.text(os.path.join(path, "settings")).first()[0]
     return PipelineModel.load(os.path.join(path, "pipeline")), FeatureSettings.from_json(text)
 
 
 def model_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a complete model (settings written last) is saved under ``root/name``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(os.path.join(model_path(root, name), "settings", "_SUCCESS"))

@@ -26,6 +26,7 @@ PROBABILITY = "predicted_probability"
 
 @dataclass(frozen=True)
 class Candidate:
+    """One search candidate: an id, a name and a factory for its estimator."""
     candidate_id: int
     algorithm: str
     make: Callable[[], Estimator]
@@ -33,16 +34,19 @@ class Candidate:
 
 
 def logistic(reg: float = 0.001) -> Callable[[], Estimator]:
+    """Factory of an L2-regularised logistic regression."""
     return lambda: LogisticRegression(labelCol="label", featuresCol="features",
                                       maxIter=100, regParam=reg, elasticNetParam=0.0)
 
 
 def boosted_trees(trees: int = 20, depth: int = 4) -> Callable[[], Estimator]:
+    """Factory of a gradient-boosted tree classifier."""
     return lambda: GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees,
                                  maxDepth=depth, stepSize=0.1, seed=7)
 
 
 def random_forest(trees: int = 40, depth: int = 6) -> Callable[[], Estimator]:
+    """Factory of a random forest classifier."""
     return lambda: RandomForestClassifier(labelCol="label", featuresCol="features",
                                           numTrees=trees, maxDepth=depth, seed=7)
 
@@ -54,6 +58,7 @@ DEFAULT_CANDIDATES = (
 
 
 def build_pipeline(settings: FeatureSettings, estimator: Estimator, one_hot: bool = True) -> Pipeline:
+    """Indexers (unseen and NULL text kept), imputer, optional one-hot, assembler, estimator."""
     cats = list(settings.categorical)
     nums = list(settings.numeric)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in cats]
@@ -77,6 +82,7 @@ def training_rows(df: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def fit(df: DataFrame, settings: FeatureSettings, candidate: Candidate) -> PipelineModel:
+    """Fit the candidate's pipeline on the labelled rows of ``df``."""
     return build_pipeline(settings, candidate.make(), candidate.one_hot).fit(training_rows(df, settings))
 
 

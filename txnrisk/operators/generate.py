@@ -58,6 +58,7 @@ def normal(seed: int, column: str, row_id: Column) -> Column:
 
 def transaction_ids(spark: SparkSession, n: int, first_id: int = 0,
                     partitions: int | None = None) -> DataFrame:
+    """Ids ``TXN`` + zero-padded number for ``first_id`` .. ``first_id + n - 1``."""
     ids = spark.range(first_id, first_id + n, numPartitions=partitions)
     return ids.withColumn("transaction_id", F.format_string("TXN%08d", F.col("id")))
 

@@ -11,6 +11,7 @@ PSI_CATEGORICAL = ["merchant_category", "transaction_type", "device_type",
 
 
 def amount_log_bin(c):
+    """PSI bin of amount_log: its floor, 'lt0' below 0, '8plus' from 8, NULL kept."""
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(c < 0, F.lit("lt0")).when(c >= 8, F.lit("8plus"))
             .otherwise(F.floor(c).cast("bigint").cast("string")))

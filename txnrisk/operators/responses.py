@@ -43,11 +43,13 @@ def decode_responses(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 def label_risk(df: DataFrame, prob: str = "probability", threshold: float = 0.5) -> DataFrame:
+    """Add the risk label and 0/1 flag of a probability column."""
     return df.withColumns({"risk_label": risk_label(prob, threshold),
                            "is_flagged": is_flagged(prob, threshold)})
 
 
 def score_display(df: DataFrame, prob: str = "probability") -> DataFrame:
+    """Add the 0-100 score and the two-decimal percent text of a probability column."""
     return df.withColumns({"score": risk_score(prob), "percent_text": percent_text(prob)})
 
 

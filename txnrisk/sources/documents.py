@@ -20,4 +20,5 @@ def write_document(doc: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """Read statistics documents written by ``write_document``."""
     return spark.read.schema(STATS_SCHEMA).json(path)
