@@ -3,8 +3,6 @@
 import itertools
 import random
 
-from pyspark.sql import functions as F
-
 from txnrisk.operators import metrics as M
 from txnrisk.operators import sketches as SK
 
