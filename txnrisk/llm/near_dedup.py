@@ -33,6 +33,8 @@ from txnrisk.session import table
 SIMILARITY_PERCENT = 75
 #: MinHash pairs in each of the two collections.
 PAIRS = 10
+#: Bits of the bitmap that bounds from below how many shingles two sets do not share.
+BITS = 1024
 
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, pairs array<long>"
 
@@ -74,19 +76,24 @@ def _binary(digest: np.ndarray) -> pa.Array:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole shingle set of each document whose set is the one asked for in ``set_id``."""
+    """The whole shingle set, and its bitmap, of each document whose set is the one in ``set_id``."""
     for batch in batches:
         for first, n, hashes, rows in shingle_sets(batch.column("text")):
             at = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=n)))).astype(np.int32)
+            bits = np.zeros((n, BITS), bool)
+            bits[rows, (hashes % np.uint64(BITS)).astype(np.int64)] = True
+            words = np.packbits(bits, axis=1).view(np.int64)
             asked = batch.column("set_id").slice(first, n)
             out = pa.RecordBatch.from_arrays(
-                [asked, pa.ListArray.from_arrays(pa.array(at), pa.array(hashes.view(np.int64)))],
-                names=["set_id", "shingles"])
+                [asked, pa.ListArray.from_arrays(pa.array(at), pa.array(hashes.view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (BITS // 64)),
+                                          pa.array(words.ravel()))],
+                names=["set_id", "shingles", "bits"])
             yield out.filter(pc.equal(asked, _binary(_digest(hashes, rows, n))))
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """The table keys of each set: (key, set_id, typical).
+    """The table keys of each set: (key, one, two, set_id, typical), from value pairs one and two.
 
     A key can only be shared if both of its value pairs are, so pairs that occur
     once go before keys are formed.  ``typical`` grows with the number of sets that
@@ -101,12 +108,13 @@ def _buckets(sets: DataFrame) -> DataFrame:
                  F.collect_list(F.when(~in_first, F.xxhash64("slot", "value"))).alias("seconds"))
             .select("set_id", "typical", F.explode("firsts").alias("one"), "seconds")
             .select("set_id", "typical", "one", F.explode("seconds").alias("two"))
-            .select(F.xxhash64("one", "two").alias("key"), "set_id", "typical"))
+            .select(F.xxhash64("one", "two").alias("key"), "one", "two", "set_id", "typical"))
 
 
 def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
     shared = F.size(F.array_intersect("set_a", "set_b"))
+    full = full.select("set_id", "shingles")
     return (pairs.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b")
             .where(_similar(shared, F.size("set_a"), F.size("set_b"))).select("a", "b"))
 
@@ -118,28 +126,39 @@ def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
 def _open_pairs(members: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame:
     """Pairs (a, b) that share a bucket, are in different groups and may still be similar.
 
-    Two sets share no more than what is left of the smaller one without the
-    shingles that no other set has.
+    Two bounds leave out pairs without comparing sets.  Two sets share no more than
+    what is left of the smaller one without the shingles that no other set has.  And
+    they differ in at least as many shingles as their bitmaps do in bits.  A pair that
+    shares several keys is taken at the first of them.
     """
     own = (full.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
            .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
            .groupBy("set_id").agg(F.count("*").alias("own")))
-    known = (full.select("set_id", F.size("shingles").alias("size")).join(own, "set_id", "left")
-             .join(groups.toDF("set_id", "root"), "set_id", "left")
-             .select("set_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"),
-                     F.coalesce("root", "set_id").alias("group")))
-    placed = members.join(known, "set_id")
-    main = (placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                      F.max_by("group", F.struct("typical", "set_id")).alias("main"))
-            .where("low <> high").select("key", "main"))
-    placed = saved(placed.where(_similar(F.col("common"), F.col("size"), F.col("common"))).join(main, "key"),
-                   "mixed-buckets")
+    keys = members.groupBy("set_id").agg(F.sort_array(F.collect_set("one")).alias("ones"),
+                                         F.sort_array(F.collect_set("two")).alias("twos"))
+    known = (full.select("set_id", F.size("shingles").alias("size"), "bits").join(own, "set_id", "left")
+             .join(groups.toDF("set_id", "root"), "set_id", "left").join(keys, "set_id")
+             .select("set_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"), "bits",
+                     "ones", "twos", F.coalesce("root", "set_id").alias("group")))
+    known = saved(known, "known-sets")
+    placed = members.join(known.select("set_id", "group", "size", "common"), "set_id")
+    mixed = (placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                       F.max_by("group", F.struct("typical", "set_id")).alias("main"))
+             .where("low <> high").select("key", "main"))
+    able = _similar(F.col("common"), F.col("size"), F.col("common"))
+    placed = saved(placed.where(able).join(mixed, "key").select("key", "one", "two", "main", "set_id")
+                   .join(known, "set_id"), "mixed-buckets")
     x, y = placed.where("group <> main").alias("x"), placed.alias("y")
-    shared = F.least("x.common", "y.common")
+    differ = sum((F.bit_count(F.get("x.bits", F.lit(i)).bitwiseXOR(F.get("y.bits", F.lit(i))))
+                  for i in range(BITS // 64)), F.lit(0))
+    sizes = F.col("x.size"), F.col("y.size")
+    first = lambda values: F.get(F.array_intersect(f"x.{values}", f"y.{values}"), F.lit(0))
     return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
                   & ((F.col("y.group") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id")))
-                  & _similar(shared, F.col("x.size"), F.col("y.size"))
-                  ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+                  & _similar(F.least("x.common", "y.common"), *sizes)
+                  & _similar((sizes[0] + sizes[1] - differ) / 2, *sizes)
+                  & (F.col("x.one") == first("ones")) & (F.col("x.two") == first("twos"))
+                  ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -159,9 +178,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = saved(_buckets(sets), "buckets")
     hubs = saved(buckets.groupBy("key").agg(
         F.count("*").alias("n"), F.max(F.struct("typical", "set_id")).alias("hub")).where("n > 1"), "hubs")
-    members = saved(buckets.join(hubs, "key").select("key", "set_id", "typical", "hub"), "members")
+    members = saved(buckets.join(hubs, "key").select("key", "one", "two", "set_id", "typical", "hub"), "members")
     asked = sets.select("set_id", "doc_id").join(members.select("set_id").distinct(), "set_id", "left_semi")
-    full = saved(docs.join(asked, "doc_id").mapInArrow(_full_sets, "set_id binary, shingles array<long>")
+    full = saved(docs.join(asked, "doc_id").mapInArrow(_full_sets, "set_id binary, shingles array<long>, bits array<long>")
                  .dropDuplicates(["set_id"]), "full-sets")
 
     nearest = (members.where("set_id <> hub.set_id").groupBy(F.col("set_id").alias("a"))
