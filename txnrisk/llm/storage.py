@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from txnrisk.session import run_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` once to the shared folder and return the written table.
 
     Later steps read files that survive lost executors instead of recomputing.
     """
     path = run_dir(df.sparkSession, name) + "/table"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
