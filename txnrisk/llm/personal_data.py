@@ -32,8 +32,6 @@ CONTEXT_CHARS = 40
 #: Rounds of scoring, the score that counts as reliable, and the known identifiers a pattern needs.
 ROUNDS, RELIABLE, MIN_SEEDS = 3, 0.8, 3
 
-_KIND_ORDER = F.array(*map(F.lit, FORMATS))
-
 
 def _valid(kind: Column, value: Column) -> Column:
     """Whether a match of a format is one of its kind."""
@@ -116,7 +114,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     learnt = spans.where("kind is null").join(_reliable_patterns(spans), "pattern")
     every = (spans.where("kind is not null").select("row", "kind", "start", "end", F.lit(False).alias("learnt"))
              .union(learnt.select("row", "as_kind", "start", "end", F.lit(True))))
-    span = F.struct("start", F.array_position(_KIND_ORDER, F.col("kind")).alias("rank"), "kind", "end", "learnt")
+    span = F.struct("start", F.array_position(F.array(*map(F.lit, FORMATS)), F.col("kind")).alias("rank"), "kind", "end", "learnt")
     found = every.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("found"))
     empty = F.array().cast(found.schema["found"].dataType)
     return texts.select("row", "doc_id").join(found, "row", "left").select("doc_id", F.coalesce("found", empty).alias("found"))
