@@ -13,9 +13,18 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_KINDS = ("FLOAT", "DOUBLE")
 
 
+_END = "end of text"
+
+
 def parse_json_text(c: Column | str) -> Column:
-    """VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """VARIANT of the text, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array; text behind it then breaks the array.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    return F.when(F.try_variant_get(array, "$[1]", "string") == _END, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def is_json_object(text: Column | str, parsed: Column) -> Column:

@@ -38,7 +38,8 @@ def load_model(spark: SparkSession, root: str, name: str) -> tuple[PipelineModel
     """Load the pipeline and feature settings saved under ``root/name``."""
     path = model_path(root, name)
     text = spark.read.text(os.path.join(path, "settings")).first()[0]
-    return PipelineModel.load(os.path.join(path, "pipeline")), FeatureSettings.from_json(text)
+    pipeline = PipelineModel.read().session(spark).load(os.path.join(path, "pipeline"))
+    return pipeline, FeatureSettings.from_json(text)
 
 
 def model_exists(spark: SparkSession, root: str, name: str) -> bool:

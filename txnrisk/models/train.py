@@ -82,8 +82,15 @@ def training_rows(df: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def fit(df: DataFrame, settings: FeatureSettings, candidate: Candidate) -> PipelineModel:
-    """Fit the candidate's pipeline on the labelled rows of ``df``."""
-    return build_pipeline(settings, candidate.make(), candidate.one_hot).fit(training_rows(df, settings))
+    """Fit the candidate's pipeline on the labelled rows of ``df``.
+
+    Trees need a bin for every category, so their number of bins follows the data.
+    """
+    rows, estimator = training_rows(df, settings), candidate.make()
+    if settings.categorical and not candidate.one_hot and estimator.hasParam("maxBins"):
+        sizes = rows.agg(*[F.count_distinct(c) for c in settings.categorical]).first()
+        estimator.setMaxBins(max(estimator.getMaxBins(), max(sizes) + 2))
+    return build_pipeline(settings, estimator, candidate.one_hot).fit(rows)
 
 
 def score(df: DataFrame, model: PipelineModel, settings: FeatureSettings,

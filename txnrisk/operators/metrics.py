@@ -54,8 +54,8 @@ def auc_table(df: DataFrame, score: Column | str, label: Column | str,
     offsets = per_range.select(*keys, "_k", F.coalesce(F.sum("_kn").over(earlier), F.lit(0)).alias("_off"))
     joined = ranged.join(F.broadcast(offsets), [*keys, "_k"])
     wins = F.col("_p") * (F.col("_below") + F.col("_off") + 0.5 * F.col("_n"))
-    aggs = [F.sum("_p").cast("bigint").alias("positives"),
-            F.sum("_n").cast("bigint").alias("negatives"), F.sum(wins).alias("_u")]
+    aggs = [F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("positives"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("negatives"), F.sum(wins).alias("_u")]
     if threshold is not None:
         above = F.col("_s") > F.lit(threshold)
         aggs += [F.sum(F.col("_p") + F.col("_n")).cast("bigint").alias("rows"),
@@ -63,11 +63,10 @@ def auc_table(df: DataFrame, score: Column | str, label: Column | str,
                  F.sum(F.when(above, F.col("_n")).otherwise(0)).cast("bigint").alias("fp"),
                  F.sum(F.when(~above, F.col("_n")).otherwise(0)).cast("bigint").alias("tn"),
                  F.sum(F.when(~above, F.col("_p")).otherwise(0)).cast("bigint").alias("fn")]
-    out = joined.groupBy(*keys).agg(*aggs)
+    out = joined.groupBy(*by).agg(*aggs)  # without groups one row, also for no input
     out = out.withColumn("auc", F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                                        F.col("_u") / (F.col("positives") * F.col("negatives"))))
-    out = out.drop("_u")
-    return out.drop(_ALL) if not by else out
+    return out.drop("_u")
 
 
 def confusion_counts(df: DataFrame, prob: Column | str, label: Column | str,

@@ -9,14 +9,15 @@ from txnrisk.functions import is_flagged, percent_text, risk_label, risk_score
 from txnrisk.functions import json as J
 
 PROBABILITY_KEY = "predicted_probability"
+NON_FINITE = r":\s*[+-]?(?:NaN|INF|Infinity)(?=\s*[,}])"
 
 
 def _decode(body: Column) -> tuple[Column, Column]:
     """(probability, error) from a response body.
 
     Strict JSON goes through VARIANT, which keeps token types.  Bodies that are
-    only valid with non-finite number tokens (``NaN``) fall back to
-    ``from_json``, which accepts them as numbers.
+    only valid with non-finite number tokens (``NaN``) are checked with a number in
+    their place and read by ``from_json``, which accepts them.
     """
     v = J.parse_json_text(body)
     value = J.field(v, PROBABILITY_KEY)
@@ -25,9 +26,9 @@ def _decode(body: Column) -> tuple[Column, Column]:
     strict_err = (F.when(~strict_obj, F.lit("malformed"))
                   .when(value.isNull(), F.lit("missing_key"))
                   .when(~J.is_number(value), F.lit("not_number")))
-    loose = F.from_json(body, f"{PROBABILITY_KEY} double, _bad string",
-                        {"columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE"})
-    loose_obj = body.rlike(r"^\s*\{") & loose["_bad"].isNull()
+    finite = F.regexp_replace(body, NON_FINITE, ": 0")
+    loose = F.from_json(body, f"{PROBABILITY_KEY} double", {"mode": "PERMISSIVE"})
+    loose_obj = J.is_json_object(finite, J.parse_json_text(finite))
     loose_prob = F.when(loose_obj, loose[PROBABILITY_KEY])
     loose_err = (F.when(~F.coalesce(loose_obj, F.lit(False)), F.lit("malformed"))
                  .when(loose_prob.isNull(), F.lit("missing_key")))

@@ -36,6 +36,16 @@ _WRITE_OPTIONS = {
 }
 
 
+def _header_width(spark: SparkSession, prefix: str, columns: list[str]) -> int:
+    """The most fields that a line with one of the column names has, so no header is cut off."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(prefix)
+    named = F.lit(False)
+    for name in columns:
+        named = named | F.contains("value", F.lit(name))
+    width = lines.where(named).agg(F.max(F.size(F.split("value", ",")))).first()[0]
+    return max(width or 0, len(columns))
+
+
 def _path_only(p: str) -> str:
     p = p[5:] if p.startswith("file:") else p
     return os.path.abspath(p) if "://" not in p else p.rstrip("/")
@@ -52,7 +62,7 @@ def read_raw(spark: SparkSession, prefix: str, columns: list[str] | None = None,
     record; such files are read whole, one task per file.
     """
     columns = list(columns or RAW_COLUMNS)
-    width = width or len(columns) + 8
+    width = width or _header_width(spark, prefix, columns)
     positional = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     options = dict(_READ_OPTIONS, multiLine=str(multiline).lower())
     # Rows of one split are scanned in file order, so (split start, scan id)
@@ -69,7 +79,9 @@ def read_raw(spark: SparkSession, prefix: str, columns: list[str] | None = None,
         "_names", F.transform("_names", lambda n: F.regexp_replace(n, "^\ufeff|\r$", "")))
     data = records.join(headers, "_file").filter(F.col("_seq") != F.col("_first"))
     base = _path_only(prefix).rstrip("/") + "/"
-    rel = F.expr(f"substring(_file, instr(_file, '{base}') + {len(base)})")
+    # File paths come percent-encoded; a plus sign stands for itself in them.
+    file = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    rel = F.substr(file, F.instr(file, base) + len(base))
 
     def value(name: str):
         pos = F.array_position("_names", F.lit(name))

@@ -28,12 +28,15 @@ def read_processed(spark: SparkSession, path: str,
     """Read the table from its root with the explicit processed schema.
 
     Partition values come back typed from the folder names.  ``categories``
-    (exact text) prunes the scan to those folders only.
+    (exact text) prunes the scan to those folders only.  Empty text has the folder
+    of missing values; cleaning leaves no category missing, so it comes back as
+    empty text.
     """
     df = spark.read.schema(PROCESSED_SCHEMA).parquet(path)
     if categories is not None:
-        df = df.filter(F.col("merchant_category").isin(*categories))
-    return df.select(*PROCESSED_COLUMNS)
+        wanted = F.col("merchant_category").isin(*categories)
+        df = df.filter(wanted | F.col("merchant_category").isNull() if "" in categories else wanted)
+    return df.withColumn("merchant_category", F.coalesce("merchant_category", F.lit(""))).select(*PROCESSED_COLUMNS)
 
 
 def _partition_folder(spark: SparkSession, row, partition_by: Sequence[str]) -> str:
