@@ -37,14 +37,14 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: list[tuple[int, str, list[int]]]):
         self.languages = languages
-        self.groups: dict[int, dict[str, np.ndarray]] = {n: {} for n in range(MAX_LETTERS + 1)}
+        self.groups: dict[int, dict[str, list[float]]] = {n: {} for n in range(MAX_LETTERS + 1)}
         for n in self.groups:  # 0: whole words
             mine = [(key, c) for size, key, c in counts if size == n]
             if mine:
                 seen = np.array([c for _, c in mine], float) + 0.5
-                self.groups[n] = dict(zip([key for key, _ in mine], np.log(seen / seen.sum(axis=0))))
+                self.groups[n] = dict(zip([key for key, _ in mine], np.log(seen / seen.sum(axis=0)).tolist()))
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> list[float]:
         """Log likelihood of a word in each language; zeros if nothing of it is known."""
         known = self.groups[0].get(word)
         if known is not None:
@@ -53,12 +53,12 @@ class LanguageModel:
         for n in range(MAX_LETTERS, 0, -1):
             found = [g for i in range(len(edged) - n + 1) if (g := self.groups[n].get(edged[i:i + n])) is not None]
             if found:
-                return np.sum(found, axis=0) / len(found)
-        return np.zeros(len(self.languages))
+                return [sum(scores) / len(found) for scores in zip(*found)]
+        return [0.0] * len(self.languages)
 
     def predict(self, texts: pa.Array) -> Iterator[tuple[str, float]]:
         remembered: dict[str, int] = {}
-        rows: list[np.ndarray] = []
+        rows: list[list[float]] = []
         for text in texts:
             found = _LETTERS.findall((text.as_py() or "").lower())
             if not found or not self.languages:
@@ -66,12 +66,13 @@ class LanguageModel:
                 continue
             if len(remembered) > _REMEMBERED:
                 remembered, rows = {}, []
-            for word in set(found) - remembered.keys():
-                remembered[word] = len(rows)
-                rows.append(self.word(word))
+            for word in found:
+                if word not in remembered:
+                    remembered[word] = len(rows)
+                    rows.append(self.word(word))
             used, times = np.unique(np.fromiter(map(remembered.__getitem__, found), np.int64, len(found)),
                                     return_counts=True)
-            total = times @ np.stack([rows[i] for i in used])
+            total = times @ np.array([rows[i] for i in used.tolist()])
             best = int(np.argmax(total))
             yield self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
