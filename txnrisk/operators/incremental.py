@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from txnrisk.operators.clean import clean_rows, deduplicate, select_features
 from txnrisk.schemas import PARTITION_COLUMNS, PROCESSED_COLUMNS
 from txnrisk.sources.parquet import read_processed
-from txnrisk.session import path_exists
+from txnrisk.session import cut_lineage, path_exists
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("first_arrival", T.TimestampType()),
@@ -34,9 +34,13 @@ def read_progress(spark: SparkSession, progress: str) -> DataFrame:
     return spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
 
 
-def pending_files(spark: SparkSession, raw: DataFrame, progress: str) -> DataFrame:
-    """One row per unprocessed source file with its first arrival time."""
-    files = raw.groupBy("source_file").agg(F.min("ingested_at").alias("first_arrival"))
+def landed_files(raw: DataFrame) -> DataFrame:
+    """One row per source file with its first arrival time."""
+    return raw.groupBy("source_file").agg(F.min("ingested_at").alias("first_arrival"))
+
+
+def pending_files(spark: SparkSession, files: DataFrame, progress: str) -> DataFrame:
+    """The landed files that no run has processed yet."""
     if path_exists(spark, progress):
         files = files.join(read_progress(spark, progress).select("source_file"),
                            "source_file", "left_anti")
@@ -44,23 +48,30 @@ def pending_files(spark: SparkSession, raw: DataFrame, progress: str) -> DataFra
 
 
 def run_once(spark: SparkSession, raw: DataFrame, table: str, progress: str,
-             max_files: int | None = None, calendar: str = "sunday1") -> int:
-    """Process the next pending files; returns how many files the run took."""
-    pending = pending_files(spark, raw, progress)
+             max_files: int | None = None, calendar: str = "sunday1",
+             files: DataFrame | None = None) -> int:
+    """Process the next pending files; returns how many files the run took.
+
+    ``files`` is the list of ``landed_files`` where the caller holds it already;
+    otherwise the raw rows are scanned for it.
+    """
+    pending = pending_files(spark, landed_files(raw) if files is None else files, progress)
     if max_files is not None:
         pending = pending.orderBy("first_arrival", "source_file").limit(int(max_files))
     # The file list of one run is checkpointed so rows and progress agree on it.
     chosen = pending.checkpoint(eager=True)
     if chosen.isEmpty():
         return 0
+    if max_files is not None:  # at most max_files names: the scan skips row groups without them
+        raw = raw.filter(F.col("source_file").isin([r[0] for r in chosen.select("source_file").collect()]))
     rows = raw.join(chosen, "source_file")
     first = deduplicate(rows, ["transaction_id"],
                         [F.col("first_arrival"), F.col("source_file"), F.col("ingested_at")])
     new = select_features(clean_rows(first.drop("first_arrival"), calendar))
     if path_exists(spark, table):
-        # The table's ids are first cut to those of this run (a semi join that
-        # broadcasts the run's ids, so the table is scanned but not shuffled),
-        # then the run drops them.
+        # The table's ids are first cut to those of this run (Spark broadcasts
+        # the run's ids where they are few, and the table is not shuffled then),
+        # and the run drops them.
         held = read_processed(spark, table).select("transaction_id")
         held_here = held.join(new.select("transaction_id"), "transaction_id", "left_semi")
         new = new.join(held_here, "transaction_id", "left_anti")
@@ -77,9 +88,9 @@ def run_once(spark: SparkSession, raw: DataFrame, table: str, progress: str,
 def run_until_done(spark: SparkSession, raw: DataFrame, table: str, progress: str,
                    max_files: int | None = None, max_runs: int | None = None) -> int:
     """Repeat ``run_once`` until no file is pending or ``max_runs`` runs were made."""
-    runs = 0
+    runs, files = 0, cut_lineage(landed_files(raw))
     while max_runs is None or runs < max_runs:
-        if run_once(spark, raw, table, progress, max_files) == 0:
+        if run_once(spark, raw, table, progress, max_files, files=files) == 0:
             break
         runs += 1
     return runs

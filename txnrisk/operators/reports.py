@@ -87,16 +87,15 @@ def quality_audit(df: DataFrame, expected_ratio: float = 0.01,
                   tolerance: float = 0.01) -> DataFrame:
     """One row per check: value and whether it passed.
 
-    Every check is computed in one aggregation pass (plus the distinct-id
-    count, which Spark plans as a two-level aggregation), then unpivoted.
+    All counters come from one aggregation pass, then unpivoted.  Repeated ids
+    are counted apart, over the id column alone, so the shuffle by id carries
+    nothing else.
     """
     present = sum(1 for c in RAW_COLUMNS if c in df.columns)
     aggs = [F.count(F.lit(1)).alias("row_count")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"missing_{i}") for i, c in enumerate(df.columns)]
     if "amount" in df.columns:
         aggs.append(F.count_if(parse_amount_text("amount").isNull()).alias("missing_amount_text"))
-    if "transaction_id" in df.columns:
-        aggs.append(F.count_distinct("transaction_id").alias("distinct_ids"))
     if "is_fraud" in df.columns:
         aggs.append(F.avg("is_fraud").alias("fraud_ratio"))
     a = df.agg(*aggs)
@@ -114,14 +113,17 @@ def quality_audit(df: DataFrame, expected_ratio: float = 0.01,
     if "amount" in df.columns:
         m = F.col("missing_amount_text")
         checks.append(check("missing_amount_text", m, m == 0))
-    if "transaction_id" in df.columns:
-        rep = rows - F.col("distinct_ids")
-        checks.append(check("repeated_ids", rep, rep == 0))
     if "is_fraud" in df.columns:
         r = F.col("fraud_ratio")
         checks.append(check("fraud_ratio", r,
                             F.coalesce(F.abs(r - expected_ratio) <= tolerance, F.lit(False))))
-    return a.select(F.inline(F.array(*checks)))
+    report = a.select(F.inline(F.array(*checks)))
+    if "transaction_id" in df.columns:
+        ids = df.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
+        repeated = F.coalesce(F.sum("n") - F.count("transaction_id"), F.lit(0))
+        report = report.unionByName(ids.agg(repeated.alias("r")).select(
+            F.inline(F.array(check("repeated_ids", F.col("r"), F.col("r") == 0)))))
+    return report
 
 
 def hourly_fraud_profile(df: DataFrame) -> DataFrame:
@@ -184,10 +186,14 @@ def country_text_variants(df: DataFrame, countries=HIGH_RISK_COUNTRIES) -> DataF
 def duplicate_delivery_report(df: DataFrame) -> DataFrame:
     """Transactions delivered more than once, and whether their copies agree.
 
-    First the distinct whole rows with their multiplicity, then one row per
-    id; both steps aggregate map-side, so even a very hot id is spread over
-    the first shuffle and arrives as one partial row per map task.
+    Repeated ids are found from the id column alone; only their rows are then
+    compared in full: first the distinct whole rows with their multiplicity,
+    then one row per id.  All steps aggregate map-side, so even a very hot id
+    arrives as one partial row per map task.
     """
+    repeated = (df.groupBy(F.col("transaction_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+                .filter("_n > 1"))
+    df = df.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi")
     raw = [c for c in RAW_COLUMNS if c != "transaction_id"]
     others = [c for c in df.columns if c != "transaction_id"]
     whole = df.groupBy("transaction_id", *others).agg(F.count(F.lit(1)).alias("n"))
@@ -199,7 +205,7 @@ def duplicate_delivery_report(df: DataFrame) -> DataFrame:
                    F.min("ingested_at").alias("first_arrival"),
                    F.max("ingested_at").alias("last_arrival"),
                    F.min(body).alias("_lo"), F.max(body).alias("_hi")))
-    return (per_id.filter(F.col("copies") > 1)
+    return (per_id
             .select("transaction_id", "copies", "files", "first_arrival", "last_arrival",
                     (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
                     (F.col("copies") - F.col("distinct_rows")).alias("exact_copies")))
@@ -227,7 +233,10 @@ def calendar_mismatch_audit(df: DataFrame) -> DataFrame:
     present = ts.isNotNull()
     for c in PRODUCER_CALENDAR_COLUMNS:
         present = present & F.col(c).isNotNull()
-    considered = df.withColumn("_ts", parse_timestamp_text("timestamp")).filter(present)
+    # Exploding a one-element array keeps the parser from being copied into
+    # every expression that reads the parsed time.
+    considered = df.select("transaction_id", "ingested_at", *PRODUCER_CALENDAR_COLUMNS, F.explode(
+        F.array(parse_timestamp_text("timestamp"))).alias("_ts")).filter(present)
     mismatched = F.array_compact(F.array(*[
         F.when(F.col(c) != expected[c], F.lit(c)) for c in PRODUCER_CALENDAR_COLUMNS]))
     return (considered.select("transaction_id", "ingested_at", ts.alias("timestamp"),

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.session import cut_lineage
+
 
 def approx_quantiles(df: DataFrame, col: str | Column, probs: Sequence[float],
                      by: Sequence[str] = (), names: Sequence[str] | None = None,
@@ -78,7 +80,8 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01,
     k = math.ceil(1.0 / error)
     parts = (df.select(F.col(col).cast("string").alias(col))
              .mapInPandas(_summarise(col, k), "value string, count bigint, rows bigint"))
-    merged = parts.groupBy("value").agg(F.sum("count").alias("est"), F.sum("rows").alias("n"))
+    # The small summary table is read twice below, the data only once.
+    merged = cut_lineage(parts.groupBy("value").agg(F.sum("count").alias("est"), F.sum("rows").alias("n")))
     # Total row count as a scalar subquery over the same small summary table.
     total = merged.filter(F.col("value").isNull()).select(F.sum("n")).scalar()
     return (merged.filter(F.col("value").isNotNull() & (F.col("est") >= (support - error) * total))
