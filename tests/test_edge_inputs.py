@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from txnrisk.models import train
 from txnrisk.models.features import FeatureSettings
 from txnrisk.operators.metrics import auc_table
 from txnrisk.operators.responses import decode_responses
+from txnrisk.plans.history import merge_published
 from txnrisk.schemas import PROCESSED_SCHEMA
-from txnrisk.sources.csv import read_raw
+from txnrisk.sources.csv import read_raw, write_raw
 from txnrisk.sources.parquet import read_processed, upsert_processed, write_processed
 from txnrisk.streaming.ingest import new_first_arrivals
 
@@ -77,3 +79,28 @@ def test_trees_take_any_number_of_categories(spark):
 def test_auc_of_no_rows_is_one_row(spark):
     rows = auc_table(spark.createDataFrame([], "p double, y int"), "p", "y").collect()
     assert [(r.positives, r.negatives, r.auc) for r in rows] == [(0, 0, None)]
+
+
+def test_written_csv_quotes_edge_white_space(spark, tmp_path):
+    rows = [("a", " edge "), ("b", 'q"q, x\ny'), ("c", None), ("d", ""), ("é", "tab\t")]
+    path = tmp_path / "out"
+    write_raw(spark.createDataFrame(rows, "transaction_id string, amount string").repartition(3), str(path))
+    texts = [f.read_text(encoding="utf-8") for f in path.glob("part-*") if f.stat().st_size]
+    assert all(t.startswith("transaction_id,amount\n") for t in texts) and '" edge "' in "".join(texts)
+    by_module = [tuple(r) for t in texts for r in list(csv.reader(io.StringIO(t, newline="")))[1:]]
+    assert sorted(by_module) == sorted((i, v or "") for i, v in rows)
+    back = read_raw(spark, str(path), ["transaction_id", "amount"]).drop("source_path").collect()
+    assert {tuple(r) for r in back} == set(rows) and len(back) == len(rows)
+
+
+def test_new_documents_merge_into_a_stored_history(spark, tmp_path):
+    # Made-up statistics documents.
+    def published(i, day, rate):
+        return (f"s{i}", dt.datetime(2025, 1, i), f'{{"date": ["2025-01-{day:02d}"], "fraud_rate": [{rate}]}}')
+    schema, root = "snapshot_id string, published_at timestamp, body string", str(tmp_path / "history")
+    one, two = published(1, 1, 0.1), published(2, 1, 0.2)
+    merge_published(spark, spark.createDataFrame([one], schema), root)
+    for _ in range(2):
+        rows = merge_published(spark, spark.createDataFrame([one, two, published(3, 2, 0.3)], schema), root).collect()
+        assert sorted((r.day.day, r.fraud_rate, r.snapshot_id, r.documents) for r in rows) == [
+            (1, 0.2, "s2", 2), (2, 0.3, "s3", 1)]

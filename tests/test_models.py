@@ -1,5 +1,6 @@
 """Training, persistence, budgets and scoring of the fraud classifier."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -144,3 +145,29 @@ def test_nightly_run_reports_every_stage(spark, sf0001):
     assert stages["etl"]["rows"] == n
     assert stages["train"]["value"] >= 0.75 and stages["check_test_split"]["value"] >= 0.75
     assert stages["check_requests"]["value"] == 1.0
+
+
+def test_a_grid_combines_every_parameter():
+    grid = T.candidate_grid(penalties=(0.1, 0.2), trees=(5,), depths=(2, 3))
+    assert [c.candidate_id for c in grid] == list(range(1, 7))
+    assert [c.algorithm for c in grid].count("random_forest") == 2
+
+
+def test_drift_is_reported_when_retraining_is_blocked(spark, tmp_path):
+    # Made-up transactions: no fraud arrives after the cutoff.
+    from txnrisk.plans import lifecycle
+    from txnrisk.schemas import RAW_TABLE_SCHEMA
+    names = RAW_TABLE_SCHEMA.fieldNames()
+    rows = []
+    for i in range(200):
+        late = i >= 120
+        row = {"transaction_id": f"t{i}", "timestamp": f"2025-{'11' if late else '10'}-{i % 20 + 5:02d}T10:00:00",
+               "amount": str(5 + i % 40), "merchant_category": "travel" if late else "food",
+               "merchant_country": "USA", "transaction_type": "online", "device_type": "mobile",
+               "is_fraud": int(not late and i % 6 == 0), "source_file": "a",
+               "ingested_at": dt.datetime(2025, 12, 1)}
+        rows.append(tuple(row.get(n) for n in names))
+    spark.createDataFrame(rows, RAW_TABLE_SCHEMA).write.parquet(str(tmp_path / "card_txns.parquet"))
+    report = {r["check"]: r for r in lifecycle.drift_triggered_retrain(spark, str(tmp_path)).collect()}
+    assert report["psi:merchant_category"]["triggered"] and report["retrain_blocked"]["triggered"]
+    assert report["retrained"]["value"] == 0.0

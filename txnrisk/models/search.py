@@ -1,12 +1,13 @@
 """Model search under trial-count, per-fit and total time budgets.
 
-Each candidate is fitted in its own Spark job group from a worker thread,
-several at once if asked; a fit that overruns its budget is cancelled
+Each candidate is fitted and scored in its own Spark job group from a worker
+thread, several at once if asked; one that overruns its budget is cancelled
 through the job group and recorded as such.  Only metrics reach the driver.
 """
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Sequence
@@ -20,6 +21,8 @@ from txnrisk.models.features import FeatureSettings
 from txnrisk.models.train import PROBABILITY, Candidate, fit, score
 from txnrisk.operators.metrics import auc_table
 
+log = logging.getLogger(__name__)
+
 LEADERBOARD_SCHEMA = ("candidate_id int, algorithm string, status string, "
                       "holdout_auc double, fit_seconds double")
 
@@ -32,10 +35,10 @@ def holdout_auc(model: PipelineModel, holdout: DataFrame, settings: FeatureSetti
 
 
 class _Fit:
-    """One candidate fitted in its own thread and Spark job group."""
+    """One candidate fitted and scored in its own thread and Spark job group."""
 
-    def __init__(self, spark: SparkSession, train: DataFrame, settings: FeatureSettings,
-                 cand: Candidate):
+    def __init__(self, spark: SparkSession, train: DataFrame, holdout: DataFrame,
+                 settings: FeatureSettings, cand: Candidate):
         self.cand = cand
         self.group = f"fit-{cand.candidate_id}-{uuid.uuid4().hex[:8]}"
         self.box: dict = {}
@@ -45,7 +48,9 @@ class _Fit:
         def work():
             sc.setJobGroup(self.group, f"candidate {cand.candidate_id}", interruptOnCancel=True)
             try:
-                self.box["model"] = fit(train, settings, cand)
+                model = fit(train, settings, cand)
+                self.box["auc"] = holdout_auc(model, holdout, settings)
+                self.box["model"] = model
             except Exception as exc:
                 self.box["error"] = exc
 
@@ -65,10 +70,11 @@ def search(spark: SparkSession, train: DataFrame, holdout: DataFrame, settings:
 
     Up to ``parallelism`` fits run at once (each is a series of Spark jobs,
     so concurrent fits share the cluster).  A candidate starts only while
-    total time is left; a fit running longer than ``max_fit_seconds`` or past
-    the total budget is cancelled through its job group and recorded as
-    ``cancelled``; candidates never started are ``skipped``.  Only the
-    ``max_candidates`` first candidates are considered.
+    total time is left; a fit that, with its scoring on the holdout rows, runs
+    longer than ``max_fit_seconds`` or past the total budget is cancelled
+    through its job group and recorded as ``cancelled``; candidates never
+    started are ``skipped``.  Only the ``max_candidates`` first candidates are
+    considered.  The reason of a failed fit is logged as a warning.
     """
     start = time.monotonic()
     pending = list(candidates)[:max_candidates]
@@ -82,7 +88,7 @@ def search(spark: SparkSession, train: DataFrame, holdout: DataFrame, settings:
                     results[cand.candidate_id] = (cand.candidate_id, cand.algorithm, "skipped", None, 0.0)
                 pending = []
                 break
-            running.append(_Fit(spark, train, settings, pending.pop(0)))
+            running.append(_Fit(spark, train, holdout, settings, pending.pop(0)))
         for job in list(running):
             now = time.monotonic()
             over = (now - job.started >= max_fit_seconds) or (now - start >= max_total_seconds)
@@ -93,11 +99,14 @@ def search(spark: SparkSession, train: DataFrame, holdout: DataFrame, settings:
                 status = "cancelled"
             else:
                 status = "failed" if "error" in job.box else "finished"
+                if status == "failed":
+                    log.warning("candidate %s (%s) failed: %s", job.cand.candidate_id,
+                                job.cand.algorithm, job.box["error"])
             seconds = time.monotonic() - job.started
             auc = None
             if status == "finished":
                 models[job.cand.candidate_id] = job.box["model"]
-                auc = holdout_auc(job.box["model"], holdout, settings)
+                auc = job.box["auc"]
             results[job.cand.candidate_id] = (job.cand.candidate_id, job.cand.algorithm, status,
                                               auc, seconds)
             running.remove(job)

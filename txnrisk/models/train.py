@@ -9,7 +9,8 @@ only, because they are pipeline stages.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
@@ -57,11 +58,21 @@ DEFAULT_CANDIDATES = (
 )
 
 
+def candidate_grid(penalties: Sequence[float] = (0.001, 0.01, 0.1), trees: Sequence[int] = (20, 40),
+                   depths: Sequence[int] = (4, 6)) -> tuple[Candidate, ...]:
+    """Every combination of the given parameters: logistic regressions, boosted trees and forests."""
+    made = [("logistic_regression", logistic(p), True) for p in penalties]
+    for name, family in (("gradient_boosted_trees", boosted_trees), ("random_forest", random_forest)):
+        made += [(name, family(n, depth), False) for n, depth in product(trees, depths)]
+    return tuple(Candidate(i, name, make, one_hot) for i, (name, make, one_hot) in enumerate(made, 1))
+
+
 def build_pipeline(settings: FeatureSettings, estimator: Estimator, one_hot: bool = True) -> Pipeline:
     """Indexers (unseen and NULL text kept), imputer, optional one-hot, assembler, estimator."""
     cats = list(settings.categorical)
     nums = list(settings.numeric)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in cats]
+    indexers = [StringIndexer(inputCols=cats, outputCols=[f"{c}__idx" for c in cats],
+                              handleInvalid="keep")] if cats else []
     imputer = Imputer(inputCols=nums, outputCols=[f"{c}__imp" for c in nums], strategy="mean")
     stages = [*indexers, imputer]
     cat_cols = [f"{c}__idx" for c in cats]

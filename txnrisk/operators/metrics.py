@@ -69,17 +69,6 @@ def auc_table(df: DataFrame, score: Column | str, label: Column | str,
     return out.drop("_u")
 
 
-def confusion_counts(df: DataFrame, prob: Column | str, label: Column | str,
-                     threshold: float = 0.5, by: Sequence[str] = ()) -> DataFrame:
-    """tp, fp, tn, fn with rows flagged strictly above ``threshold``."""
-    p, y = _col(prob), _col(label)
-    flagged = p > F.lit(threshold)
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.count_if(flagged & (y == 1)).alias("tp"), F.count_if(flagged & (y == 0)).alias("fp"),
-            F.count_if(~flagged & (y == 0)).alias("tn"), F.count_if(~flagged & (y == 1)).alias("fn")]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
 def threshold_sweep(df: DataFrame, prob: Column | str, label: Column | str,
                     thresholds: Sequence[float]) -> DataFrame:
     """Confusion counts, precision and recall at each threshold in one pass."""

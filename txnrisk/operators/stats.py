@@ -1,8 +1,8 @@
-"""Published fraud-statistics documents: scan, explode and merge into a history."""
+"""Published fraud-statistics documents: scan and explode."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import json as J
@@ -73,26 +73,3 @@ def usable_points(loaded: DataFrame) -> DataFrame:
     r = F.col("fraud_rate")
     return (loaded.filter(F.col("day").isNotNull() & r.isNotNull() & ~F.isnan(r))
             .select("day", "snapshot_id", "published_at", "position", "fraud_rate"))
-
-
-def merge_history(points: DataFrame) -> DataFrame:
-    """One row per day: the value of the latest publication (ties: larger id).
-
-    Within the winning document the first position wins.  The winner is a
-    ``max`` over a struct, which aggregates map-side.
-    """
-    key = F.struct(F.col("published_at"), F.col("snapshot_id"), (-F.col("position")).alias("p"),
-                   F.col("fraud_rate"))
-    return (points.groupBy("day")
-            .agg(F.max(key).alias("_w"), F.count_distinct("snapshot_id").alias("documents"))
-            .select("day", F.col("_w.fraud_rate").alias("fraud_rate"),
-                    F.col("_w.snapshot_id").alias("snapshot_id"), "documents"))
-
-
-def upsert_points(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Stored history points merged with new ones; one row per (day, document, position)."""
-    if existing is None:
-        return new
-    both = existing.unionByName(new)
-    w = Window.partitionBy("day", "snapshot_id", "position").orderBy(F.col("published_at").desc())
-    return both.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")

@@ -28,10 +28,15 @@ def run_etl(raw: DataFrame, out: str, mode: str = "errorifexists", keep: str = "
     pq.write_processed(C.clean_transactions(raw, keep=keep), out, mode=mode)
 
 
-def prepare_features_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw drops to the feature table on disk, read back from its root."""
-    out = os.path.join(run_dir(spark, "processed"), "transactions")
-    run_etl(read_landed(spark, data_dir), out)
+def prepare_features_etl(spark: SparkSession, data_dir: str, out: str | None = None,
+                         mode: str = "errorifexists") -> DataFrame:
+    """Raw drops to the feature table on disk, read back from its root.
+
+    ``out`` is the table's place (default: a new folder under the shared one).
+    A table already there is refused unless ``mode`` is ``overwrite``.
+    """
+    out = out or os.path.join(run_dir(spark, "processed"), "transactions")
+    run_etl(read_landed(spark, data_dir), out, mode=mode)
     return pq.read_processed(spark, out)
 
 
@@ -83,17 +88,20 @@ def landing_etl(spark: SparkSession, prefix: str, out: str, mode: str = "errorif
     return pq.read_processed(spark, out)
 
 
-def publish_fraud_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dashboard's statistics document, write it, and read it back."""
+def publish_fraud_stats(spark: SparkSession, data_dir: str, out: str | None = None,
+                        mode: str = "errorifexists") -> DataFrame:
+    """Build the dashboard's statistics document, write it, and read it back.
+
+    ``out`` is the document's place (default: a new folder under the shared one).
+    A document already there is refused unless ``mode`` is ``overwrite``.
+    """
     raw = read_landed(spark, data_dir)
     doc = R.stats_document(C.current_table(raw))
-    out = os.path.join(run_dir(spark, "published"), "fraud_stats")
-    documents.write_document(doc, out)
+    out = out or os.path.join(run_dir(spark, "published"), "fraud_stats")
+    documents.write_document(doc, out, mode=mode)
     return documents.read_document(spark, out)
 
 
-
-
 UPSERT_CUTOFF = "2025-11-15 00:00:00"
 
 

@@ -10,25 +10,28 @@ from pyspark.sql import functions as F
 
 from txnrisk.models import search as S
 from txnrisk.models import train as T
+from txnrisk.models.features import BASE_COLUMNS
 from txnrisk.models.serving import score_requests
 from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators import metrics as M
 from txnrisk.operators import monitoring as MO
 from txnrisk.operators.clean import clean_transactions, deduplicate
-from txnrisk.operators.sampling import stratified_split
+from txnrisk.operators.sampling import assign_folds
 from txnrisk.plans import generation as GEN
 from txnrisk.plans.etl import read_landed, run_etl
-from txnrisk.plans.training import (HOLDOUT, SEARCH_PARALLELISM, SEED, SETTINGS, current,
-                                    labelled, registered_name, registry)
-from txnrisk.session import run_dir, table
+from txnrisk.plans.training import (SEARCH_PARALLELISM, SEED, SETTINGS, current, holdout_split,
+                                    labelled, registered_name, registry, shares)
+from txnrisk.session import cut_lineage, path_exists, run_dir, table
 from txnrisk.sources import parquet as pq
 
 DRIFT_REPORT_SCHEMA = "check string, value double, threshold double, triggered boolean"
+#: Rows that each label needs before a model is trained and compared.
+MIN_LABEL_ROWS = 5
 
 
-def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    split = stratified_split(labelled(df), "transaction_id", "is_fraud", HOLDOUT, SEED)
-    return split.filter(F.col("share") == "train"), split.filter(F.col("share") == "holdout")
+def _smaller_label(df: DataFrame) -> int:
+    """Rows of the rarer of the two labels."""
+    return min(df.agg(F.count_if(F.col("is_fraud") == 1), F.count_if(F.col("is_fraud") == 0)).first())
 
 
 def _fit_best(spark: SparkSession, train: DataFrame, hold: DataFrame,
@@ -47,6 +50,34 @@ def _auc(df: DataFrame, model, settings) -> float | None:
     return None if row is None else row["auc"]
 
 
+def _seen_ids(spark: SparkSession, name: str) -> str:
+    """Folder of the incoming transaction ids that the model ``name`` was fitted or chosen on."""
+    return os.path.join(registry(spark), f"{name}-seen-ids")
+
+
+def _retrain(spark: SparkSession, name: str, known: DataFrame, fresh: DataFrame, model, settings):
+    """Fit, choose and compare on separate rows; report rows of the outcome.
+
+    Of five equal folds of the ``fresh`` rows, three train the candidates
+    (with all ``known`` rows), one chooses among them, and one compares the
+    chosen with the serving model.
+    """
+    folds = cut_lineage(assign_folds(labelled(fresh), "transaction_id", "is_fraud", 5, SEED))
+    choose, compare = folds.filter("fold = 4"), folds.filter("fold = 5")
+    train = labelled(known).unionByName(folds.filter("fold < 4").select(known.columns))
+    new_model, _ = _fit_best(spark, train, choose)
+    old_auc, new_auc = _auc(compare, model, settings), _auc(compare, new_model, SETTINGS)
+    replaced = new_auc is not None and (old_auc is None or new_auc >= old_auc)
+    if replaced:
+        # The ids go first: after a stop in between, the old model is measured on fewer rows.
+        (folds.filter("fold < 5").select("transaction_id")
+         .write.mode("append").parquet(_seen_ids(spark, name)))
+        save_model(spark, new_model, SETTINGS, registry(spark), name, overwrite=True)
+    return [("retrained", 1.0, None, True), ("old_model_holdout_auc", old_auc, None, None),
+            ("new_model_holdout_auc", new_auc, None, None),
+            ("replaced", 1.0 if replaced else 0.0, None, replaced)]
+
+
 def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2025-11-01",
                             psi_limit: float = 0.2, auc_floor: float = 0.75,
                             recent_days: int = 7) -> DataFrame:
@@ -56,12 +87,15 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
     up to the latest arrival, are the incoming traffic.  Two monitors run on it: the population
     stability index of every model input (baseline: before the cutoff) and
     the AUC of the serving model on the last ``recent_days`` days of labelled
-    incoming rows.  When any PSI exceeds ``psi_limit`` or that AUC falls
-    below ``auc_floor``, a new model is searched on the training share of
-    all rows, and it replaces the serving model if it scores at least as well
-    on the holdout share of the incoming rows, which neither model saw.
-
-    Returns one row per check, then the retraining outcome.
+    incoming rows, without those it has learnt from.  When any PSI exceeds
+    ``psi_limit`` or that AUC falls below ``auc_floor``, a new model is
+    searched, and it replaces the serving model if it scores at least as well
+    on incoming rows that neither model has seen.
+
+    Returns one row per check, then the outcome.  Drift is reported without a
+    model, too.  ``retrain_blocked`` is a row of its own: triggered when a
+    monitor fired but a label has too few unseen incoming rows to train and compare;
+    its value is the size of the smaller label.
     """
     # "Now" is the latest arrival: no real event happens after it arrives, so
     # rows dated later (clock or text damage) are left out of the monitors.
@@ -69,53 +103,44 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
     cur = current(spark, data_dir).filter(F.col("timestamp").isNotNull()
                                           & (F.col("timestamp") <= F.lit(now)))
     at = F.to_timestamp(F.lit(cutoff))
-    period = F.when(F.col("timestamp") < at, "baseline").otherwise("incoming")
-    cur = cur.withColumn("_period", period).persist()
-    base, incoming = cur.filter(F.col("_period") == "baseline"), cur.filter(F.col("_period") == "incoming")
+    cur = cut_lineage(cur.withColumn("_period", F.when(F.col("timestamp") < at, "baseline").otherwise("incoming")))
+    periods = {p: cur.filter(F.col("_period") == p).select("transaction_id", "is_fraud", *BASE_COLUMNS)
+               for p in ("baseline", "incoming")}
+    base, incoming = periods["baseline"], periods["incoming"]
+
+    psi = MO.population_stability(cur, "_period", "baseline", "incoming", limit=psi_limit)
+    checks = [(f"psi:{r['feature']}", None if r["psi"] is None else float(r["psi"]), psi_limit, bool(r["drifted"]))
+              for r in psi.orderBy("feature").collect()]
 
     name = registered_name(data_dir, "drift_watched_model")
     if not model_exists(spark, registry(spark), name):
-        try:
-            train, hold = _split(base)
-        except ValueError:
-            # Too few labelled rows of a class before the cutoff to train and select a model.
-            frauds = base.filter(F.col("is_fraud") == 1).count()
-            cur.unpersist()
-            return spark.createDataFrame([("baseline_frauds", float(frauds), 5.0, False)],
-                                         DRIFT_REPORT_SCHEMA)
-        model, _ = _fit_best(spark, train, hold)
+        label_rows = _smaller_label(base)
+        if label_rows < MIN_LABEL_ROWS:
+            return spark.createDataFrame(checks + [
+                ("recent_auc", None, auc_floor, False), ("retrained", 0.0, None, False),
+                ("no_model:baseline_label_rows", float(label_rows), float(MIN_LABEL_ROWS), True)], DRIFT_REPORT_SCHEMA)
+        model, _ = _fit_best(spark, *shares(holdout_split(base)))
         save_model(spark, model, SETTINGS, registry(spark), name, overwrite=True)
     model, settings = load_model(spark, registry(spark), name)
 
-    psi = MO.population_stability(cur, "_period", "baseline", "incoming", limit=psi_limit)
-    psi_rows = [(f"psi:{r['feature']}", float(r["psi"]), psi_limit, bool(r["drifted"]))
-                for r in psi.orderBy("feature").collect()]
+    known, fresh = base, incoming
+    if path_exists(spark, _seen_ids(spark, name)):
+        seen = spark.read.parquet(_seen_ids(spark, name))
+        fresh = incoming.join(seen, "transaction_id", "left_anti")
+        known = base.unionByName(incoming.join(seen, "transaction_id", "left_semi").select(base.columns))
     last = incoming.agg(F.max("timestamp")).first()[0]
-    recent = labelled(incoming.filter(F.col("timestamp") > F.lit(last) - F.expr(
+    recent = labelled(fresh.filter(F.col("timestamp") > F.lit(last) - F.expr(
         f"INTERVAL {int(recent_days)} DAYS")))
     recent_auc = _auc(recent, model, settings)
-    decayed = recent_auc is not None and recent_auc < auc_floor
-    checks = psi_rows + [("recent_auc", recent_auc, auc_floor, decayed)]
-
-    outcome = [("retrained", 0.0, None, False)]
-    incoming_frauds = incoming.filter(F.col("is_fraud") == 1).count()
-    if (decayed or any(r[3] for r in psi_rows)) and incoming_frauds < 5:
-        # A new model could not be compared with the old one on unseen incoming fraud.
-        outcome = [("retrained", 0.0, None, False),
-                   ("incoming_frauds", float(incoming_frauds), 5.0, False)]
-    elif decayed or any(r[3] for r in psi_rows):
-        _, inc_hold = _split(incoming)
-        all_train, _ = _split(cur)
-        all_train = all_train.join(inc_hold.select("transaction_id"), "transaction_id", "left_anti")
-        new_model, _ = _fit_best(spark, all_train, inc_hold)
-        old_auc, new_auc = _auc(inc_hold, model, settings), _auc(inc_hold, new_model, SETTINGS)
-        replaced = new_auc is not None and (old_auc is None or new_auc >= old_auc)
-        if replaced:
-            save_model(spark, new_model, SETTINGS, registry(spark), name, overwrite=True)
-        outcome = [("retrained", 1.0, None, True), ("old_model_holdout_auc", old_auc, None, None),
-                   ("new_model_holdout_auc", new_auc, None, None),
-                   ("replaced", 1.0 if replaced else 0.0, None, replaced)]
-    cur.unpersist()
+    checks.append(("recent_auc", recent_auc, auc_floor, recent_auc is not None and recent_auc < auc_floor))
+
+    fired, short = any(c[3] for c in checks), _smaller_label(fresh)
+    blocked = fired and short < MIN_LABEL_ROWS
+    checks.append(("retrain_blocked", float(short), float(MIN_LABEL_ROWS), blocked))
+    if fired and not blocked:
+        outcome = _retrain(spark, name, known, fresh, model, settings)
+    else:
+        outcome = [("retrained", 0.0, None, False)]
     return spark.createDataFrame(checks + outcome, DRIFT_REPORT_SCHEMA)
 
 
@@ -157,7 +182,7 @@ def end_to_end_nightly(spark: SparkSession, data_dir: str, fraud_ratio: float =
                    float(len(features.columns))))
 
     t0 = time.monotonic()
-    train, hold = _split(features)
+    train, hold = shares(holdout_split(features))
     model, auc = _fit_best(spark, train, hold)
     stages.append(("train", labelled(features).count(), time.monotonic() - t0, "holdout_auc", auc))
 

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from txnrisk.models import search as S
 from txnrisk.models import train as T
-from txnrisk.models.features import FeatureSettings
+from txnrisk.models.features import BASE_COLUMNS, FeatureSettings
 from txnrisk.models.serving import score_requests
 from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators import metrics as M
 from txnrisk.operators.clean import current_table, deduplicate
 from txnrisk.operators.sampling import assign_folds, stratified_split
 from txnrisk.plans.etl import read_landed, run_etl
-from txnrisk.session import run_dir, shared_dir, table
+from txnrisk.session import cut_lineage, run_dir, shared_dir, table
 from txnrisk.sources.parquet import read_processed
 
 MODEL_NAME = "fraud_model"
@@ -61,11 +61,11 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(df: DataFrame) -> DataFrame:
     """Train/holdout shares of the labelled rows of ``df``.
 
-    The labelled rows are checkpointed to the shared folder first: the split
-    counts each label before ranking, and both passes then read the written
-    rows instead of rebuilding the current table twice.
+    Only what a model needs is kept, in one copy in the shared folder: the id,
+    the label and the base columns.  The counts of the split and every fit then
+    read that copy instead of rebuilding the current table.
     """
-    rows = labelled(df).checkpoint(eager=True)
+    rows = cut_lineage(labelled(df).select("transaction_id", "is_fraud", *BASE_COLUMNS))
     return stratified_split(rows, "transaction_id", "is_fraud", HOLDOUT, SEED)
 
 
@@ -74,7 +74,8 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_split(current(spark, data_dir)).select("transaction_id", "is_fraud", "share")
 
 
-def _shares(split: DataFrame):
+def shares(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and the holdout rows of a split."""
     return split.filter(F.col("share") == "train"), split.filter(F.col("share") == "holdout")
 
 
@@ -84,8 +85,8 @@ def train_fraud_model(spark: SparkSession, data_dir: str,
     """Processed table to a saved classifier; returns the leaderboard."""
     processed = os.path.join(run_dir(spark, "training-input"), "transactions")
     run_etl(read_landed(spark, data_dir), processed)
-    split = holdout_split(read_processed(spark, processed)).persist()
-    train, hold = _shares(split)
+    split = holdout_split(read_processed(spark, processed))
+    train, hold = shares(split)
     board, models = S.search(spark, train, hold, SETTINGS, candidates, max_candidates,
                              max_fit_seconds, max_total_seconds, SEARCH_PARALLELISM)
     board = board.filter(F.col("status") == "finished").cache()
@@ -94,7 +95,6 @@ def train_fraud_model(spark: SparkSession, data_dir: str,
         raise RuntimeError("no candidate finished within the budgets")
     save_model(spark, models[best["candidate_id"]], SETTINGS, registry(spark),
                registered_name(data_dir), overwrite=True)
-    split.unpersist()
     return board.select("candidate_id", "algorithm", "holdout_auc",
                         (F.col("candidate_id") == F.lit(best["candidate_id"])).alias("is_best"))
 
@@ -110,19 +110,18 @@ def saved_model(spark: SparkSession, data_dir: str):
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and confusion counts of the saved model on the holdout share."""
     model, settings = saved_model(spark, data_dir)
-    _, hold = _shares(holdout_split(current(spark, data_dir)))
+    _, hold = shares(holdout_split(current(spark, data_dir)))
     scored = T.score(hold, model, settings)
     res = M.auc_table(scored, T.PROBABILITY, "is_fraud", threshold=0.5)
     return res.select("rows", "auc", "tp", "fp", "tn", "fn")
 
 
 def _fit_and_evaluate(spark: SparkSession, data_dir: str, candidate: T.Candidate):
-    split = holdout_split(current(spark, data_dir)).persist()
-    train, hold = _shares(split)
+    split = holdout_split(current(spark, data_dir))
+    train, hold = shares(split)
     model = T.fit(train, SETTINGS, candidate)
     auc = S.holdout_auc(model, hold, SETTINGS)
     sizes = {r["share"]: r["count"] for r in split.groupBy("share").count().collect()}
-    split.unpersist()
     return model, auc, sizes
 
 
@@ -152,7 +151,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("is_fraud").cast("double").alias("label"))
     # IRLS passes over the rows once per iteration: read them from a written
     # copy, not by rebuilding the current table each time.
-    rows = rows.checkpoint(eager=True)
+    rows = cut_lineage(rows)
     data = VectorAssembler(inputCols=LOGIT_TERMS, outputCol="features").transform(rows)
     glm = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0,
                                       maxIter=100, tol=1e-10, fitIntercept=True).fit(data)
@@ -163,7 +162,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Each labelled row held out exactly once; one default-classifier fit per fold."""
-    rows = labelled(current(spark, data_dir)).checkpoint(eager=True)
+    rows = cut_lineage(labelled(current(spark, data_dir)))
     data = assign_folds(rows, "transaction_id", "is_fraud", folds, SEED).persist()
     parts = []
     for k in range(1, folds + 1):
@@ -184,13 +183,12 @@ def model_search(spark: SparkSession, data_dir: str, max_candidates: int = 100,
         T.Candidate(3, "gradient_boosted_trees", T.boosted_trees(20, 4), one_hot=False),
         T.Candidate(4, "random_forest", T.random_forest(40, 6), one_hot=False),
     )
-    split = holdout_split(current(spark, data_dir)).persist()
-    train, hold = _shares(split)
+    split = holdout_split(current(spark, data_dir))
+    train, hold = shares(split)
     board, _ = S.search(spark, train, hold, SETTINGS, candidates, max_candidates,
                         max_fit_seconds, max_total_seconds, SEARCH_PARALLELISM)
     board = board.cache()
     board.count()
-    split.unpersist()
     return board
 
 

@@ -2,48 +2,48 @@
 
 Spark's CSV reader takes column names from one header for all files, so a
 file whose header lists columns in another order would be read wrongly.
-Instead every record is read positionally, each file's first record (its
-header) is found by the scan order within the file, and values are mapped
-to names through that header.  Files are parsed by Spark's own CSV parser
-in parallel; only the small per-file header table is joined back (AQE
-broadcasts it when its measured size allows).
+Instead the first line of each file gives its column names, every record is
+read by position, and values are mapped to names through that small per-file
+table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.schemas import RAW_COLUMNS, RAW_INT_COLUMNS
+from txnrisk.session import cut_lineage
 
 # Stands for a quoted empty field while reading, so "" stays empty text
 # while an empty unquoted field becomes NULL.
 EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 _READ_OPTIONS = {
-    "header": "false", "multiLine": "true", "quote": '"', "escape": '"',
+    "header": "true", "enforceSchema": "true", "multiLine": "true", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "emptyValue": EMPTY_MARK, "mode": "PERMISSIVE", "recursiveFileLookup": "true",
 }
 
-_WRITE_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"',
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+#: Header text up to this length in all goes to every task, so the records are not shuffled.
+BROADCAST_CHARS = 64 << 20
+
+_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def _header_width(spark: SparkSession, prefix: str, columns: list[str]) -> int:
-    """The most fields that a line with one of the column names has, so no header is cut off."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(prefix)
-    named = F.lit(False)
-    for name in columns:
-        named = named | F.contains("value", F.lit(name))
-    width = lines.where(named).agg(F.max(F.size(F.split("value", ",")))).first()[0]
-    return max(width or 0, len(columns))
+def _headers(spark: SparkSession, prefix: str) -> DataFrame:
+    """One row per file: ``_file`` and the column names on its first line with text."""
+    lines = (spark.read.option("recursiveFileLookup", "true").text(prefix)
+             .select(F.col("_metadata.file_path").alias("_file"), "value", F.struct(
+                 "_metadata.file_block_start", F.monotonically_increasing_id()).alias("_seq"))
+             .filter(F.trim("value") != ""))
+    first = lines.groupBy("_file").agg(F.min_by("value", "_seq").alias("_line"))
+    bare = lambda n: F.replace(F.regexp_replace(n, '^\ufeff?"?|"?$', ""), F.lit('""'), F.lit('"'))
+    return cut_lineage(first.select("_file", F.transform(
+        F.split("_line", _COMMA_OUTSIDE_QUOTES, -1), bare).alias("_names")))
 
 
 def _path_only(p: str) -> str:
@@ -52,32 +52,27 @@ def _path_only(p: str) -> str:
 
 
 def read_raw(spark: SparkSession, prefix: str, columns: list[str] | None = None,
-             multiline: bool = True, width: int | None = None) -> DataFrame:
+             multiline: bool = True) -> DataFrame:
     """Every header CSV under ``prefix`` as one table of text columns.
 
     Returns ``source_path`` (path relative to the prefix) and ``columns``
     (default: the 19 raw columns), bound by header name per file.  A
     header-only file adds no rows; an empty field is NULL, a quoted empty
     field is empty text.  ``multiline`` keeps quoted line breaks inside one
-    record; such files are read whole, one task per file.
+    record; such files are read whole, one task per file.  The header itself
+    must be on one line.
     """
     columns = list(columns or RAW_COLUMNS)
-    width = width or _header_width(spark, prefix, columns)
+    headers = _headers(spark, prefix)
+    width, size = headers.agg(F.max(F.size("_names")), F.sum(F.length(F.concat_ws(",", "_names")))).first()
+    width = width or len(columns)
+    if (size or 0) <= BROADCAST_CHARS:
+        headers = F.broadcast(headers)
     positional = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     options = dict(_READ_OPTIONS, multiLine=str(multiline).lower())
-    # Rows of one split are scanned in file order, so (split start, scan id)
-    # orders the records of a file even when it is split over partitions.
-    records = (spark.read.schema(positional).options(**options).csv(prefix)
-               .withColumn("_file", F.col("_metadata.file_path"))
-               .withColumn("_seq", F.struct(F.col("_metadata.file_block_start").alias("start"),
-                                            F.monotonically_increasing_id().alias("id"))))
-    fields = F.array(*[F.col(f"c{i}") for i in range(width)])
-    records = records.select("_file", "_seq", fields.alias("_values"))
-    headers = (records.groupBy("_file")
-               .agg(F.min_by("_values", "_seq").alias("_names"), F.min("_seq").alias("_first")))
-    headers = headers.withColumn(
-        "_names", F.transform("_names", lambda n: F.regexp_replace(n, "^\ufeff|\r$", "")))
-    data = records.join(headers, "_file").filter(F.col("_seq") != F.col("_first"))
+    records = spark.read.schema(positional).options(**options).csv(prefix)
+    data = records.select(F.col("_metadata.file_path").alias("_file"), F.array(
+        *[F.col(f"c{i}") for i in range(width)]).alias("_values")).join(headers, "_file")
     base = _path_only(prefix).rstrip("/") + "/"
     # File paths come percent-encoded; a plus sign stands for itself in them.
     file = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
@@ -96,12 +91,25 @@ def typed_raw(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast("int") for c in RAW_INT_COLUMNS if c in df.columns})
 
 
+def _field(value: Column) -> Column:
+    """One CSV field: NULL is empty; empty text, edge white space and special characters are quoted."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    special = (value == "") | value.rlike('[",\\r\\n]|^\\s|\\s$')
+    return F.coalesce(F.when(special, quoted).otherwise(value), F.lit(""))
+
+
 def write_raw(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows as CSV with a header; NULL as an empty field, empty text as ``""``.
+    """Write rows as CSV files, each with a header line.
 
-    Fields with a comma, quote or line break are quoted, inner quotes doubled,
-    and white space is never trimmed, so reading the files back with
-    ``read_raw`` returns the same text.
+    Fields with a comma, quote, line break or edge white space are quoted,
+    inner quotes doubled; NULL is an empty field and empty text is ``""``.
+    Reading the files back with ``read_raw`` returns the same text.  Spark's
+    CSV writer cannot quote edge white space, so the lines are built here and
+    written as text files.
     """
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    header = F.lit(",".join(df.columns) + "\n")
+    # Each task writes one file, and the ids of its rows count from a multiple of 2^33.
+    first = F.monotonically_increasing_id() % (1 << 33) == 0
+    line = F.concat_ws(",", *[_field(F.col(c).cast("string")) for c in df.columns])
+    (df.select(F.concat(F.when(first, header).otherwise(""), line).alias("line"))
+     .write.mode(mode).option("maxRecordsPerFile", 0).text(path))

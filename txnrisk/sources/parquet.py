@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.schemas import PARTITION_COLUMNS, PROCESSED_COLUMNS, PROCESSED_SCHEMA
+from txnrisk.session import cut_lineage
 
 
 def write_processed(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -75,7 +76,7 @@ def upsert_processed(spark: SparkSession, batch: DataFrame, path: str,
     folders it replaces.
     """
     parts = list(partition_by)
-    batch = batch.select(*PROCESSED_COLUMNS)
+    batch = cut_lineage(batch.select(*PROCESSED_COLUMNS))  # read four times below
     existing = read_processed(spark, path)
     keys = batch.select(key)
     replaced = existing.join(keys, key, "left_semi").select(*parts)
