@@ -4,6 +4,8 @@ import csv
 import datetime as dt
 import io
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from txnrisk.functions import json as J
@@ -11,6 +13,7 @@ from txnrisk.models import train
 from txnrisk.models.features import FeatureSettings
 from txnrisk.operators.metrics import auc_table
 from txnrisk.operators.responses import decode_responses
+from txnrisk.plans import etl
 from txnrisk.plans.history import merge_published
 from txnrisk.schemas import PROCESSED_SCHEMA
 from txnrisk.sources.csv import read_raw, write_raw
@@ -104,3 +107,12 @@ def test_new_documents_merge_into_a_stored_history(spark, tmp_path):
         rows = merge_published(spark, spark.createDataFrame([one, two, published(3, 2, 0.3)], schema), root).collect()
         assert sorted((r.day.day, r.fraud_rate, r.snapshot_id, r.documents) for r in rows) == [
             (1, 0.2, "s2", 2), (2, 0.3, "s3", 1)]
+
+
+def test_outputs_have_a_stable_place_and_refuse_to_replace(spark, sf0001, tmp_path):
+    for job in (etl.prepare_features_etl, etl.publish_fraud_stats):
+        out = str(tmp_path / job.__name__)
+        rows = job(spark, sf0001, out=out).count()
+        with pytest.raises(AnalysisException):
+            job(spark, sf0001, out=out)
+        assert job(spark, sf0001, out=out, mode="overwrite").count() == rows > 0
