@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["card_txns", "score_requests", "score_responses", "stats_snapshots", "landing_files"]
+TABLES = ["card_txns", "score_requests", "score_responses", "stats_snapshots", "landing_files",
+          "request_outcomes"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

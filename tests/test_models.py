@@ -11,7 +11,7 @@ from txnrisk.models import search as S
 from txnrisk.models import train as T
 from txnrisk.models.features import FeatureSettings
 from txnrisk.models.serving import score_requests
-from txnrisk.models.store import load_model, save_model
+from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators.clean import current_table
 from txnrisk.operators.sampling import stratified_split
 from txnrisk.plans import training
@@ -171,3 +171,13 @@ def test_drift_is_reported_when_retraining_is_blocked(spark, tmp_path):
     report = {r["check"]: r for r in lifecycle.drift_triggered_retrain(spark, str(tmp_path)).collect()}
     assert report["psi:merchant_category"]["triggered"] and report["retrain_blocked"]["triggered"]
     assert report["retrained"]["value"] == 0.0
+
+
+def test_challenger_is_judged_on_the_served_requests(spark, sf001):
+    rows = {r["model"]: r for r in training.promote_challenger_model(spark, sf001).collect()}
+    served, challenger = rows["served"], rows["challenger"]
+    assert served["requests"] == challenger["requests"] > 0 and served["frauds"] == challenger["frauds"] > 0
+    assert all(r["tp"] + r["fp"] + r["tn"] + r["fn"] == r["requests"] for r in rows.values())
+    assert challenger["deployed"] == (challenger["auc"] > served["auc"]) and served["deployed"] != challenger["deployed"]
+    endpoint = training.registered_name(sf001, training.ENDPOINT_MODEL)
+    assert model_exists(spark, training.registry(spark), endpoint) or not challenger["deployed"]

@@ -58,6 +58,11 @@ CASES = {
     "csv_sink": (etl.csv_sink, ref.CSV_SINK_SQL),
     "upsert_processed_transactions": (etl.upsert_processed_transactions,
                                       ref.UPSERT_PROCESSED_TRANSACTIONS_SQL),
+    "card_velocity_features": (monitoring.card_velocity_features, ref.CARD_VELOCITY_SQL),
+    "compromised_merchant_search": (monitoring.compromised_merchant_search, ref.COMPROMISED_MERCHANTS_SQL),
+    "endpoint_input_monitor": (monitoring.endpoint_input_monitor, ref.ENDPOINT_INPUTS_SQL),
+    "served_model_quality": (monitoring.served_model_quality, ref.SERVED_QUALITY_SQL),
+    "stats_restatement_history": (etl.stats_restatement_history, ref.RESTATEMENT_HISTORY_SQL),
 }
 
 

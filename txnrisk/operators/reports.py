@@ -52,13 +52,16 @@ def fraud_summary(df: DataFrame, flag_col: str = "is_fraud") -> DataFrame:
 def stats_document(df: DataFrame, flag_col: str = "is_fraud") -> DataFrame:
     """The daily series and the headline figures as one document row.
 
-    One aggregation pass per day (undated rows kept as their own group for the
-    totals), then a single-row fold of the daily rows, which are bounded by
-    the number of calendar days.
+    One aggregation pass per day; undated rows are a group of their own, which
+    counts in the totals only.
     """
-    daily = (df.groupBy(F.to_date("timestamp").alias("date"))
-             .agg(F.count(F.lit(1)).alias("transactions"),
-                  _count_flag(F.col(flag_col) == 1).alias("fraud_cases")))
+    return document_of_days(df.groupBy(F.to_date("timestamp").alias("date"))
+                            .agg(F.count(F.lit(1)).alias("transactions"),
+                                 _count_flag(F.col(flag_col) == 1).alias("fraud_cases")))
+
+
+def document_of_days(daily: DataFrame) -> DataFrame:
+    """The document row of a daily table (date, transactions, fraud_cases), at most one row a day."""
     series = F.sort_array(F.collect_list(F.when(
         F.col("date").isNotNull(),
         F.struct("date", (F.col("fraud_cases") / F.col("transactions")).alias("fraud_rate")))))

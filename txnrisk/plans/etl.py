@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from txnrisk.operators import clean as C
 from txnrisk.operators import incremental as inc
 from txnrisk.operators import reports as R
+from txnrisk.operators import restatement as RS
 from txnrisk.schemas import RAW_COLUMNS, RAW_TABLE_SCHEMA
-from txnrisk.session import ensure_utc, run_dir
+from txnrisk.session import cut_lineage, ensure_utc, run_dir
 from txnrisk.sources import csv as csv_io
 from txnrisk.sources import documents
 from txnrisk.sources import parquet as pq
@@ -102,6 +103,25 @@ def publish_fraud_stats(spark: SparkSession, data_dir: str, out: str | None = No
     return documents.read_document(spark, out)
 
 
+def stats_restatement_history(spark: SparkSession, data_dir: str, document_out: str | None = None,
+                              history_out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """The published figures as they stood after each day's arrivals, and the days restated since.
+
+    Writes the latest statistics document to ``document_out`` and the history to
+    ``history_out`` (default: new folders under the shared one).  With ``mode``
+    ``overwrite`` a rerun replaces both.
+    """
+    changes = cut_lineage(RS.figure_changes(read_landed(spark, data_dir)))
+    days = changes.groupBy(F.col("day").alias("date")).agg(
+        F.sum("transactions").alias("transactions"), F.sum("frauds").alias("fraud_cases"))
+    document_out = document_out or os.path.join(run_dir(spark, "published"), "fraud_stats")
+    documents.write_document(R.document_of_days(days.where("transactions > 0")), document_out, mode=mode)
+    history_out = history_out or os.path.join(run_dir(spark, "restatements"), "history")
+    history = RS.restatement_history(changes)
+    history.write.mode(mode).parquet(history_out)
+    return spark.read.schema(history.schema).parquet(history_out)
+
+
 UPSERT_CUTOFF = "2025-11-15 00:00:00"
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.models.search import best_candidate as pick_best
+from txnrisk.operators import cards as CU
 from txnrisk.operators import metrics as M
 from txnrisk.operators import monitoring as MO
 from txnrisk.operators import reports as R
-from txnrisk.plans.cleaning import current_transactions
+from txnrisk.operators import served as SV
+from txnrisk.plans.cleaning import current_transactions, raw_transactions
+from txnrisk.session import table
 
 
 def _labelled(spark: SparkSession, data_dir: str,
@@ -66,3 +69,29 @@ def feature_psi_drift(spark: SparkSession, data_dir: str,
     cur = current_transactions(spark, data_dir, processed).filter(F.col("timestamp").isNotNull())
     month = F.date_format("timestamp", "yyyy-MM")
     return MO.population_stability(cur.withColumn("_month", month), "_month", "2025-10", "2025-11")
+
+
+def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each transaction's card did before it: recent count and spend, last use, known merchant."""
+    return CU.card_velocity(CU.card_uses(raw_transactions(spark, data_dir)))
+
+
+def compromised_merchant_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants with the share of their cards that turned fraudulent after use there."""
+    return CU.compromised_merchants(CU.card_uses(raw_transactions(spark, data_dir)))
+
+
+def endpoint_input_monitor(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+    """Per input of the endpoint: values missing, mistyped, or never met in training."""
+    return SV.input_monitor(table(spark, data_dir, "score_requests"), current_transactions(spark, data_dir, processed))
+
+
+def judged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with the endpoint's score and the fraud finding reported later."""
+    return SV.judged_requests(*(table(spark, data_dir, name)
+                                for name in ("score_requests", "score_responses", "request_outcomes")))
+
+
+def served_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly AUC and confusion counts of the probabilities that the endpoint really answered."""
+    return SV.weekly_quality(judged_requests(spark, data_dir))

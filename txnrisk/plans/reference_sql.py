@@ -613,3 +613,86 @@ c AS (
 SELECT feature, CAST(count(*) AS INTEGER) AS bins, sum((a - e) * ln(a / e)) AS psi,
        sum((a - e) * ln(a / e)) > 0.2 AS drifted
 FROM s GROUP BY feature"""
+
+
+# Cards of the current table: event time and card number without spaces.
+_CARDS = f"""WITH c0 AS (
+  SELECT transaction_id, {_ts('timestamp')} AS ts, {_filled('amount')} AS amount, is_fraud,
+         coalesce(merchant_name, 'unknown') AS merchant_name, nullif(replace(card_number, ' ', ''), '') AS card
+  FROM card_txns
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1
+)"""
+
+CARD_VELOCITY_SQL = _CARDS + """
+SELECT a.transaction_id, count(b.ts) FILTER (b.ts >= a.ts - INTERVAL 24 HOUR) AS count_24h,
+  coalesce(sum(b.amount) FILTER (b.amount > 0 AND b.ts >= a.ts - INTERVAL 24 HOUR), 0.0) AS spend_24h,
+  (epoch_us(any_value(a.ts)) - epoch_us(max(b.ts))) / 1e6 AS seconds_since_last,
+  coalesce(max(CASE WHEN b.merchant_name = a.merchant_name AND a.merchant_name <> 'unknown' THEN 1 ELSE 0 END), 0)
+    AS known_merchant
+FROM c0 a LEFT JOIN c0 b ON a.card = b.card AND b.ts < a.ts
+GROUP BY a.transaction_id"""
+
+COMPROMISED_MERCHANTS_SQL = _CARDS + """,
+k AS (SELECT * FROM c0 WHERE card IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT card, min(ts) FILTER (is_fraud = 1) AS fraud FROM k GROUP BY card),
+u AS (SELECT merchant_name, card, min(ts) AS used FROM k WHERE merchant_name <> 'unknown' GROUP BY ALL),
+m AS (SELECT merchant_name, count(*) AS cards, count(*) FILTER (fraud > used) AS victims, count(fraud) AS hit
+      FROM u JOIN f USING (card) GROUP BY merchant_name)
+SELECT merchant_name, cards, victims, victims / cards AS victim_share,
+  ((SELECT count(fraud) FROM f) - hit) / nullif((SELECT count(*) FROM f) - cards, 0) AS other_share
+FROM m"""
+
+
+def _monitored(name: str) -> str:
+    text = name in ("merchant_category", "transaction_type", "device_type", "merchant_country")
+    kind = f"json_type(body, '$.{name}')"
+    right = f"{kind} = 'VARCHAR'" if text else f"{kind} IN {_NUM}"
+    value = f"json_extract_string(body, '$.{name}')" if text else f"TRY_CAST(json_extract(body, '$.{name}') AS DOUBLE)"
+    met = (f"{value} BETWEEN (SELECT min(amount) FROM cur) AND (SELECT max(amount) FROM cur)" if name == "amount"
+           else f"{value} IN (SELECT {name} FROM cur WHERE {name} IS NOT NULL)")
+    return f"""SELECT '{name}' AS field, count(*) AS requests,
+  count(*) FILTER (coalesce({kind}, 'NULL') = 'NULL') AS missing,
+  count(*) FILTER ({kind} <> 'NULL' AND NOT {right}) AS wrong_type,
+  count(*) FILTER ({right} AND NOT coalesce({met}, false)) AS unseen,
+  count(*) FILTER ({right} AND NOT coalesce({met}, false)) / count(*) AS unseen_share
+FROM req WHERE is_object HAVING count(*) > 0"""
+
+
+ENDPOINT_INPUTS_SQL = _CURRENT + f", {_REQ}\n" + "\nUNION ALL\n".join(map(_monitored, (
+    "amount", "merchant_category", "transaction_type", "device_type", "merchant_country", "hour", "day_of_week",
+    "month", "is_weekend", "is_night", "is_high_risk_country", "is_online_transaction", "is_mobile_device")))
+
+SERVED_QUALITY_SQL = f"""WITH {_DECODED},
+r AS (SELECT request_id, min(received_at) AS t FROM score_requests GROUP BY 1),
+a AS (SELECT request_id, probability AS p FROM decoded WHERE probability BETWEEN 0 AND 1 AND NOT isnan(probability)
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY responded_at, probability DESC) = 1),
+o AS (SELECT request_id, is_fraud AS y FROM request_outcomes
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reported_at DESC) = 1),
+j AS (SELECT CAST(date_trunc('week', timezone('UTC', t)) AS DATE) AS week, p, y FROM r LEFT JOIN a USING (request_id)
+      LEFT JOIN o USING (request_id)),
+w AS (SELECT week, count(*) AS requests, count(p) AS scored, count(*) FILTER (p IS NOT NULL AND y IS NOT NULL) AS labelled,
+  count(*) FILTER (p IS NOT NULL AND y = 1) AS frauds, count(*) FILTER (p > 0.5 AND y = 1) AS tp,
+  count(*) FILTER (p > 0.5 AND y = 0) AS fp, count(*) FILTER (p <= 0.5 AND y = 1) AS fn FROM j GROUP BY week),
+q AS (SELECT f.week, avg(CASE WHEN f.p > g.p THEN 1.0 WHEN f.p = g.p THEN 0.5 ELSE 0.0 END) AS auc
+      FROM j f JOIN j g ON f.week = g.week AND f.y = 1 AND g.y = 0 AND f.p IS NOT NULL AND g.p IS NOT NULL GROUP BY f.week)
+SELECT week, requests, scored, labelled, frauds, auc, tp, fp, fn FROM w LEFT JOIN q USING (week)"""
+
+# Every date's table is rebuilt from all rows that had arrived by then.
+RESTATEMENT_HISTORY_SQL = f"""WITH c AS (
+  SELECT transaction_id, ingested_at, CAST(timezone('UTC', ingested_at) AS DATE) AS arrived,
+         CAST({_ts('timestamp')} AS DATE) AS day, is_fraud FROM card_txns
+), dates AS (SELECT arrived AS as_of, lag(arrived) OVER (ORDER BY arrived) AS before FROM (SELECT DISTINCT arrived FROM c)),
+firsts AS (SELECT transaction_id, min(arrived) AS first FROM c GROUP BY 1),
+ids AS (SELECT arrived AS as_of, count(DISTINCT transaction_id) FILTER (first = arrived) AS new_ids,
+        count(DISTINCT transaction_id) FILTER (first < arrived) AS updated_ids FROM c JOIN firsts USING (transaction_id) GROUP BY 1),
+seen AS (SELECT as_of, day, is_fraud FROM dates JOIN c ON arrived <= as_of
+         QUALIFY row_number() OVER (PARTITION BY as_of, transaction_id ORDER BY ingested_at DESC) = 1),
+daily AS (SELECT as_of, day, count(*) AS n, count(*) FILTER (is_fraud = 1) AS f FROM seen GROUP BY ALL),
+docs AS (SELECT as_of, sum(n) AS total, sum(f) AS detected, count(day) AS series_days FROM daily GROUP BY as_of),
+moved AS (SELECT dates.as_of, count(*) AS restated_days
+          FROM dates JOIN daily old ON old.as_of = dates.before AND old.day IS NOT NULL
+          LEFT JOIN daily new ON new.as_of = dates.as_of AND new.day = old.day
+          WHERE new.n IS NULL OR new.f / new.n <> old.f / old.n GROUP BY 1)
+SELECT as_of, new_ids, updated_ids, CAST(total AS BIGINT) AS total_transactions, CAST(detected AS BIGINT) AS detected_fraud,
+  detected / total AS avg_fraud_rate, series_days, coalesce(restated_days, 0) AS restated_days
+FROM docs JOIN ids USING (as_of) LEFT JOIN moved USING (as_of)"""

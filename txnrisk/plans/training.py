@@ -24,12 +24,16 @@ from txnrisk.models.serving import score_requests
 from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators import metrics as M
 from txnrisk.operators.clean import current_table, deduplicate
+from txnrisk.operators.requests import request_columns, validate_requests
 from txnrisk.operators.sampling import assign_folds, stratified_split
 from txnrisk.plans.etl import read_landed, run_etl
+from txnrisk.plans.monitoring import judged_requests
 from txnrisk.session import cut_lineage, run_dir, shared_dir, table
 from txnrisk.sources.parquet import read_processed
 
 MODEL_NAME = "fraud_model"
+#: Name under which the endpoint's own model is kept.
+ENDPOINT_MODEL = "endpoint_model"
 SEED = 42
 HOLDOUT = 0.2
 SETTINGS = FeatureSettings()
@@ -255,3 +259,30 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
      .select("request_id", "is_valid", "violations", T.PROBABILITY, "risk_label")
      .write.mode("errorifexists").parquet(out))
     return spark.read.parquet(out)
+
+
+def promote_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoint's answers against a newly trained model, on served requests with a known outcome.
+
+    The challenger learns from transactions only.  If its AUC is higher, it is saved
+    under the endpoint's name with its feature settings; otherwise the endpoint's
+    model stays as it is.
+    """
+    model, settings = saved_model(spark, data_dir)
+    known = validate_requests(judged_requests(spark, data_dir).where("score is not null and label is not null"))
+    rows = request_columns(known.where("is_valid"), keep=["score", "label"]).drop("_is_object")
+    both = F.array(F.struct(F.lit("served").alias("model"), F.col("score").alias("p")),
+                   F.struct(F.lit("challenger").alias("model"), F.col(T.PROBABILITY).alias("p")))
+    scored = cut_lineage(T.score(rows, model, settings).select("label", F.inline(both)))
+    found = {r["model"]: r for r in M.auc_table(scored, "p", "label", by=["model"], threshold=0.5).collect()}
+    auc = {name: found[name]["auc"] if name in found else None for name in ("served", "challenger")}
+    wins = None not in auc.values() and auc["challenger"] > auc["served"]
+    if wins:
+        save_model(spark, model, settings, registry(spark), registered_name(data_dir, ENDPOINT_MODEL), overwrite=True)
+    counts = ("rows", "positives", "auc", "tp", "fp", "tn", "fn")
+    none = (0, 0, None, 0, 0, 0, 0)
+    return spark.createDataFrame(
+        [(name, *([found[name][c] for c in counts] if name in found else none), wins == (name == "challenger"))
+         for name in auc],
+        "model string, requests bigint, frauds bigint, auc double, tp bigint, fp bigint, tn bigint, fn bigint, "
+        "deployed boolean")
