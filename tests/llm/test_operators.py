@@ -113,19 +113,18 @@ def test_fingerprints_estimate_shared_shingles(spark):
 
 def test_backoff_model_adds_up_to_one(spark):
     texts = [prose(i, 40) for i in range(40)] + [None, "", "Only once", "Only once"]
-    docs = table_of(spark, texts).selectExpr("doc_id as doc", "coalesce(text, '') as text")
-    pairs = docs.mapInArrow(language_model._pairs, language_model.PAIRS)
-    model = language_model.fit(pairs)
+    docs = table_of(spark, texts).selectExpr("doc_id as doc", "text")
+    model = language_model.fit(docs)
     n = {r.word: r.n_word for r in model.words.collect()}
     p = {w: (c + 1) / (model.tokens + model.types + 1) for w, c in n.items()}
-    rest = {r.context: r.log_rest for r in model.contexts.collect()}
+    contexts = {r.context: r for share in model.contexts for r in share.collect()}
     seen = {}
-    for r in model.pairs.collect():
-        seen.setdefault(r.context, {})[r.word] = 10 ** r.log_p
+    for r in (r for share in model.pairs for r in share.collect()):
+        seen.setdefault(r.context, {})[r.word] = r.left / contexts[r.context].total
     for context, after in seen.items():
         unseen = 1 - sum(p[w] for w in after)
-        assert sum(after.values()) + 10 ** rest[context] * unseen == pytest.approx(1)
-    scores = {r.doc: r for r in language_model.score(pairs, model).collect()}
+        assert sum(after.values()) + 10 ** contexts[context].log_rest * unseen == pytest.approx(1)
+    scores = {r.doc: r for r in language_model.score(docs, model).collect()}
     assert len(scores) == len(texts) and scores[40].n_tokens == 1 and scores[0].n_tokens == 41
     assert scores[40].base_score == pytest.approx(math.log10(p[language_model.END]))
 

@@ -4,12 +4,17 @@ Counts of pairs up to five are discounted by the Good-Turing rule; what a contex
 loses is given to the words never seen after it, in proportion to their own
 probability, so that all words after a context add up to one.  Words and pairs
 travel as 64-bit hashes and are counted once per document before any shuffle.
+
+Over half of all word pairs of a corpus are distinct, so one shuffle of them all would
+take several times the corpus on disk.  Pairs are therefore counted and looked up in
+``PASSES`` passes over the texts, each for one share of the contexts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +28,59 @@ from txnrisk.session import table
 
 #: Pair counts above this are reliable and not discounted.
 DISCOUNTED = 5
-#: Partitions of the stored pair table, by a hash of the context.
-PARTS = 16
+#: Shares of the contexts, each counted, stored and looked up in a pass of its own.
+PASSES = 6
 #: Documents of this one of seven folds are scored but not learnt from.
 HELD_OUT_FOLD, FOLDS = 2, 7
 
 #: Hashes that stand for the edges of a text.
 START, END = 1, 2
-PAIRS = "doc long, context long, word long, n long"
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct pair of neighbouring words of a text with its count; every text ends with END."""
+def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each slice: first row, number of rows, word hashes with END after each text, and their rows."""
+    for first, data, offsets in slices(column):
+        starts, ends, rows = word_bounds(data, offsets)
+        n = len(offsets) - 1
+        last = np.searchsorted(rows, np.arange(n), side="right")
+        yield first, n, np.insert(word_hashes(data, starts, ends), last, END), np.insert(rows, last, np.arange(n))
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, offsets in slices(batch.column("text")):
-            starts, ends, rows = word_bounds(data, offsets)
-            n = len(offsets) - 1
-            last = np.searchsorted(rows, np.arange(n), side="right")
-            words = np.insert(word_hashes(data, starts, ends), last, END)
-            rows = np.insert(rows, last, np.arange(n))
-            context = np.append(np.uint64(START), words[:-1])
-            context[np.append(True, rows[1:] != rows[:-1])] = START
-            order = np.lexsort((words, context, rows))
-            words, context, rows = words[order], context[order], rows[order]
-            new = np.ones(len(rows), bool)
-            new[1:] = (words[1:] != words[:-1]) | (context[1:] != context[:-1]) | (rows[1:] != rows[:-1])
-            at = np.flatnonzero(new)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").slice(first, n).take(pa.array(rows[at])), pa.array(context[at].view(np.int64)),
-                 pa.array(words[at].view(np.int64)), pa.array(np.diff(np.append(at, len(rows))))],
-                names=["doc", "context", "word", "n"])
+        for _, _, words, _ in _tokens(batch.column("text")):
+            found, n = np.unique(words, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+
+def _pairs_of(share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, n, words, rows in _tokens(batch.column("text")):
+                context = np.append(np.uint64(START), words[:-1])
+                context[np.append(True, rows[1:] != rows[:-1])] = START
+                mine = context % np.uint64(PASSES) == share
+                words, context, rows = words[mine], context[mine], rows[mine]
+                order = np.lexsort((words, context, rows))
+                words, context, rows = words[order], context[order], rows[order]
+                new = np.ones(len(rows), bool)
+                new[1:] = (words[1:] != words[:-1]) | (context[1:] != context[:-1]) | (rows[1:] != rows[:-1])
+                at = np.flatnonzero(new)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc").slice(first, n).take(pa.array(rows[at])),
+                     pa.array(context[at].view(np.int64)), pa.array(words[at].view(np.int64)),
+                     pa.array(np.diff(np.append(at, len(rows))))], names=["doc", "context", "word", "n"])
+    return pairs
+
+
+def word_pairs(docs: DataFrame, share: int) -> DataFrame:
+    """Each distinct pair of neighbouring words of a text with its count, for one share of the contexts.
+
+    ``docs`` has doc (long) and text; every text ends with END.
+    """
+    pairs = docs.select("doc", whole("text").alias("text")).mapInArrow(
+        _pairs_of(share), "doc long, context long, word long, n long")
+    return pairs.where("context is not null and word is not null")
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -73,12 +101,14 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
 class BackoffModel:
     """Stored tables of a fitted model.
 
-    ``pairs``: context, word, n_word, log_p.  ``contexts``: context, log_rest (weight of
-    unseen words).  ``words``: word, n_word.  ``tokens`` and ``types`` count the training text.
+    ``pairs`` (context, word, n_word, left: the discounted count) and ``contexts``
+    (context, total, log_rest: weight of unseen words) have one table for each share of
+    the contexts.  ``words`` has word and n_word.  ``tokens`` and ``types`` count the
+    training text.
     """
 
-    pairs: DataFrame
-    contexts: DataFrame
+    pairs: list[DataFrame]
+    contexts: list[DataFrame]
     words: DataFrame
     tokens: int
     types: int
@@ -88,48 +118,59 @@ class BackoffModel:
         return (n_word + 1) / (self.tokens + self.types + 1)
 
 
-def fit(pairs: DataFrame) -> BackoffModel:
-    """Learn from pair counts (context, word, n)."""
-    counts = saved(pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
-                   .withColumn("part", F.pmod("context", F.lit(PARTS)).cast("int")), "pair-counts", ("part",))
-    words = saved(counts.groupBy("word").agg(F.sum("n").alias("n_word")), "word-counts")
+def fit(docs: DataFrame) -> BackoffModel:
+    """Learn from the texts of ``docs`` (doc, text)."""
+    words = saved(docs.select(whole("text").alias("text")).mapInArrow(_word_counts, "word long, n long")
+                  .groupBy("word").agg(F.sum("n").alias("n_word")), "word-counts")
     tokens, types = words.agg(F.coalesce(F.sum("n_word"), F.lit(0)), F.count("*")).first()
-    model = BackoffModel(counts, counts, words, tokens, types)
-    few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
+    counts = [saved(word_pairs(docs, share).groupBy("context", "word").agg(F.sum("n").alias("n")).join(words, "word"),
+                    "pair-counts") for share in range(PASSES)]
+    few = (reduce(DataFrame.union, [c.select("n") for c in counts]).where(F.col("n") <= DISCOUNTED + 1)
+           .groupBy("n").count().collect())
     kept = F.array(*map(F.lit, discounts({r["n"]: r["count"] for r in few})))
-    known = saved(counts.join(words, "word").withColumn("left", F.col("n") * F.coalesce(
-        F.get(kept, (F.col("n") - 1).cast("int")), F.lit(1.0))), "discounted-pairs")
-    # A context without discounted pairs gives half an occurrence to unseen words.
-    contexts = known.groupBy("context").agg(
-        (F.sum("n") + F.when(F.min("n") > DISCOUNTED, 0.5).otherwise(0.0)).alias("total"), F.sum("left").alias("left"),
-        F.sum(model.word_p(F.col("n_word"))).alias("seen_p"))
-    contexts = saved(contexts.select("context", "total", F.log10(
-        (1 - F.col("left") / F.col("total")) / F.greatest(1 - F.col("seen_p"), F.lit(1e-12))).alias("log_rest")),
-        "contexts")
-    model.contexts = contexts.select("context", "log_rest")
-    model.pairs = known.join(contexts, "context").select(
-        "context", "word", "n_word", F.log10(F.col("left") / F.col("total")).alias("log_p"))
+    left = F.col("n") * F.coalesce(F.get(kept, (F.col("n") - 1).cast("int")), F.lit(1.0))
+    model = BackoffModel([c.withColumn("left", left) for c in counts], [], words, tokens, types)
+    for pairs in model.pairs:
+        # A context without discounted pairs gives half an occurrence to unseen words.
+        sums = pairs.groupBy("context").agg(
+            (F.sum("n") + F.when(F.min("n") > DISCOUNTED, 0.5).otherwise(0.0)).alias("total"),
+            F.sum("left").alias("left"), F.sum(model.word_p(F.col("n_word"))).alias("seen_p"))
+        model.contexts.append(saved(sums.select("context", "total", F.log10(
+            (1 - F.col("left") / F.col("total")) / F.greatest(1 - F.col("seen_p"), F.lit(1e-12))).alias("log_rest")),
+            "contexts"))
     return model
 
 
-def score(pairs: DataFrame, model: BackoffModel) -> DataFrame:
-    """Per ``doc`` of ``pairs``: n_tokens, n_known, base_score (words alone) and score (back-off model).
+def _share_scores(docs: DataFrame, model: BackoffModel, share: int) -> DataFrame:
+    """What the pairs of one share of the contexts add to each ``doc``."""
+    asked = word_pairs(docs, share)
+    contexts = model.contexts[share]
+    known = model.pairs[share].join(contexts, "context").select(
+        "context", "word", "n_word", F.log10(F.col("left") / F.col("total")).alias("log_p"))
+    # Pairs are distinct, so the hashed side is spread evenly and needs no sorting.
+    known = known.hint("shuffle_hash")
+    seen = asked.join(known, ["context", "word"]).select("doc", "word", "n", "n_word", "log_p")
+    rest = (asked.join(known, ["context", "word"], "left_anti").join(model.words, "word", "left")
+            .join(contexts, "context", "left").withColumn("n_word", F.coalesce("n_word", F.lit(0))))
+    rest = rest.select("doc", "word", "n", "n_word", (
+        F.log10(model.word_p(F.col("n_word"))) + F.coalesce("log_rest", F.lit(0.0))).alias("log_p"))
+    return seen.union(rest).groupBy("doc").agg(
+        F.sum(F.when(F.col("word") == END, F.col("n")).otherwise(0)).alias("copies"), F.sum("n").alias("n_tokens"),
+        F.sum(F.when(F.col("n_word") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("n") * F.log10(model.word_p(F.col("n_word")))).alias("base_score"),
+        F.sum(F.col("n") * F.col("log_p")).alias("score"))
+
+
+def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
+    """Per ``doc`` of ``docs`` (doc, text): n_tokens, n_known, base_score (words alone) and score (back-off model).
 
     Rows with one ``doc`` are copies of a text; each of them has these values.
     """
-    pairs = pairs.withColumn("copies", F.when(F.col("word") == END, F.col("n")).otherwise(0))
-    found = pairs.join(model.pairs, ["context", "word"], "left")
-    seen = found.where("log_p is not null").select("doc", "copies", "n", "n_word", "log_p")
-    rest = (found.where("log_p is null").drop("n_word", "log_p").join(model.words, "word", "left")
-            .join(model.contexts, "context", "left").withColumn("n_word", F.coalesce("n_word", F.lit(0))))
-    rest = rest.select("doc", "copies", "n", "n_word", (
-        F.log10(model.word_p(F.col("n_word"))) + F.coalesce("log_rest", F.lit(0.0))).alias("log_p"))
+    shares = [saved(_share_scores(docs, model, share), "share-scores") for share in range(PASSES)]
     one = lambda total: F.sum(total) / F.sum("copies")
-    return seen.union(rest).groupBy("doc").agg(
-        one("n").cast("long").alias("n_tokens"),
-        one(F.when(F.col("n_word") > 0, F.col("n")).otherwise(0)).cast("long").alias("n_known"),
-        one(F.col("n") * F.log10(model.word_p(F.col("n_word")))).alias("base_score"),
-        one(F.col("n") * F.col("log_p")).alias("score"))
+    return reduce(DataFrame.union, shares).groupBy("doc").agg(
+        one("n_tokens").cast("long").alias("n_tokens"), one("n_known").cast("long").alias("n_known"),
+        one("base_score").alias("base_score"), one("score").alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +181,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select(
         "doc_id", "text", (fold("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"),
         F.xxhash64("doc_id", "text").alias("doc"))
-    pairs = lambda rows: rows.select("doc", whole("text").alias("text")).mapInArrow(_pairs, PAIRS)
-    model = fit(pairs(docs.where("not held_out")))
-    return docs.select("doc", "doc_id", "held_out").join(score(pairs(docs), model), "doc").select(
+    model = fit(docs.where("not held_out"))
+    return docs.select("doc", "doc_id", "held_out").join(score(docs, model), "doc").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
