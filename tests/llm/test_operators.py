@@ -181,6 +181,21 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, mixed)) == sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect()))
 
 
+def test_mix_meets_targets_beside_very_long_documents(spark):
+    # Made-up block sizes: in each source one block holds a quarter or half of all words.
+    sizes = [(f"s{i:02}", b, 1000 if b else 1000 * 399 // (3 - 2 * (i % 2))) for i in range(40) for b in range(400)]
+    total = {s: sum(n for t, _, n in sizes if t == s) for s in {s for s, *_ in sizes}}
+    rows = [(s, b, n, total[s], 0.37 * total[s]) for s, b, n in sizes]
+    blocks = spark.createDataFrame(rows, "source string, block int, words long, source_size long, target double")
+    taken, words = Counter(), {(s, b): n for s, b, n in sizes}
+    draws = mixing._draws(blocks).collect()
+    for r in draws:
+        taken[r.source] += words[r.source, r.block]
+    assert all(abs(taken[s] - 0.37 * total[s]) <= 1000 for s in total)
+    # A block of a quarter is taken in some sources and left out in others.
+    assert 0 < sum(r.block == 0 for r in draws) < 20
+
+
 def test_empty_tables_and_folds(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int")

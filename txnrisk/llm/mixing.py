@@ -1,8 +1,9 @@
 """Mixing of sources to target weights by exact block quotas.
 
-Each source is cut into blocks by a hash of its documents.  Its quota is the number
-of blocks whose words come nearest to the source's target; a target above the
-source's size takes whole passes first.  The quotas of all sources are dealt to
+Each source is cut into blocks by a hash of its documents.  Its quota is a random set
+of blocks whose words add up to the source's target, large blocks being decided on
+first so that small ones can fill what is left; a target above the source's size takes
+whole passes first.  The quotas of all sources are dealt to
 output shards by a splitting tree: at each node a random half of the remaining
 blocks goes to either side, so the counts per source follow a multivariate
 hypergeometric distribution and add up exactly.  A shard then holds disjoint blocks
@@ -62,26 +63,46 @@ def share_targets(sizes: DataFrame) -> DataFrame:
             .select("source", "source_size", "target"))
 
 
+def _chosen(blocks: Column, rest: Column, size: Column) -> Column:
+    """Those of a source's ``blocks`` (words, block, dice) whose words come to ``rest`` of its ``size``.
+
+    The largest block is decided on first.  Each is taken with the share that is still
+    missing of the words still undecided, so every block has the same chance.  Where one
+    choice would leave a target that the smaller blocks cannot meet, the other is made.
+    """
+    share = F.when(size > 0, rest / size).otherwise(1.0)
+
+    def decide(state: Column, b: Column) -> Column:
+        after = state.left - b.words
+        # How far the best sum of the smaller blocks stays from the target with and without this block.
+        miss = lambda missing: F.greatest(-missing, missing - after, F.lit(0.0))
+        with_it, without = miss(state.missing - b.words), miss(state.missing)
+        chance = F.when(b.words > 0, state.missing / state.left).otherwise(share)
+        take = (with_it < without) | ((with_it == without) & (b.dice < chance))
+        return F.struct((state.missing - F.when(take, b.words).otherwise(0)).alias("missing"), after.alias("left"),
+                        F.when(take, F.concat(state.taken, F.array(b.block))).otherwise(state.taken).alias("taken"))
+
+    start = F.struct(rest.cast("double").alias("missing"), size.cast("long").alias("left"),
+                     F.array().cast("array<int>").alias("taken"))
+    return F.aggregate(F.sort_array(blocks, asc=False), start, decide, lambda state: state.taken)
+
+
 def _draws(blocks: DataFrame) -> DataFrame:
     """The blocks to take: (source, block, pass), from (source, block, words, source_size, target).
 
-    After the whole passes, blocks are taken in random order while they fit, then
-    the one block that brings the source nearest to its target.
+    Whole passes take every block; the rest of the target is met by some of them.
     """
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    random = Window.partitionBy("source").orderBy(*_order("source", "block", salt=1))
-    ranked = (blocks.withColumn("passes", F.least(passes, F.lit(MAX_PASSES)).cast("int"))
-              .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-              .withColumn("sum", F.sum("words").over(random))
-              .withColumn("fits", (F.col("sum") <= F.col("rest")) & (F.col("passes") < MAX_PASSES)))
-    source = Window.partitionBy("source")
-    gap = F.col("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("sum"))).over(source), F.lit(0))
-    off = F.when(~F.col("fits") & (F.col("passes") < MAX_PASSES), F.abs(F.col("words") - F.col("gap")))
-    nearest = F.row_number().over(source.orderBy(F.col("off").asc_nulls_last(), "block")) == 1
-    last = nearest & (F.col("off") < F.col("gap"))
-    return (ranked.withColumn("gap", gap).withColumn("off", off).withColumn("last", last)
-            .withColumn("times", F.col("passes") + F.when(F.col("fits") | F.col("last"), 1).otherwise(0))
-            .where("times > 0").select("source", "block", F.explode(F.sequence(F.lit(1), "times")).alias("pass")))
+    dice = F.pmod(F.xxhash64(F.lit(1), "source", "block"), F.lit(1 << 30)) / (1 << 30)
+    sources = (blocks.groupBy("source", "source_size", "target")
+               .agg(F.collect_list(F.struct("words", "block", dice.alias("dice"))).alias("blocks"))
+               .withColumn("passes", F.least(passes, F.lit(MAX_PASSES)).cast("int")))
+    rest = F.col("target") - F.col("passes") * F.col("source_size")
+    once_more = F.array_contains("chosen", F.col("b.block")).cast("int")
+    return (sources.withColumn("chosen", _chosen(F.col("blocks"), rest, F.col("source_size")))
+            .select("source", "passes", "chosen", F.explode("blocks").alias("b"))
+            .select("source", "b.block", (F.col("passes") + once_more).alias("times")).where("times > 0")
+            .select("source", "block", F.explode(F.sequence(F.lit(1), "times")).alias("pass")))
 
 
 def _dealt(draws: DataFrame) -> DataFrame:
