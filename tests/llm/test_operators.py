@@ -196,6 +196,16 @@ def test_mix_meets_targets_beside_very_long_documents(spark):
     assert 0 < sum(r.block == 0 for r in draws) < 20
 
 
+def test_dealing_never_ranks_all_draws_in_one_task(spark):
+    draws = spark.range(3001).selectExpr("cast(id as string) as source", "cast(id % 9 as int) as block", "1 as pass")
+    dealt = mixing._dealt(draws)
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    ranks = re.findall(r"row_number\(\) windowspecdefinition\(([^,]*),", plan)
+    assert ranks and not any(first.endswith(("FIRST", "LAST")) for first in ranks)
+    shards = Counter(r.shard for r in dealt.collect())
+    assert len(shards) == 2 ** mixing.LEVELS and set(shards.values()) == {93, 94}
+
+
 def test_empty_tables_and_folds(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int")

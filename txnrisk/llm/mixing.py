@@ -9,7 +9,7 @@ blocks goes to either side, so the counts per source follow a multivariate
 hypergeometric distribution and add up exactly.  A shard then holds disjoint blocks
 of each source, shuffled within the shard.
 
-Only the table of blocks is ever ordered; its size is bounded by
+Only the table of blocks is ever ordered, a range at a time; its size is bounded by
 ``BLOCKS`` * 3 rows for each source.
 """
 
@@ -26,17 +26,14 @@ from txnrisk.session import table
 BLOCKS = 1024
 #: The tree has this many levels, so two to that power of output shards.
 LEVELS = 5
+#: Drawn blocks are ranked within two to this power of ranges of their random order.
+RANGE_BITS = 12
 #: Sources weigh this much in the order of their names, repeating; no name comes last.
 WEIGHTS = (5, 2, 1)
 #: No source is taken more often than this.
 MAX_PASSES = 3
 
 
-def _order(*key: str, salt: int) -> list[Column]:
-    """A fixed random order of the rows that ``key`` tells apart."""
-    return [F.xxhash64(F.lit(salt), *key), *map(F.col, key)]
-
-
 def share_targets(sizes: DataFrame) -> DataFrame:
     """Add ``target`` to (source, source_size): the words that each source should give.
 
@@ -106,14 +103,27 @@ def _draws(blocks: DataFrame) -> DataFrame:
 
 
 def _dealt(draws: DataFrame) -> DataFrame:
-    """Give each drawn block an output ``shard`` by halving at random, level by level."""
-    dealt = draws.withColumn("shard", F.lit(0))
-    for level in range(LEVELS):
-        node = Window.partitionBy("shard")
-        rank = F.row_number().over(node.orderBy(*_order("source", "block", "pass", salt=10 + level)))
-        dealt = (dealt.withColumn("right", (2 * rank > F.count("*").over(node)).cast("int"))
-                 .withColumn("shard", 2 * F.col("shard") + F.col("right")).drop("right"))
-    return dealt
+    """Give each drawn block an output ``shard`` by halving at random, level by level.
+
+    One random order serves all levels, because both halves of it are in random order
+    too.  Ranks in it are counted within narrow ranges of the order, each starting after
+    the rows of those before, so no task reads all draws.
+    """
+    draws = saved(draws.withColumn("dice", F.xxhash64(F.lit(10), "source", "block", "pass"))
+                  .withColumn("range", F.shiftright("dice", 64 - RANGE_BITS)), "drawn-blocks")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = draws.groupBy("range").agg(F.count("*").alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
+        F.sum("n").over(Window.partitionBy()).alias("node"))
+    rank = F.row_number().over(Window.partitionBy("range").orderBy("dice", "source", "block", "pass"))
+    dealt = (draws.join(F.broadcast(ranges), "range").withColumn("rank", F.col("before") + rank)
+             .withColumn("shard", F.lit(0)))
+    left = F.floor(F.col("node") / 2)
+    for _ in range(LEVELS):
+        dealt = dealt.withColumn("right", (F.col("rank") > left).cast("int")).withColumns({
+            "shard": 2 * F.col("shard") + F.col("right"), "rank": F.col("rank") - F.col("right") * left,
+            "node": F.when(F.col("right") == 1, F.col("node") - left).otherwise(left)})
+    return dealt.select("source", "block", "pass", "shard")
 
 
 def mix_plan(sized: DataFrame) -> DataFrame:
@@ -125,7 +135,7 @@ def mix_plan(sized: DataFrame) -> DataFrame:
     blocks = saved(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "blocks")
     targets = share_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
     blocks = saved(_joined(blocks, targets, ["source"]), "block-targets")
-    draws = (_dealt(saved(_draws(blocks), "drawn-blocks")).groupBy("source", "block")
+    draws = (_dealt(_draws(blocks)).groupBy("source", "block")
              .agg(F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("draws")))
     return saved(_joined(blocks.drop("words"), draws, ["source", "block"]), "mix-plan")
 
