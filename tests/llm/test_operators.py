@@ -150,6 +150,17 @@ def test_language_prefers_words_and_backs_off_to_letters(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_languages_are_learnt_beside_frequent_ones(spark):
+    # Made-up table: six documents of one language among 60,000 of another.
+    docs = spark.range(60_000).selectExpr(
+        "id as doc_id", "if(id % 10000 = 20, 'der hund und die katze', 'the dog and the cat') as text",
+        "if(id % 10000 = 20, 'de', 'en') as lang")
+    model = language.learn_languages(docs)
+    assert model.languages == ["de", "en"]
+    rows = language.identify_languages(table_of(spark, ["und die katze", "the cat", "dogs"]), model).orderBy("doc_id")
+    assert [r.lang_pred for r in rows.collect()] == ["de", "en", "en"]
+
+
 def test_quality_rules_separate_junk(spark):
     texts = [("!!! " if i % 3 == 0 else "").join(prose(i, 50).split(" ")) if i % 3 == 0 else prose(i, 50)
              for i in range(150)]

@@ -19,7 +19,7 @@ from txnrisk.llm.storage import saved
 from txnrisk.llm.text import fold, whole
 from txnrisk.session import table
 
-#: At most this many documents are learnt from, chosen by a hash of their ids.
+#: About this many documents of each language are learnt from, chosen by a hash; all where there are no more.
 MAX_LEARNT = 6000
 #: Words seen less often in them are left to their letter groups.
 MIN_COUNT = 3
@@ -33,7 +33,11 @@ _REMEMBERED = 200_000
 
 
 class LanguageModel:
-    """Log frequencies of words and letter groups in each language."""
+    """Log frequencies of words and letter groups in each language.
+
+    Counts are weighed so that all languages have the same total.  What was never seen
+    in a language is then equally unlikely in each, however little of it was learnt.
+    """
 
     def __init__(self, languages: list[str], counts: list[tuple[int, str, list[int]]]):
         self.languages = languages
@@ -41,7 +45,9 @@ class LanguageModel:
         for n in self.groups:  # 0: whole words
             mine = [(key, c) for size, key, c in counts if size == n]
             if mine:
-                seen = np.array([c for _, c in mine], float) + 0.5
+                seen = np.array([c for _, c in mine], float)
+                totals = seen.sum(axis=0)
+                seen = seen * (totals.max() / np.maximum(totals, 1)) + 0.5
                 self.groups[n] = dict(zip([key for key, _ in mine], np.log(seen / seen.sum(axis=0)).tolist()))
 
     def word(self, word: str) -> list[float]:
@@ -81,8 +87,9 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     """Learn from the documents with a ``lang``, but for the held-out fold."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
                           & (fold("doc_id", FOLDS) != HELD_OUT_FOLD))
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LEARNT)
-    words = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+    shares = labelled.groupBy("lang").agg((MAX_LEARNT / F.count("*")).alias("share"))
+    dice = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    words = (labelled.join(F.broadcast(shares), "lang").where(dice < F.col("share"))
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
              .groupBy("lang", "word").agg(F.count("*").alias("n")))
     words = saved(words, "language-words")
