@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from txnrisk.llm import (decontaminate, fingerprints, language, language_model, line_dedup, mixing,
                          near_dedup, personal_data, quality, token_counts)
 from txnrisk.llm.text import whole
@@ -61,6 +62,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_a_near_copy_leaves_other_texts_of_its_id(spark):
+    copy, other = prose(1, 120), prose(2, 120)
+    docs = table_of(spark, [copy, copy]).union(table_of(spark, [other], first=1))
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, copy), (1, other)]
+    assert kept.columns == docs.columns
+
+
 def test_lines_that_three_documents_repeat_stay_in_the_last(spark):
     menu, short = "Home | About us | Contact", "too short"
     texts = [f"{menu}\nfirst\n{short}", f"a\n  {menu.upper()}\t\nb", f"{menu}\nlast\n{menu}", short, short, None, "",

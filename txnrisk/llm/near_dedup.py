@@ -36,7 +36,7 @@ PAIRS = 10
 #: Bits of the bitmap that bounds from below how many shingles two sets do not share.
 BITS = 1024
 
-SIGNATURES = "doc_id long, n_shingles long, set_id binary, pairs array<long>"
+SIGNATURES = "doc_id long, text_hash long, n_shingles long, set_id binary, pairs array<long>"
 
 
 def _digest(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
@@ -65,10 +65,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.concatenate(([0], np.cumsum(np.where(sizes > 0, 2 * PAIRS, 0))))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(first, n).cast(pa.int64()),
+                batch.column("text_hash").slice(first, n),
                 pa.array(sizes.astype(np.int64)),
                 _binary(_digest(hashes, rows, n)),
                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(pairs.ravel().view(np.int64))),
-            ], names=["doc_id", "n_shingles", "set_id", "pairs"])
+            ], names=["doc_id", "text_hash", "n_shingles", "set_id", "pairs"])
 
 
 def _binary(digest: np.ndarray) -> pa.Array:
@@ -165,13 +166,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are near copies.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over
-    links) and kept (whether the row has that doc_id), one row per input row.
+    links), kept (whether the row has that doc_id) and text_hash (xxhash64 of the
+    text, which tells rows of one doc_id apart), one row per input row.
     A null or empty text has no shingles and is linked with nothing, so it is
     kept.  Rows that repeat a doc_id are judged by their own texts.  A row without
     doc_id is grouped with texts of the same shingles only.
     """
     docs = docs.select("doc_id", "text")
-    described = saved(docs.mapInArrow(_signatures, SIGNATURES), "signatures")
+    described = saved(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_signatures, SIGNATURES), "signatures")
     sets = saved(described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("pairs").alias("pairs")), "shingle-sets")
 
@@ -196,9 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (described.join(found, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document in the table ``documents``."""
-    return near_duplicates(table(spark, data_dir, "documents"))
+    return near_duplicates(table(spark, data_dir, "documents")).drop("text_hash")
