@@ -95,6 +95,16 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     assert kept.columns == docs.columns
 
 
+def test_short_benchmark_items_and_items_without_id(spark):
+    items = [(1, "Ka lo"), (None, prose(1, 30)), (3, "mi"), (4, "ka lo nu re"), (5, None)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"{prose(5, 40)} ka LO {prose(6, 40)}", f"{prose(7, 90)} {items[1][1]}", "lo ka", "mi", "x ka lo nu re", "ka"]
+    docs = table_of(spark, texts)
+    found = [(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, bench).collect()]
+    assert sorted(found, key=str) == [(0, 1), (1, None), (3, 3), (4, 1), (4, 4)]
+    assert {r.doc_id for r in decontaminate.remove_contaminated(docs, bench).collect()} == {2, 5}
+
+
 def test_personal_data_formats_and_learnt_identifiers(spark):
     known = [f"call badge: a.b{i}@mail.example.org now" for i in range(8)]
     texts = known + ["badge: zz-41-qq and 7 of 9", None, "", "ip 10.0.0.256 or 10.0.0.25, +1 (017) 555-7713",

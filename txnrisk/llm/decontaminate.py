@@ -5,7 +5,8 @@ whole of it.  Items are therefore partitioned by size, and for each size class
 documents are read in overlapping windows of twice that size, so that an item and
 a window that holds it are similar enough for MinHash.  Windows whose smallest hash
 is also that of an item give candidates; each is confirmed by counting the item's
-shingles in the whole document.
+shingles in the whole document.  Items of under five words are looked up as they are,
+among all runs of as many words.
 
 Documents are read once for each block of items and are never shuffled.
 """
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.llm.words import distinct_in_rows, mix, shingle_hashes, slices, word_bounds, word_hashes
+from txnrisk.llm.words import SHINGLE_WORDS, distinct_in_rows, mix, shingle_hashes, slices, word_bounds, word_hashes
 from txnrisk.session import table
 
 #: An item is in a document that holds at least this share of its five-word shingles.
@@ -32,17 +33,23 @@ BLOCK_CHARS = 16_000_000
 class ItemIndex:
     """MinHash values of one block of items, by size class."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int | None], texts: list[str]):
         hashes, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        lengths = np.zeros(len(ids), np.int64)
         for first, data, offsets in slices(pa.array(texts, pa.string())):
             starts, ends, at = word_bounds(data, offsets)
+            lengths += np.bincount(at + first, minlength=len(ids))
             h, at = shingle_hashes(word_hashes(data, starts, ends), at)
             hashes.append(h)
             rows.append(at + first)
         self.hashes, rows = distinct_in_rows(np.concatenate(hashes), np.concatenate(rows))
-        self.ids = np.array(ids, np.int64)
+        self.ids = pa.array(ids, pa.int64())
         self.bounds = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(ids)))))
-        sizes = np.diff(self.bounds)
+        short = np.flatnonzero((lengths > 0) & (lengths < SHINGLE_WORDS))
+        self.short_sizes = np.unique(lengths[short]).tolist()
+        values = self.hashes[self.bounds[short]]
+        self.short = np.sort(values), short[np.argsort(values)]
+        sizes = np.where(lengths < SHINGLE_WORDS, 0, np.diff(self.bounds))
         self.classes = {}
         for size in sorted({1 << int(n - 1).bit_length() for n in sizes if n}):
             items = np.flatnonzero((sizes > size // 2) & (sizes <= size))
@@ -66,23 +73,39 @@ class ItemIndex:
             for size, (at, more) in blocks.items():
                 least = np.minimum.reduceat(mixed, at)
                 least[:-1] = np.where(more[:-1], np.minimum(least[:-1], least[1:]), least[:-1])
-                values, items = self.classes[size][k]
-                low = np.searchsorted(values, least)
-                hit = np.flatnonzero(values[np.minimum(low, len(values) - 1)] == least)
-                while len(hit):
-                    found.append(rows[at[hit]] * len(self.ids) + items[low[hit]])
-                    low[hit] += 1
-                    hit = hit[low[hit] < len(values)]
-                    hit = hit[values[low[hit]] == least[hit]]
+                found += self._equal(least, rows[at], *self.classes[size][k])
+        return np.unique(np.concatenate(found))
+
+    def _equal(self, hashes: np.ndarray, rows: np.ndarray, values: np.ndarray, items: np.ndarray) -> Iterator[np.ndarray]:
+        """row * items + item wherever a hash is the value of an item; ``values`` ascend."""
+        low = np.searchsorted(values, hashes)
+        hit = np.flatnonzero(values[np.minimum(low, len(values) - 1)] == hashes)
+        while len(hit):
+            yield rows[hit] * len(self.ids) + items[low[hit]]
+            low[hit] += 1
+            hit = hit[low[hit] < len(values)]
+            hit = hit[values[low[hit]] == hashes[hit]]
+
+    def _short_items(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Distinct row * items + item for the items of under five words."""
+        found = [np.empty(0, np.int64)]
+        for size in self.short_sizes:
+            found += self._equal(*shingle_hashes(words, rows, size), *self.short)
         return np.unique(np.concatenate(found))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(row, item, shingles of the item, those in the text) for every item that is in a text."""
         for start, data, offsets in slices(texts):
             starts, ends, rows = word_bounds(data, offsets)
-            hashes, rows = shingle_hashes(word_hashes(data, starts, ends), rows)
-            if not len(rows) or not self.classes:
+            if not len(rows):
+                continue
+            words = word_hashes(data, starts, ends)
+            for pair in self._short_items(words, rows):
+                row, item = divmod(int(pair), len(self.ids))
+                yield start + row, item, 1, 1
+            if not self.classes:
                 continue
+            hashes, rows = shingle_hashes(words, rows)
             for pair in self._candidates(hashes, rows):
                 row, item = divmod(int(pair), len(self.ids))
                 own = self.hashes[self.bounds[item]:self.bounds[item + 1]]
@@ -94,7 +117,7 @@ class ItemIndex:
 
 def _blocks(items: DataFrame) -> Iterator[ItemIndex]:
     ids, texts, chars = [], [], 0
-    for item_id, text in items.select("item_id", "text").dropna().toLocalIterator():
+    for item_id, text in items.select("item_id", "text").dropna(subset=["text"]).toLocalIterator():
         ids.append(item_id)
         texts.append(text)
         chars += len(text)
@@ -112,9 +135,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every item of ``items`` (item_id, text) that is in a text of ``docs`` (doc_id, text).
 
     Returns doc_id, item_id, n_shingles (of the item), n_shared (of these, in the
-    document) and containment.  An item of under five words is one shingle and only
-    matches a text that is the same words.  Null and empty texts and items match
-    nothing; repeated rows are reported as often as they stand.
+    document) and containment.  An item of under five words counts as one
+    shingle and matches where its words stand in that order.  An item without item_id
+    is reported with a null one.  Null and empty texts and items match nothing; repeated rows are reported as often as they stand.
     """
     found = docs.sparkSession.createDataFrame([], FOUND)
     for index in _blocks(items):
@@ -125,7 +148,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 rows = list(sent.value.matches(batch.column("text")))
                 row, item, size, shared = np.array(rows, np.int64).reshape(-1, 4).T
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row)).cast(pa.int64()), pa.array(sent.value.ids[item]),
+                    [batch.column("doc_id").take(pa.array(row)).cast(pa.int64()), sent.value.ids.take(pa.array(item)),
                      pa.array(size), pa.array(shared), pa.array(shared / np.maximum(size, 1))],
                     names=["doc_id", "item_id", "n_shingles", "n_shared", "containment"])
 

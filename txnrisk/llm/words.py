@@ -90,11 +90,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def shingle_hashes(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every run of five words within a row, and its row.
+def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``size`` words (one to five) within a row, and its row.
 
-    A row of one to four words has one shingle, its whole sequence; a row
-    without words has none.
+    A row of fewer words has one shingle, its whole sequence; a row without words
+    has none.  A run has the same hash whatever the ``size`` it was found with.
     """
     n = len(words)
     if not n:
@@ -103,8 +103,9 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.
     padded_rows = np.concatenate((rows, np.full(SHINGLE_WORDS, -1)))
     out = np.zeros(n, np.uint64)
     for k in range(SHINGLE_WORDS):
-        same = padded_rows[k:k + n] == rows
-        out += np.where(same, padded_words[k:k + n], np.uint64(0)) * np.uint64(2 * k + 1)
+        if k < size:
+            same = padded_rows[k:k + n] == rows
+            out += np.where(same, padded_words[k:k + n], np.uint64(0)) * np.uint64(2 * k + 1)
         out = mix(out, k + 1)
     first = np.concatenate(([True], rows[1:] != rows[:-1]))
     keep = same | first
