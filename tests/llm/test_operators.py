@@ -105,6 +105,14 @@ def test_short_benchmark_items_and_items_without_id(spark):
     assert {r.doc_id for r in decontaminate.remove_contaminated(docs, bench).collect()} == {2, 5}
 
 
+def test_labels_with_digits_lead_to_identifiers(spark):
+    # Made-up addresses and a made-up identifier behind the same label.
+    texts = [f"tel2: a.b{i}@mail.example.org now" for i in range(8)] + ["tel2: zz-41-qq"]
+    rows = {r.doc_id: [(s.kind, s.start, s.end, s.learnt) for s in r.found]
+            for r in personal_data.personal_data(table_of(spark, texts)).collect()}
+    assert ("email", 6, 14, True) in rows[8]
+
+
 def test_personal_data_formats_and_learnt_identifiers(spark):
     known = [f"call badge: a.b{i}@mail.example.org now" for i in range(8)]
     texts = known + ["badge: zz-41-qq and 7 of 9", None, "", "ip 10.0.0.256 or 10.0.0.25, +1 (017) 555-7713",

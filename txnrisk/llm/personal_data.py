@@ -60,8 +60,13 @@ def _matches(texts: DataFrame) -> DataFrame:
         texts = texts.withColumn(f"between{i}", F.when(F.size(f"found{i}") > 0, F.split("text", regex, -1)))
     found = [_placed(f"found{i}", f"between{i}", kind) for i, kind in enumerate(formats)]
     rows = saved(texts.select("row", F.inline(F.concat(*found))), "matches")
-    end = F.sum(F.col("gap") + F.char_length("value")).over(Window.partitionBy("row", "kind").orderBy("at"))
-    pattern = F.lower(F.regexp_extract("before", rf"({WORD})[ \t\n\x0B\f\r]*$", 1))
+    order = Window.partitionBy("row", "kind").orderBy("at")
+    end = F.sum(F.col("gap") + F.char_length("value")).over(order)
+    # The context goes on over earlier matches; each has two characters at least with the text before it.
+    earlier = F.collect_list(F.concat("before", F.right("value", F.lit(CONTEXT_CHARS)))).over(
+        order.rowsBetween(-CONTEXT_CHARS // 2, -1))
+    context = F.right(F.concat(F.array_join(earlier, ""), "before"), F.lit(CONTEXT_CHARS))
+    pattern = F.lower(F.regexp_extract(context, rf"({WORD})[ \t\n\x0B\f\r]*$", 1))
     return (rows.select("row", F.nullif("kind", F.lit("")).alias("kind"), (end - F.char_length("value")).alias("start"),
                         end.alias("end"), "value", pattern.alias("pattern"))
             .where(F.coalesce(_valid(F.col("kind"), F.col("value")), F.lit(True))))
