@@ -7,7 +7,6 @@ A token that crosses a boundary belongs to the section in which it starts.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
@@ -17,39 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.text import whole
+from txnrisk.llm.tokenizers import BytePairs
 from txnrisk.session import table
 
-#: Pattern that splits text before byte pairs are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-
-
-class Tokenizer:
-    """A byte-pair vocabulary that travels to tasks and is set up once in each worker."""
-
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._ready = None
-
-    def starts(self, text: str) -> np.ndarray:
-        """The byte at which each token of ``text`` starts."""
-        if self._ready is None:
-            import tiktoken
-
-            lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
-            lengths[list(self.ranks.values())] = [len(token) for token in self.ranks]
-            self._ready = lengths, tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=self.ranks,
-                                                     special_tokens={})
-        lengths, encoding = self._ready
-        sizes = lengths[encoding.encode_ordinary(text)]
-        return np.cumsum(sizes) - sizes
-
-
 COUNTS = "doc_id long, section int, n_chars long, n_tokens long"
 
 
-def count_section_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def count_section_tokens(docs: DataFrame, tokenizer: BytePairs) -> DataFrame:
     """Tokens of each section of ``docs`` (doc_id, text, sizes).
 
     ``sizes`` holds the code points of each section in their order in the text.
@@ -58,7 +32,7 @@ def count_section_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null and empty texts and empty sections have no tokens; without sections there
     is no row.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    lengths = np.array([len(token) for token in tokenizer.tokens()])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +42,9 @@ def count_section_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 ends = np.cumsum(sizes)
                 data = np.frombuffer(text.encode(), np.uint8)
                 at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # byte of each code point
-                before = np.searchsorted(sent.value.starts(text), at[np.minimum(ends, len(at) - 1)])
+                token_bytes = lengths[tokenizer.encode(text)]
+                starts = np.cumsum(token_bytes) - token_bytes
+                before = np.searchsorted(starts, at[np.minimum(ends, len(at) - 1)])
                 doc.append(np.full(len(ends), row))
                 section.append(np.arange(len(ends), dtype=np.int32))
                 chars.append(sizes)
@@ -91,5 +67,5 @@ def with_lines(docs: DataFrame) -> DataFrame:
 
 def line_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Tokens of every line of every document, by the vocabulary file (default: in ``TOKENIZER_DIR``)."""
-    tokenizer = Tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    tokenizer = BytePairs(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return count_section_tokens(with_lines(table(spark, data_dir, "documents")), tokenizer)
