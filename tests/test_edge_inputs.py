@@ -57,7 +57,7 @@ def test_only_whole_json_values_are_read(spark):
               '{"a": 1, "a": 2}': "malformed", '{"predicted_probability": 0.5}] x': "malformed"}
     rows = decode_responses(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()
     assert {r.body: r.error for r in rows} == bodies
-    assert spark.range(1).select(J.parse_json_text(F.lit(None).cast("string")).isNull()).first()[0]
+    assert J.with_json(spark.range(1), F.lit(None).cast("string"), "v").first()["v"] is None
 
 
 def test_a_known_id_is_never_new_again(spark):

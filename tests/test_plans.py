@@ -22,6 +22,15 @@ def test_row_wise_jobs_never_shuffle(spark, sf0001, name):
     assert "Exchange" not in _plan(CASES[name][0](spark, sf0001))
 
 
+@pytest.mark.parametrize("name, parsers", [
+    ("validate_requests", 1), ("request_features", 1), ("stats_json_scan", 1), ("load_fraud_stats", 2),
+    ("response_json_decode", 2), ("endpoint_daily_health", 2)])
+def test_each_body_is_parsed_once(spark, sf0001, name, parsers):
+    """Responses have a second parser for NaN; documents one each for good and bad ones."""
+    optimised = CASES[name][0](spark, sf0001)._jdf.queryExecution().optimizedPlan()
+    assert optimised.toString().count("parseJson") == parsers
+
+
 # The AUC jobs append one row of quantile boundaries per group by a broadcast
 # join; without groups Spark plans that as a nested loop over one row.
 ONE_ROW_BROADCAST = {"roc_auc"}

@@ -6,7 +6,7 @@ JSON null and a missing key can be told apart without Python code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -16,15 +16,19 @@ _FLOAT_KINDS = ("FLOAT", "DOUBLE")
 _END = "end of text"
 
 
-def parse_json_text(c: Column | str) -> Column:
-    """VARIANT of the text, NULL when it is not one valid JSON value.
+def with_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add the VARIANT ``name`` of a text, NULL when it is not one valid JSON value.
 
     The parser stops after the first value, so the text is read as the first
-    element of an array; text behind it then breaks the array.
+    element of an array; text behind it then breaks the array.  Exploding a
+    one-element array keeps Spark from copying the parser into every expression
+    that reads the result, so each text is parsed once.
     """
-    text = F.col(c) if isinstance(c, str) else c
+    text = F.col(text) if isinstance(text, str) else text
     array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
-    return F.when(F.try_variant_get(array, "$[1]", "string") == _END, F.try_variant_get(array, "$[0]", "variant"))
+    whole = F.transform(F.array(array), lambda a: F.when(
+        F.try_variant_get(a, "$[1]", "string") == _END, F.try_variant_get(a, "$[0]", "variant")))
+    return df.select("*", F.explode(whole).alias(name))
 
 
 def is_json_object(text: Column | str, parsed: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import is_flagged, percent_text, risk_label, risk_score
@@ -12,35 +12,26 @@ PROBABILITY_KEY = "predicted_probability"
 NON_FINITE = r":\s*[+-]?(?:NaN|INF|Infinity)(?=\s*[,}])"
 
 
-def _decode(body: Column) -> tuple[Column, Column]:
-    """(probability, error) from a response body.
+def decode_responses(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``probability`` and ``error`` (malformed, missing_key, not_number).
 
-    Strict JSON goes through VARIANT, which keeps token types.  Bodies that are
-    only valid with non-finite number tokens (``NaN``) are checked with a number in
-    their place and read by ``from_json``, which accepts them.
+    Bodies are parsed as strict JSON, which keeps token types.  Only those that are
+    valid but for non-finite numbers (``NaN``) are checked again with a number in
+    their place, and read by ``from_json``, which accepts them.
     """
-    v = J.parse_json_text(body)
-    value = J.field(v, PROBABILITY_KEY)
-    strict_obj = J.is_json_object(body, v)
-    strict_prob = J.number_value(value)
-    strict_err = (F.when(~strict_obj, F.lit("malformed"))
-                  .when(value.isNull(), F.lit("missing_key"))
-                  .when(~J.is_number(value), F.lit("not_number")))
-    finite = F.regexp_replace(body, NON_FINITE, ": 0")
-    loose = F.from_json(body, f"{PROBABILITY_KEY} double", {"mode": "PERMISSIVE"})
-    loose_obj = J.is_json_object(finite, J.parse_json_text(finite))
-    loose_prob = F.when(loose_obj, loose[PROBABILITY_KEY])
-    loose_err = (F.when(~F.coalesce(loose_obj, F.lit(False)), F.lit("malformed"))
-                 .when(loose_prob.isNull(), F.lit("missing_key")))
-    prob = F.when(v.isNotNull(), strict_prob).otherwise(loose_prob)
-    err = F.when(v.isNotNull(), strict_err).otherwise(loose_err)
-    return prob, err
-
-
-def decode_responses(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``probability`` and ``error`` (malformed, missing_key, not_number)."""
-    prob, err = _decode(F.col(body))
-    return df.withColumn("probability", prob).withColumn("error", err)
+    text = F.col(body)
+    parsed = J.with_json(df, text, "_json")
+    finite = F.when(F.col("_json").isNull() & text.rlike(NON_FINITE), F.regexp_replace(text, NON_FINITE, ": 0"))
+    parsed = J.with_json(parsed.withColumn("_finite", finite), "_finite", "_finite_json")
+    value = J.field(F.col("_json"), PROBABILITY_KEY)
+    loose = F.when(J.is_json_object("_finite", F.col("_finite_json")),
+                   F.from_json(text, f"{PROBABILITY_KEY} double", {"mode": "PERMISSIVE"})[PROBABILITY_KEY])
+    strict = J.is_json_object(body, F.col("_json"))
+    error = (F.when(strict & value.isNull(), "missing_key").when(strict & ~J.is_number(value), "not_number")
+             .when(~strict & ~J.is_json_object("_finite", F.col("_finite_json")), "malformed")
+             .when(~strict & loose.isNull(), "missing_key"))
+    return (parsed.withColumn("probability", F.when(F.col("_json").isNotNull(), J.number_value(value)).otherwise(loose))
+            .withColumn("error", error).drop("_json", "_finite", "_finite_json"))
 
 
 def label_risk(df: DataFrame, prob: str = "probability", threshold: float = 0.5) -> DataFrame:

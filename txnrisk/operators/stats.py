@@ -11,7 +11,7 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def _parsed(df: DataFrame, body: str) -> DataFrame:
-    return (df.withColumn("_json", J.parse_json_text(body))
+    return (J.with_json(df, body, "_json")
             .withColumn("_valid", J.is_json_object(body, F.col("_json"))))
 
 

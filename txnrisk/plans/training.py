@@ -24,7 +24,7 @@ from txnrisk.models.serving import score_requests
 from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators import metrics as M
 from txnrisk.operators.clean import current_table, deduplicate
-from txnrisk.operators.requests import request_columns, validate_requests
+from txnrisk.operators.requests import parse_bodies, request_columns, validate_requests
 from txnrisk.operators.sampling import assign_folds, stratified_split
 from txnrisk.plans.etl import read_landed, run_etl
 from txnrisk.plans.monitoring import judged_requests
@@ -269,7 +269,8 @@ def promote_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model stays as it is.
     """
     model, settings = saved_model(spark, data_dir)
-    known = validate_requests(judged_requests(spark, data_dir).where("score is not null and label is not null"))
+    known = judged_requests(spark, data_dir).where("score is not null and label is not null")
+    known = validate_requests(parse_bodies(known))
     rows = request_columns(known.where("is_valid"), keep=["score", "label"]).drop("_is_object")
     both = F.array(F.struct(F.lit("served").alias("model"), F.col("score").alias("p")),
                    F.struct(F.lit("challenger").alias("model"), F.col(T.PROBABILITY).alias("p")))
