@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk.models import registry
 from txnrisk.models import search as S
 from txnrisk.models import train as T
 from txnrisk.models.features import FeatureSettings
 from txnrisk.models.serving import score_requests
-from txnrisk.models.store import load_model, model_exists, save_model
+from txnrisk.models.store import load_model, save_model
 from txnrisk.operators.clean import current_table
 from txnrisk.operators.sampling import stratified_split
 from txnrisk.plans import training
@@ -180,4 +181,39 @@ def test_challenger_is_judged_on_the_served_requests(spark, sf001):
     assert all(r["tp"] + r["fp"] + r["tn"] + r["fn"] == r["requests"] for r in rows.values())
     assert challenger["deployed"] == (challenger["auc"] > served["auc"]) and served["deployed"] != challenger["deployed"]
     endpoint = training.registered_name(sf001, training.ENDPOINT_MODEL)
-    assert model_exists(spark, training.registry(spark), endpoint) or not challenger["deployed"]
+    assert registry.latest_version(spark, training.registry(spark), endpoint) > 0 or not challenger["deployed"]
+
+
+def test_halving_fits_fifty_candidates_at_the_cost_of_ten():
+    plan = S.halving_plan(50, 10**6)
+    assert plan[0][0] == 50 and plan[-1] == (1, 1.0)
+    assert sum(left * share for left, share in plan) <= 10
+    assert S.halving_plan(50, 120) == [(50, 0.5), (25, 1.0)]
+    assert S.halving_plan(0, 0) == [(1, 1.0)]
+
+
+def test_halving_finds_a_model_as_good_as_the_full_search(spark, shares):
+    train, hold = shares
+    grid = [T.Candidate(i, "logistic_regression", T.logistic(10.0 ** -i)) for i in range(-1, 4)]
+    full, _ = S.search(spark, train, hold, SETTINGS, grid)
+    board, models = S.halving_search(spark, train, hold, SETTINGS, grid, "transaction_id")
+    assert board.count() == len(grid) and board.where("rows_share < 1").count() > 0
+    best = S.best_candidate(board.where("rows_share = 1"), "holdout_auc").first()
+    assert best["candidate_id"] in models
+    assert best["holdout_auc"] >= full.agg(F.max("holdout_auc")).first()[0] - 0.01
+
+
+def test_versions_follow_the_training_data(spark, model, tmp_path):
+    root, data = run_dir(spark, "test-registry"), str(tmp_path / "rows")
+    spark.range(5).write.parquet(data)
+    before = registry.fingerprint(spark, data)
+    assert registry.version_trained_on(spark, root, "m", before) is None
+    assert registry.register(spark, model, SETTINGS, root, "m", before) == 1
+    assert registry.version_trained_on(spark, root, "m", before) == 1
+    spark.range(6).write.mode("append").parquet(data)
+    after = registry.fingerprint(spark, data)
+    assert after != before and registry.version_trained_on(spark, root, "m", after) is None
+    assert registry.register(spark, model, SETTINGS, root, "m", after) == 2
+    assert registry.load_version(spark, root, "m", 1)[1].extra["trained_on"] == before
+    with pytest.raises(ValueError):
+        registry.promote(spark, root, "m", 3)

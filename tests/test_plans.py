@@ -31,18 +31,11 @@ def test_each_body_is_parsed_once(spark, sf0001, name, parsers):
     assert optimised.toString().count("parseJson") == parsers
 
 
-# The AUC jobs append one row of quantile boundaries per group by a broadcast
-# join; without groups Spark plans that as a nested loop over one row.
-ONE_ROW_BROADCAST = {"roc_auc"}
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_no_cross_joins_or_python(spark, sf0001, name):
     plan = _plan(CASES[name][0](spark, sf0001))
     nodes = ["CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas",
-             "FlatMapGroupsInPandas"]
-    if name not in ONE_ROW_BROADCAST:
-        nodes.append("NestedLoopJoin")
+             "FlatMapGroupsInPandas", "NestedLoopJoin"]
     for node in nodes:
         assert node not in plan
 

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from txnrisk.operators import metrics as M
 from txnrisk.operators import sketches as SK
 
@@ -83,7 +85,7 @@ def test_auc_matches_pairwise_count_with_ties(spark):
     rows += [("c", 1.0, 0), ("c", 2.0, 0)]  # a group with one class only
     rows += [("a", None, 1), ("b", 3.0, None)]  # unusable rows are ignored
     df = spark.createDataFrame(rows, "g string, s double, y int")
-    got = {r["g"]: r["auc"] for r in M.auc_table(df, "s", "y", by=["g"], buckets=4).collect()}
+    got = {r["g"]: r["auc"] for r in M.auc_table(df, "s", "y", by=["g"], range_rows=20).collect()}
     for g in ("a", "b", "c"):
         want = _pairwise_auc([(s, y) for gg, s, y in rows if gg == g and s is not None and y is not None])
         assert (got[g] is None and want is None) or abs(got[g] - want) < 1e-12
@@ -99,3 +101,14 @@ def test_threshold_sweep_counts(spark):
         fn = sum(1 for p, y in rows if p <= t and y == 1)
         assert (r["tp"], r["fp"], r["fn"]) == (tp, fp, fn)
         assert r["precision"] == (tp / (tp + fp) if tp + fp else None)
+
+
+def test_score_ranges_stay_bounded_as_scores_grow(spark):
+    for n in (2_000, 20_000):
+        counts = spark.range(n).select((F.col("id") * 7919 % n / n).alias("s"))
+        ranged, ranges = M.score_ranges(counts, ["s"], range_rows=500)
+        assert ranges == n // 500
+        parts = ranged.groupBy("_range").agg(F.count("*").alias("n"), F.min("s").alias("low"), F.max("s").alias("high"))
+        parts = parts.orderBy("_range").collect()
+        assert max(r["n"] for r in parts) <= 1_000
+        assert all(a["high"] < b["low"] for a, b in zip(parts, parts[1:]))

@@ -8,6 +8,7 @@ through the job group and recorded as such.  Only metrics reach the driver.
 from __future__ import annotations
 
 import logging
+import math
 import time
 import uuid
 from collections.abc import Sequence
@@ -20,9 +21,13 @@ from pyspark.sql import functions as F
 from txnrisk.models.features import FeatureSettings
 from txnrisk.models.train import PROBABILITY, Candidate, fit, score
 from txnrisk.operators.metrics import auc_table
+from txnrisk.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
+#: Positive rows that the smallest sample of a search should hold.
+LEAST_POSITIVES = 50
+
 LEADERBOARD_SCHEMA = ("candidate_id int, algorithm string, status string, "
                       "holdout_auc double, fit_seconds double")
 
@@ -116,6 +121,44 @@ def search(spark: SparkSession, train: DataFrame, holdout: DataFrame, settings:
     return spark.createDataFrame(rows, LEADERBOARD_SCHEMA), models
 
 
+def halving_plan(candidates: int, positives: int) -> list[tuple[int, float]]:
+    """For each step of successive halving: how many candidates are left, and the share of rows they learn from.
+
+    Every step halves the candidates and doubles the rows, so each costs about as much
+    as one or two fits on all rows.  No share has fewer than ``LEAST_POSITIVES`` positive rows.
+    """
+    steps = min(int(math.log2(max(candidates, 1))), int(math.log2(max(positives / LEAST_POSITIVES, 1))))
+    return [(max(candidates >> step, 1), 0.5 ** (steps - step)) for step in range(steps + 1)]
+
+
+def halving_search(spark: SparkSession, train: DataFrame, holdout: DataFrame, settings: FeatureSettings,
+                   candidates: Sequence[Candidate], key: str, max_candidates: int = 100,
+                   max_fit_seconds: float = 3600, max_total_seconds: float = 86400, parallelism: int = 1):
+    """Fit many candidates on few rows and only the better half on twice as many, up to all rows.
+
+    Budgets and results are those of ``search``; the leaderboard also has ``rows_share``, the
+    share of the training rows in a candidate's last fit, and ``fit_seconds`` of all its fits.
+    Rows are sampled by a hash of ``key``, and each sample holds the one before it.
+    """
+    start, alive = time.monotonic(), list(candidates)[:max_candidates]
+    plan = halving_plan(len(alive), train.where(F.col(settings.label) == 1).count())
+    rows, models = {}, {}
+    for left, share in plan:
+        parts = round(plan[0][1] ** -1)
+        alive = alive[:left]
+        sample = train
+        if share < 1:
+            sample = cut_lineage(train.where(F.pmod(F.xxhash64(F.lit("halving"), key), F.lit(parts)) < round(share * parts)))
+        board, fitted = search(spark, sample, holdout, settings, alive, len(alive), max_fit_seconds,
+                               max_total_seconds - (time.monotonic() - start), parallelism)
+        for r in board.collect():
+            spent = rows[r["candidate_id"]][4] if r["candidate_id"] in rows else 0.0
+            rows[r["candidate_id"]] = (*r[:4], spent + r["fit_seconds"], share)
+        models = fitted
+        alive.sort(key=lambda c: (-(rows[c.candidate_id][3] or 0.0), c.candidate_id))
+    return spark.createDataFrame(list(rows.values()), f"{LEADERBOARD_SCHEMA}, rows_share double"), models
+
+
 def best_candidate(leaderboard: DataFrame, metric: str = "auc") -> DataFrame:
     """The finished candidate with the highest metric; ties go to the smallest id."""
     finished = leaderboard.filter(F.col(metric).isNotNull() & ~F.isnan(metric))

@@ -1,11 +1,11 @@
 """Exact classification metrics computed as distributed aggregations.
 
 ``auc_table`` is the tie-aware area under the ROC curve (the Mann-Whitney
-statistic) per group.  Scores are first counted per distinct value; the
-distinct scores of each group are then cut into ``buckets`` ranges at
-approximate quantiles, so the running count of lower-scored negatives is a
-window inside one range plus an offset per range.  No group's scores ever
-meet in one task, and the result is exact whatever the quantiles.
+statistic) per group.  Scores are first counted per distinct value.  Many distinct
+scores are then sorted into ranges of about ``range_rows`` each, so the running count
+of lower-scored negatives is a window inside one range plus an offset per range.  The
+number of ranges follows the number of scores, so no task gets more of them as data
+grows, and the result is exact wherever the ranges are cut.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.session import cut_lineage
+
 _ALL = "_all_rows"
 
 
@@ -22,12 +24,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def score_ranges(counts: DataFrame, order: Sequence[str], range_rows: int) -> tuple[DataFrame, int]:
+    """Write ``counts`` with ``_range``, its range in the order of columns, and return the number of ranges."""
+    counts = cut_lineage(counts)
+    ranges = max(1, -(-counts.count() // range_rows))
+    if ranges == 1:
+        return counts.withColumn("_range", F.lit(0)), 1
+    # Written again, because a second read could cut the ranges at other scores.
+    placed = counts.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    return cut_lineage(placed), ranges
+
+
 def auc_table(df: DataFrame, score: Column | str, label: Column | str,
-              by: Sequence[str] = (), buckets: int = 256,
+              by: Sequence[str] = (), range_rows: int = 1_000_000,
               threshold: float | None = None) -> DataFrame:
     """Columns ``*by, positives, negatives, auc`` (auc NULL when a class is empty).
 
-    With ``threshold`` the confusion counts ``rows, tp, fp, tn, fn`` (flagged
+    Rows without a score, a label or a group are left out.  With ``threshold`` the confusion counts ``rows, tp, fp, tn, fn`` (flagged
     strictly above the threshold) are added from the same per-score counts.
     """
     keys = list(by) or [_ALL]
@@ -36,23 +49,14 @@ def auc_table(df: DataFrame, score: Column | str, label: Column | str,
     counts = (base.filter(s.isNotNull() & y.isNotNull())
               .groupBy(*keys, s.alias("_s"))
               .agg(F.count_if(y == 1).alias("_p"), F.count_if(y == 0).alias("_n")))
-    probs = [i / buckets for i in range(1, buckets)]
-    # One row per group with buckets - 1 boundaries: bounded, safe to broadcast.
-    bounds = counts.groupBy(*keys).agg(F.percentile_approx("_s", probs, 10000).alias("_b"))
-    # Without groups the key is a constant, so Spark plans this join as a
-    # nested loop over a one-row broadcast: a per-row append of the boundaries.
-    # (A scalar subquery instead would be copied into several operators and
-    # recompute the score counts once per copy.)
-    with_bounds = counts.join(F.broadcast(bounds), keys)
-    ranged = (with_bounds.withColumn("_k", F.size(F.filter("_b", lambda b: b < F.col("_s"))))
-              .drop("_b"))
-    inside = Window.partitionBy(*keys, "_k").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_below", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    per_range = ranged.groupBy(*keys, "_k").agg(F.sum("_n").alias("_kn"))
-    earlier = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per group and range (groups x buckets rows): broadcast.
-    offsets = per_range.select(*keys, "_k", F.coalesce(F.sum("_kn").over(earlier), F.lit(0)).alias("_off"))
-    joined = ranged.join(F.broadcast(offsets), [*keys, "_k"])
+    ranged, ranges = score_ranges(counts.dropna(subset=keys), [*keys, "_s"], range_rows)
+    inside = Window.partitionBy(*keys, "_range").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    joined = ranged.withColumn("_below", F.coalesce(F.sum("_n").over(inside), F.lit(0))).withColumn("_off", F.lit(0))
+    if ranges > 1:
+        earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = ranged.groupBy(*keys, "_range").agg(F.sum("_n").alias("_kn")).select(
+            *keys, "_range", F.coalesce(F.sum("_kn").over(earlier), F.lit(0)).alias("_off"))
+        joined = joined.drop("_off").join(offsets, [*keys, "_range"])
     wins = F.col("_p") * (F.col("_below") + F.col("_off") + 0.5 * F.col("_n"))
     aggs = [F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("positives"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("negatives"), F.sum(wins).alias("_u")]

@@ -18,10 +18,15 @@ from txnrisk.sources import documents
 from txnrisk.sources import parquet as pq
 
 
+def landed_path(data_dir: str) -> str:
+    """Where the raw transaction table lies in a folder of tables."""
+    return os.path.join(data_dir, "card_txns.parquet")
+
+
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transaction table, read with its explicit schema."""
     ensure_utc(spark)
-    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(data_dir, "card_txns.parquet"))
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(landed_path(data_dir))
 
 
 def run_etl(raw: DataFrame, out: str, mode: str = "errorifexists", keep: str = "latest") -> None:

@@ -9,6 +9,7 @@ name and train it first only if the registry does not hold it yet.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from txnrisk.models import search as S
 from txnrisk.models import train as T
 from txnrisk.models.features import BASE_COLUMNS, FeatureSettings
+from txnrisk.models.registry import (TRAINED_ON, fingerprint, load_version, promote, register,
+                                     version_trained_on)
 from txnrisk.models.serving import score_requests
-from txnrisk.models.store import load_model, model_exists, save_model
+from txnrisk.models.store import load_model, save_model
 from txnrisk.operators import metrics as M
 from txnrisk.operators.clean import current_table, deduplicate
 from txnrisk.operators.requests import parse_bodies, request_columns, validate_requests
 from txnrisk.operators.sampling import assign_folds, stratified_split
-from txnrisk.plans.etl import read_landed, run_etl
+from txnrisk.plans.etl import landed_path, read_landed, run_etl
 from txnrisk.plans.monitoring import judged_requests
 from txnrisk.session import cut_lineage, run_dir, shared_dir, table
 from txnrisk.sources.parquet import read_processed
@@ -86,9 +89,22 @@ def shares(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 def train_fraud_model(spark: SparkSession, data_dir: str,
                       candidates=T.DEFAULT_CANDIDATES, max_candidates: int = 100,
                       max_fit_seconds: float = 3600, max_total_seconds: float = 86400) -> DataFrame:
-    """Processed table to a saved classifier; returns the leaderboard."""
+    """Processed table to a saved classifier; returns the leaderboard.
+
+    The winner becomes the next version of the model for the tables in ``data_dir``.
+    """
+    known = fingerprint(spark, landed_path(data_dir))
+    board, best, model = search_winner(spark, read_landed(spark, data_dir), candidates, max_candidates,
+                                       max_fit_seconds, max_total_seconds)
+    register(spark, model, SETTINGS, registry(spark), registered_name(data_dir), known)
+    return board.select("candidate_id", "algorithm", "holdout_auc", (F.col("candidate_id") == F.lit(best)).alias("is_best"))
+
+
+def search_winner(spark: SparkSession, raw: DataFrame, candidates=T.DEFAULT_CANDIDATES, max_candidates: int = 100,
+                  max_fit_seconds: float = 3600, max_total_seconds: float = 86400):
+    """Clean ``raw`` transactions and search a classifier on them: (leaderboard, id of the best, its model)."""
     processed = os.path.join(run_dir(spark, "training-input"), "transactions")
-    run_etl(read_landed(spark, data_dir), processed)
+    run_etl(raw, processed)
     split = holdout_split(read_processed(spark, processed))
     train, hold = shares(split)
     board, models = S.search(spark, train, hold, SETTINGS, candidates, max_candidates,
@@ -97,18 +113,22 @@ def train_fraud_model(spark: SparkSession, data_dir: str,
     best = S.best_candidate(board, "holdout_auc").first()
     if best is None:
         raise RuntimeError("no candidate finished within the budgets")
-    save_model(spark, models[best["candidate_id"]], SETTINGS, registry(spark),
-               registered_name(data_dir), overwrite=True)
-    return board.select("candidate_id", "algorithm", "holdout_auc",
-                        (F.col("candidate_id") == F.lit(best["candidate_id"])).alias("is_best"))
+    return board, best["candidate_id"], models[best["candidate_id"]]
 
 
 def saved_model(spark: SparkSession, data_dir: str):
-    """The registered model for ``data_dir``, training it first if absent."""
-    name = registered_name(data_dir)
-    if not model_exists(spark, registry(spark), name):
-        train_fraud_model(spark, data_dir).collect()
-    return load_model(spark, registry(spark), name)
+    """The registered model for ``data_dir``.
+
+    A new version is trained first if there is none or the transactions have changed since.
+    """
+    name, known = registered_name(data_dir), fingerprint(spark, landed_path(data_dir))
+    version = version_trained_on(spark, registry(spark), name, known)
+    if version is None:
+        train_fraud_model(spark, data_dir)
+        version = version_trained_on(spark, registry(spark), name, known)
+        if version is None:
+            raise RuntimeError(f"the transactions in {data_dir} changed while a model was trained on them")
+    return load_version(spark, registry(spark), name, version)
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,19 +200,16 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> D
 
 def model_search(spark: SparkSession, data_dir: str, max_candidates: int = 100,
                  max_fit_seconds: float = 3600, max_total_seconds: float = 86400) -> DataFrame:
-    """Leaderboard of several candidate families within the three budgets."""
-    candidates = (
-        T.Candidate(1, "logistic_regression", T.logistic(0.001)),
-        T.Candidate(2, "logistic_regression", T.logistic(0.05)),
-        T.Candidate(3, "gradient_boosted_trees", T.boosted_trees(20, 4), one_hot=False),
-        T.Candidate(4, "random_forest", T.random_forest(40, 6), one_hot=False),
-    )
+    """Leaderboard of a grid of candidates within the three budgets, by successive halving.
+
+    ``rows_share`` is the share of the training rows on which a candidate was fitted last;
+    the winner is the best of those fitted on all.
+    """
+    candidates = T.candidate_grid(penalties=(0.001, 0.05), trees=(20,), depths=(4, 6))
     split = holdout_split(current(spark, data_dir))
     train, hold = shares(split)
-    board, _ = S.search(spark, train, hold, SETTINGS, candidates, max_candidates,
-                        max_fit_seconds, max_total_seconds, SEARCH_PARALLELISM)
-    board = board.cache()
-    board.count()
+    board, _ = S.halving_search(spark, train, hold, SETTINGS, candidates, "transaction_id", max_candidates,
+                                max_fit_seconds, max_total_seconds, SEARCH_PARALLELISM)
     return board
 
 
@@ -264,9 +281,9 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoint's answers against a newly trained model, on served requests with a known outcome.
 
-    The challenger learns from transactions only.  If its AUC is higher, it is saved
-    under the endpoint's name with its feature settings; otherwise the endpoint's
-    model stays as it is.
+    The challenger learns from transactions only.  If its AUC is higher, it becomes the next
+    version of the endpoint's model, with its feature settings, and answers requests
+    received from now on (``txnrisk.streaming.rollout``); otherwise nothing changes.
     """
     model, settings = saved_model(spark, data_dir)
     known = judged_requests(spark, data_dir).where("score is not null and label is not null")
@@ -279,7 +296,9 @@ def promote_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = {name: found[name]["auc"] if name in found else None for name in ("served", "challenger")}
     wins = None not in auc.values() and auc["challenger"] > auc["served"]
     if wins:
-        save_model(spark, model, settings, registry(spark), registered_name(data_dir, ENDPOINT_MODEL), overwrite=True)
+        name = registered_name(data_dir, ENDPOINT_MODEL)
+        version = register(spark, model, settings, registry(spark), name, settings.extra.get(TRAINED_ON))
+        promote(spark, registry(spark), name, version, dt.datetime.now(dt.timezone.utc) if version > 1 else None)
     counts = ("rows", "positives", "auc", "tp", "fp", "tn", "fn")
     none = (0, 0, None, 0, 0, 0, 0)
     return spark.createDataFrame(
