@@ -31,6 +31,7 @@ from txnrisk.operators.requests import parse_bodies, request_columns, validate_r
 from txnrisk.operators.sampling import assign_folds, stratified_split
 from txnrisk.plans.etl import landed_path, read_landed, run_etl
 from txnrisk.plans.monitoring import judged_requests
+from txnrisk.schemas import RAW_TABLE_SCHEMA
 from txnrisk.session import cut_lineage, run_dir, shared_dir, table
 from txnrisk.sources.parquet import read_processed
 
@@ -116,6 +117,12 @@ def search_winner(spark: SparkSession, raw: DataFrame, candidates=T.DEFAULT_CAND
     return board, best["candidate_id"], models[best["candidate_id"]]
 
 
+def renewed_model(spark: SparkSession, data_dir: str):
+    """A model trained like the saved one, on the following month's transactions too."""
+    later = spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(data_dir, "incoming_txns.parquet"))
+    return search_winner(spark, read_landed(spark, data_dir).unionByName(later))[2], SETTINGS
+
+
 def saved_model(spark: SparkSession, data_dir: str):
     """The registered model for ``data_dir``.
 
