@@ -74,13 +74,43 @@ def test_lines_that_three_documents_repeat_stay_in_the_last(spark):
     menu, short = "Home | About us | Contact", "too short"
     texts = [f"{menu}\nfirst\n{short}", f"a\n  {menu.upper()}\t\nb", f"{menu}\nlast\n{menu}", short, short, None, "",
              "x\n" * 3000 + menu]
-    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table_of(spark, texts)).collect()}
+    rows = {r.doc_id: r for r in line_dedup.count_repeated_lines(table_of(spark, texts)).collect()}
     assert rows[0].text == f"first\n{short}" and rows[1].text == "a\nb" and rows[2].text == "last"
     assert rows[7].text == texts[7] and rows[7].n_lines == 3001
     assert (rows[5].text, rows[5].n_lines, rows[5].n_dropped) == (None, 1, 0)
     assert rows[2].n_dropped == 2 and rows[3].text == short
 
 
+def test_copies_that_lose_all_lines_go(spark):
+    poem = "\n".join(prose(i, 8) for i in range(8))
+    docs = table_of(spark, [poem] * 5 + [None, "", " \n"]).withColumn("n_lines", mixing.F.lit(7)).withColumn("lines", mixing.F.lit(8))
+    rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in rows] == [(4, poem), (5, None), (6, ""), (7, " \n")]
+    assert {(r.n_lines, r.lines) for r in rows} == {(7, 8)}
+
+
+def test_clashing_columns_are_carried_along(spark):
+    extra = ["stats", "_text", "_bins", "size", "block", "target", "draws", "row", "row_doc", "dropped", "source_size"]
+    docs = table_of(spark, [prose(i, 30) for i in range(6)]).withColumns({c: mixing.F.lit(c) for c in extra})
+    rules = quality.QualityRules(20.0, {})
+    for out in (quality.keep_good(docs, rules), line_dedup.drop_repeated_lines(docs), mixing.mix_sources(docs),
+                fingerprints.add_fingerprint(docs, "text", "f")):
+        rows = out.collect()
+        assert len(rows) == 6 and all(r[c] == c for r in rows for c in extra)
+
+
+def test_the_pipeline_leaves_one_of_five_copies(spark, tmp_path):
+    # Made-up tables: five copies of a text, a benchmark item inside another, and junk.
+    poem = "\n".join(prose(i, 12) for i in range(8))
+    texts = [poem] * 5 + [prose(100 + i, 80) for i in range(20)] + [prose(300, 40) + " " + prose(7, 30)] + ["@# 0 " * 30] * 10
+    table_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(not t.startswith("@"))) for i, t in enumerate(texts)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, prose(7, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == {4, *range(5, 25)} and all(r.text for r in rows)
+    assert [r.text for r in rows if r.doc_id == 4] == [poem]
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     items = [prose(i, n) for i, n in enumerate((6, 15, 30, 60, 200))] + ["", None, "ka lo"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -156,13 +186,20 @@ def test_backoff_model_adds_up_to_one(spark):
     assert scores[40].base_score == pytest.approx(math.log10(p[language_model.END]))
 
 
+def test_texts_without_letters_have_no_language(spark):
+    model = language.learn_languages(table_of(spark, [prose(i, 30) for i in range(20)]))
+    texts = ["\u00bd \u00b2", "\u2460 \u2462", "\u2167", "12 _ !", None, "", "x \u00bd"]
+    rows = language.identify_languages(table_of(spark, texts), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["und"] * 6 + ["xx"]
+
+
 def test_tokens_of_sections_add_up(spark, tmp_path):
     import base64
     vocabulary = tmp_path / "bytes.tiktoken"  # single bytes and one pair that crosses line ends
     tokens = [bytes([i]) for i in range(256)] + [b"\n\n", b"ab"]
     vocabulary.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
     docs = token_counts.with_lines(table_of(spark, ["ab\n\n\nc", "é\nab", None, ""]))
-    rows = token_counts.count_section_tokens(docs, token_counts.Tokenizer(str(vocabulary))).collect()
+    rows = token_counts.count_section_tokens(docs, token_counts.BytePairs(str(vocabulary))).collect()
     found = {d: [(r.n_chars, r.n_tokens) for r in rows if r.doc_id == d] for d in range(4)}
     assert found == {0: [(3, 2), (1, 0), (1, 1), (1, 1)], 1: [(2, 3), (2, 1)], 2: [(0, 0)], 3: [(0, 0)]}
 

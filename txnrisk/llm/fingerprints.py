@@ -61,17 +61,19 @@ def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     Texts with the same words have the same fingerprint; A-Z count as a-z.  It is
     empty for a null text and for one without words.
     """
+    own = [c for c in docs.columns if c != name]
     # The largest value of each bin is added, so that after sorting every bin has a first value.
     ends = F.array(*[F.lit((i << 56 | _LOW_BITS) - (i > 127) * (1 << 64)) for i in range(BINS)])
     low_byte = lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit(255))), 2, "0")
-    return (docs.withColumn("_hashes", F.transform(words(ascii_lower(whole(text))), lambda w: F.xxhash64(w)))
+    return (docs.select(F.struct(*own).alias("row"), F.col(text).alias("text"))
+            .withColumn("_hashes", F.transform(words(ascii_lower(whole("text"))), lambda w: F.xxhash64(w)))
             .withColumn("_sorted", F.sort_array(F.concat(_shingles("_hashes"), ends)))
             .withColumn("_bins", F.filter("_sorted", lambda x, i: (i == 0) | (
                 _bin(x) != _bin(F.get("_sorted", i - 1)))))
             .withColumn("_values", F.filter("_bins", lambda x: ~_is_empty(x)))
             .withColumn(name, F.when(F.size("_values") == 0, "").otherwise(
                 F.array_join(F.transform(F.transform("_bins", _filled), low_byte), "")))
-            .drop("_hashes", "_sorted", "_bins", "_values"))
+            .select("row.*", name))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

@@ -67,7 +67,8 @@ class LanguageModel:
         rows: list[list[float]] = []
         for text in texts:
             found = _LETTERS.findall((text.as_py() or "").lower())
-            if not found or not self.languages:
+            # Number signs such as a half count as part of words, but are no letters.
+            if not self.languages or not any(c.isalpha() for word in found for c in word):
                 yield UNKNOWN, 0.0
                 continue
             if len(remembered) > _REMEMBERED:

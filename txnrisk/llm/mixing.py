@@ -155,14 +155,16 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame) -> DataFrame:
     """The mixed corpus: rows of ``docs`` (doc_id, text, source) as often as the mix takes them.
 
-    Adds ``pass`` and ``shard``; the rows of a shard stand together in random order.
+    Adds ``pass`` and ``shard``, in place of columns of these names; the rows of a shard stand together in random order.
     The same rows give the same mix.  Null sources are one source.  Texts without
     words have size 0 and go with their block.
     """
-    sized = with_sizes(docs)
+    own = [c for c in docs.columns if c not in ("pass", "shard")]
+    sized = with_sizes(docs.select(F.struct(*own).alias("row"), "doc_id", "text", "source"))
     plan = mix_plan(sized.select("source", "block", "size")).where("draws is not null")
     place = F.xxhash64(F.lit(99), "doc_id", "pass")
-    return (_joined(sized, plan, ["source", "block"]).select(*docs.columns, F.inline("draws"))
+    return (_joined(sized.select("row", "source", "block"), plan, ["source", "block"])
+            .select("row.*", F.inline("draws"))
             .repartitionByRange("shard", place).sortWithinPartitions("shard", place))
 
 

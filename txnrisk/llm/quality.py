@@ -105,7 +105,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityRules:
 
 def keep_good(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The rows of ``docs`` with a score of at least ``GOOD_FROM``."""
-    return statistics(docs).where(rules.score() >= GOOD_FROM).drop("stats")
+    rows = statistics(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    return rows.where(rules.score() >= GOOD_FROM).select("row.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
