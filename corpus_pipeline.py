@@ -24,8 +24,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that three or more documents repeat; every document stays."""
-    clean = drop_repeated_lines(docs).select(docs.columns)
+    """Drop lines that three or more documents repeat, and copies of which nothing else is left."""
+    clean = drop_repeated_lines(docs)
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
