@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,22 @@ def weekly_quality(judged: DataFrame, threshold: float = 0.5) -> DataFrame:
         *[none(name).alias(name) for name in ("tp", "fp", "fn")])
 
 
+def recalibrated(judged: DataFrame) -> DataFrame:
+    """For each distinct score: requests, frauds, and the probability that the findings bear out.
+
+    ``calibrated`` never falls as the score rises, and of all such functions it has the
+    smallest squared error over the requests with a score and a label.
+    """
+    known = judged.where("score is not null and label is not null")
+    counts = cut_lineage(known.groupBy((F.col("score") + 0.0).alias("score")).agg(  # -0.0 becomes 0.0
+        F.count("*").alias("requests"), F.count_if(F.col("label") == 1).alias("frauds")))
+    if counts.isEmpty():
+        return counts.withColumn("calibrated", F.lit(None).cast("double"))
+    rate = counts.withColumn("rate", F.col("frauds") / F.col("requests")).withColumn("weight", F.col("requests").cast("double"))
+    fitted = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="weight", predictionCol="calibrated").fit(rate)
+    return fitted.transform(rate).select("score", "requests", "frauds", "calibrated")
+
+
 def input_monitor(requests: DataFrame, trained: DataFrame) -> DataFrame:
     """Per request field: values missing, of the wrong JSON type, or never met in the table ``trained``.
 
@@ -79,4 +96,7 @@ def input_monitor(requests: DataFrame, trained: DataFrame) -> DataFrame:
     total = lambda name: F.sum(F.when(state == name, F.col("n")).otherwise(0))
     found = judged.groupBy("field").agg(F.sum("n").alias("requests"), total("missing").alias("missing"),
                                         total("wrong_type").alias("wrong_type"), total("unseen").alias("unseen"))
-    return found.withColumn("unseen_share", F.col("unseen") / F.col("requests"))
+    every = requests.sparkSession.createDataFrame([(name,) for name in fields], "field string")
+    counted = [F.coalesce(name, F.lit(0)).alias(name) for name in ("requests", "missing", "wrong_type", "unseen")]
+    return every.join(found, "field", "left").select("field", *counted).withColumn(
+        "unseen_share", F.try_divide("unseen", "requests"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.models import search as S
@@ -15,12 +18,13 @@ from txnrisk.models.serving import score_requests
 from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators import metrics as M
 from txnrisk.operators import monitoring as MO
-from txnrisk.operators.clean import clean_transactions, deduplicate
+from txnrisk.operators.clean import clean_rows, clean_transactions, deduplicate
 from txnrisk.operators.sampling import assign_folds
 from txnrisk.plans import generation as GEN
 from txnrisk.plans.etl import read_landed, run_etl
 from txnrisk.plans.training import (SEARCH_PARALLELISM, SEED, SETTINGS, current, holdout_split,
                                     labelled, registered_name, registry, shares)
+from txnrisk.schemas import RAW_TABLE_SCHEMA
 from txnrisk.session import cut_lineage, path_exists, run_dir, table
 from txnrisk.sources import parquet as pq
 
@@ -210,3 +214,55 @@ def end_to_end_nightly(spark: SparkSession, data_dir: str, fraud_ratio: float =
     stages.append(("check_requests", check["n"], time.monotonic() - t0, "answered_share", share))
     return spark.createDataFrame(stages, NIGHTLY_SCHEMA)
 
+
+#: Weeks of the backtest, by their first day.
+BACKTEST_WEEKS = tuple(dt.date(2025, 11, 3) + dt.timedelta(weeks=k) for k in range(9))
+
+
+def training_window_backtest(spark: SparkSession, data_dir: str, weeks=BACKTEST_WEEKS, recent_days: int = 28) -> DataFrame:
+    """Weekly retraining on all history, on recent arrivals only, and not at all.
+
+    Every week is judged on its transactions that had not arrived when it began.  One row
+    per week and history: week, history ('all', 'recent', 'frozen': the first week's
+    model), training_rows, test_rows, frauds and auc.
+    """
+    later = spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(data_dir, "incoming_txns.parquet"))
+    raw = read_landed(spark, data_dir).unionByName(later).dropDuplicates(["transaction_id", "ingested_at"])
+    # A row is the latest of its id from its arrival until the next one.
+    arrivals = Window.partitionBy("transaction_id").orderBy("ingested_at")
+    rows = clean_rows(raw).select("transaction_id", "is_fraud", *BASE_COLUMNS, "ingested_at").withColumns({
+        "replaced_at": F.lead("ingested_at").over(arrivals),
+        "first_at": F.min("ingested_at").over(Window.partitionBy("transaction_id"))})
+    rows = cut_lineage(labelled(rows))
+    day = lambda date: F.lit(date).cast("timestamp")
+
+    def known(week: dt.date, history: str):
+        inside = (F.col("ingested_at") < day(week)) & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= day(week)))
+        if history == "recent":
+            inside &= F.col("ingested_at") >= day(week - dt.timedelta(days=recent_days))
+        return inside
+
+    runs = [(week, history) for week in weeks for history in ("all", "recent")]
+    sizes = rows.agg(*[F.count_if(known(*run) & (F.col("is_fraud") == label)) for run in runs for label in (0, 1)]).first()
+    sizes = {run: (sizes[2 * i], sizes[2 * i + 1]) for i, run in enumerate(runs)}
+    fit = lambda run: T.fit(rows.where(known(*run)), SETTINGS, T.DEFAULT_CANDIDATES[0]) if min(sizes[run]) else None
+    with ThreadPoolExecutor(SEARCH_PARALLELISM) as pool:  # each fit is a series of distributed jobs
+        models = dict(zip(runs, pool.map(fit, runs)))
+    first = (weeks[0], "all")
+    judged = [(week, history, sum(sizes[source]), models[source]) for week in weeks
+              for history, source in (("all", (week, "all")), ("recent", (week, "recent")), ("frozen", first))]
+
+    parts = []
+    for week, history, _, model in judged:
+        end = week + dt.timedelta(weeks=1)
+        test = rows.where((F.col("first_at") >= day(week)) & F.col("replaced_at").isNull()
+                          & (F.col("timestamp") >= day(week)) & (F.col("timestamp") < day(end)))
+        scored = T.score(test, model, SETTINGS) if model else test.withColumn(T.PROBABILITY, F.lit(0.5))
+        parts.append(scored.select(F.lit(week).alias("week"), F.lit(history).alias("history"), "is_fraud", T.PROBABILITY))
+    found = M.auc_table(reduce(DataFrame.union, parts), T.PROBABILITY, "is_fraud", by=["week", "history"])
+    plan = spark.createDataFrame([(week, history, n, model is not None) for week, history, n, model in judged],
+                                 "week date, history string, training_rows bigint, fitted boolean")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return plan.join(found, ["week", "history"], "left").select(
+        "week", "history", "training_rows", (count("positives") + count("negatives")).alias("test_rows"),
+        count("positives").alias("frauds"), F.when(F.col("fitted"), F.col("auc")).alias("auc"))

@@ -95,3 +95,8 @@ def judged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly AUC and confusion counts of the probabilities that the endpoint really answered."""
     return SV.weekly_quality(judged_requests(spark, data_dir))
+
+
+def recalibrate_served_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that later findings bear out, for every score the endpoint has answered."""
+    return SV.recalibrated(judged_requests(spark, data_dir))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.models import search as S
 from txnrisk.models import train as T
+from txnrisk.models.explain import explain_scores
 from txnrisk.models.features import BASE_COLUMNS, FeatureSettings
 from txnrisk.models.registry import (TRAINED_ON, fingerprint, load_version, promote, register,
                                      version_trained_on)
@@ -313,3 +314,10 @@ def promote_challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
          for name in auc],
         "model string, requests bigint, frauds bigint, auc double, tp bigint, fp bigint, tn bigint, fn bigint, "
         "deployed boolean")
+
+
+def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each form input adds to the probability of every valid request, by the saved model."""
+    one = deduplicate(table(spark, data_dir, "score_requests"), ["request_id"], [F.col("received_at").asc()])
+    valid = validate_requests(parse_bodies(one)).where("is_valid")
+    return explain_scores(request_columns(valid), *saved_model(spark, data_dir))
