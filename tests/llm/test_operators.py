@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small rows; all texts are made up for the tests."""
 
+import hashlib
 import math
 import random
 import re
@@ -156,6 +157,46 @@ def test_personal_data_formats_and_learnt_identifiers(spark):
     assert rows[12] == [("card", 0, 19, False)] and rows[13] == [("email", 4, 10, False)]
 
 
+def test_keys_teach_where_secrets_stand(spark):
+    # Made-up secrets: random-looking keys behind two labels, then short ones behind the same labels.
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(17)) + "a1"
+    texts = [f"{prose(i, 6)} password={key()} {prose(i + 50, 5)}" for i in range(8)]
+    texts += [f'{prose(i, 6)} token = "{key()}" {prose(i + 70, 5)}' for i in range(8)]
+    texts += ["ka lo password=hunter2 mi", 'so token = "open5" ti', "ka lo route66 mi", "mail a1b2c3d4e5f6g7h8@mail.example"]
+    rows = personal_data.personal_data(table_of(spark, texts)).orderBy("doc_id").collect()
+    spans = [[(f.kind, texts[r.doc_id][f.start:f.end], f.learnt) for f in r.found] for r in rows]
+    assert all(len(s) == 1 and s[0][0] == "secret" and len(s[0][1]) == 19 and not s[0][2] for s in spans[:16])
+    assert spans[16:] == [[("secret", "hunter2", True)], [("secret", "open5", True)], [], [("email", "a1b2c3d4e5f6g7h8@mail.example", False)]]
+
+
+def plain_spans(text):
+    """The four formats by Python's own patterns: kind, start and end, in order."""
+    def luhn(digits):
+        twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in twice) % 10 == 0
+
+    found = []
+    for rank, (kind, pattern) in enumerate((
+            ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+            ("card", r"[0-9]([\x20-]?[0-9])+"), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]"))):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if {"email": True, "ip": max(map(int, m[0].split("."))) <= 255 if kind == "ip" else False,
+                    "card": 12 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]:
+                found.append((m.start(), rank, f"{kind}:{m.start()}:{m.end()}"))
+    return ",".join(s for _, _, s in sorted(found))
+
+
+def test_report_equals_plain_python_on_whole_tables(spark, odd, sf001):
+    for folder in (odd, sf001):
+        texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+        rows = personal_data.personal_data_report(spark, folder).collect()
+        assert len(rows) >= len(texts)
+        for r in rows:
+            assert r.base_sha256 == hashlib.sha256(plain_spans(texts[r.doc_id]).encode()).hexdigest()
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     base = prose(3, 600)
     texts = [base, base.upper(), edited(base, 1, 12), prose(4, 600), None, "", "ka lo", "Ka LO"]

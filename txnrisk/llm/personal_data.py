@@ -1,8 +1,9 @@
 """Personal data in texts: fixed formats, and identifiers learnt from their contexts.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their formats.
-They also seed a search for identifiers of other formats.  A pattern is the word in
-front of an identifier.  Patterns and identifiers form a graph: a pattern is as
+They also seed a search for identifiers of other formats, and so do long random-looking
+keys, which seed the search for secrets.  A pattern is what stands in front of an
+identifier from the last word with a letter on, such as ``password=`` or ``token = "``.  Patterns and identifiers form a graph: a pattern is as
 reliable for a kind as the identifiers that follow it, and an identifier as the best
 of its patterns.  After a few rounds of scoring, words with a digit or @ that follow
 a reliable pattern are personal data of that kind, wherever they stand.
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.storage import saved
-from txnrisk.llm.text import WORD
+from txnrisk.llm.text import GAP
 from txnrisk.session import table
 
 #: Formats of personal data in the order of their kinds.  Possessive repeats and starts
@@ -25,8 +26,12 @@ FORMATS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Words that may be identifiers of another format.
-IDENTIFIER = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9@]*+[0-9@][^ \t\n\x0B\f\r]*+"
+#: Keys that seed secrets: 16 and more letters and digits, some of each.
+SEEDS = {"secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"}
+KINDS = [*FORMATS, *SEEDS]
+#: Words, or their parts after a label, that may be identifiers of another format.
+_EDGE = r" \t\n\x0B\f\r\"'=:,;()<>\[\]"
+IDENTIFIER = rf"(?<![^{_EDGE}])[^{_EDGE}0-9@]*+[0-9@][^{_EDGE}]*+"
 #: Characters in front of an identifier in which its pattern is looked for.
 CONTEXT_CHARS = 40
 #: Rounds of scoring, the score that counts as reliable, and the known identifiers a pattern needs.
@@ -54,7 +59,7 @@ def _matches(texts: DataFrame) -> DataFrame:
 
     A match starts after the texts between matches and the matches before it.
     """
-    formats = {**FORMATS, "": IDENTIFIER}
+    formats = {**FORMATS, **SEEDS, "": IDENTIFIER}
     for i, regex in enumerate(formats.values()):
         texts = texts.withColumns({f"found{i}": F.regexp_extract_all("text", F.lit(regex), F.lit(0))})
         texts = texts.withColumn(f"between{i}", F.when(F.size(f"found{i}") > 0, F.split("text", regex, -1)))
@@ -66,16 +71,18 @@ def _matches(texts: DataFrame) -> DataFrame:
     earlier = F.collect_list(F.concat("before", F.right("value", F.lit(CONTEXT_CHARS)))).over(
         order.rowsBetween(-CONTEXT_CHARS // 2, -1))
     context = F.right(F.concat(F.array_join(earlier, ""), "before"), F.lit(CONTEXT_CHARS))
-    pattern = F.lower(F.regexp_extract(context, rf"({WORD})[ \t\n\x0B\f\r]*$", 1))
+    # From the last word with a letter on; without one, the last word.
+    words = F.regexp_replace(F.lower(context), GAP, " ")
+    pattern = F.rtrim(F.coalesce(F.nullif(F.regexp_extract(words, r"([^ ]*\p{L}[^ \p{L}]*(?: [^ \p{L}]+)* ?)$", 1), F.lit("")),
+                                 F.regexp_extract(words, "([^ ]+) ?$", 1)))
     return (rows.select("row", F.nullif("kind", F.lit("")).alias("kind"), (end - F.char_length("value")).alias("start"),
                         end.alias("end"), "value", pattern.alias("pattern"))
             .where(F.coalesce(_valid(F.col("kind"), F.col("value")), F.lit(True))))
 
 
-def _without_overlaps(spans: DataFrame) -> DataFrame:
-    """Drop the unnamed spans that share a character with a named one."""
+def _without_overlaps(spans: DataFrame, named: Column) -> DataFrame:
+    """Drop the other spans that share a character with a ``named`` one."""
     order = Window.partitionBy("row").orderBy("start", F.col("kind").asc_nulls_last())
-    named = F.col("kind").isNotNull()
     before = F.max(F.when(named, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(named, F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing))
     free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
@@ -115,11 +122,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     # Rows are numbered once in a written table, so repeated rows stay apart.
     text = F.when(F.col("text").rlike("[0-9@]"), F.col("text"))  # nothing is found in the others
     texts = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text")), "texts")
-    spans = saved(_without_overlaps(_matches(texts.where("text is not null"))), "spans")
+    spans = _without_overlaps(_matches(texts.where("text is not null")), F.coalesce(F.col("kind").isin(*FORMATS), F.lit(False)))
+    spans = saved(_without_overlaps(spans, F.col("kind").isNotNull()), "spans")
     learnt = spans.where("kind is null").join(_reliable_patterns(spans), "pattern")
     every = (spans.where("kind is not null").select("row", "kind", "start", "end", F.lit(False).alias("learnt"))
              .union(learnt.select("row", "as_kind", "start", "end", F.lit(True))))
-    span = F.struct("start", F.array_position(F.array(*map(F.lit, FORMATS)), F.col("kind")).alias("rank"), "kind", "end", "learnt")
+    span = F.struct("start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank"), "kind", "end", "learnt")
     found = every.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("found"))
     empty = F.array().cast(found.schema["found"].dataType)
     return texts.select("row", "doc_id").join(found, "row", "left").select("doc_id", F.coalesce("found", empty).alias("found"))
@@ -130,9 +138,14 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, a checksum of the spans found by format, and all spans, for every document."""
-    base = F.filter("found", lambda s: ~s.learnt)
+    """Counts, a checksum of the spans found by the four formats, and all spans, for every document.
+
+    ``n_secret`` counts keys and what stands where keys do, ``n_found`` the spans of all kinds.
+    """
+    base = F.filter("found", lambda s: ~s.learnt & s.kind.isin(*FORMATS))
     count = lambda kind: F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return personal_data(table(spark, data_dir, "documents")).select(
         "doc_id", *map(count, FORMATS), F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"),
-        _listed(F.col("found")).alias("spans"))
+        _listed(F.col("found")).alias("spans"),
+        F.size(F.filter("found", lambda s: s.kind == "secret")).cast("long").alias("n_secret"),
+        F.size("found").cast("long").alias("n_found"))
