@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from txnrisk.llm import (decontaminate, fingerprints, language, language_model, line_dedup, mixing,
-                         near_dedup, personal_data, quality, token_counts)
+                         near_dedup, personal_data, quality, quota_tree, token_counts)
 from txnrisk.llm.text import whole
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -319,7 +319,33 @@ def test_dealing_never_ranks_all_draws_in_one_task(spark):
     ranks = re.findall(r"row_number\(\) windowspecdefinition\(([^,]*),", plan)
     assert ranks and not any(first.endswith(("FIRST", "LAST")) for first in ranks)
     shards = Counter(r.shard for r in dealt.collect())
-    assert len(shards) == 2 ** mixing.LEVELS and set(shards.values()) == {93, 94}
+    assert len(shards) == 2 ** quota_tree.LEVELS and set(shards.values()) == {93, 94}
+
+
+def test_quotas_follow_the_hypergeometric_distribution(spark):
+    good, total, picks, n = 11, 30, 13, 20000
+    found = spark.range(n).select(quota_tree.hypergeometric(
+        *map(mixing.F.lit, (good, total, picks)), (mixing.F.col("id") + 0.5) / n).alias("k")).groupBy("k").count().collect()
+    for r in found:
+        p = math.comb(good, r.k) * math.comb(total - good, picks - r.k) / math.comb(total, picks)
+        assert r["count"] / n == pytest.approx(p, abs=1.1 / n)
+
+
+def test_quotas_add_up_for_every_source_and_shard(spark):
+    counts = {None: 7, "": 1, "a": 3000, "b": 1024} | {f"s{i}": i % 5 + 1 for i in range(600)}
+    table = spark.createDataFrame(list(counts.items()), "source string, n long")
+    rows = quota_tree.shard_quotas(table).collect()
+    by_source, by_shard = Counter(), Counter()
+    for r in rows:
+        by_source[r.source] += r.n
+        by_shard[r.shard] += r.n
+    assert by_source == counts and min(r.n for r in rows) > 0
+    assert len(by_shard) == 32 and max(by_shard.values()) - min(by_shard.values()) <= 1
+    # 3,000 blocks in 32 shards: a random share, near the mean but not the same everywhere.
+    shares = [r.n for r in rows if r.source == "a"]
+    assert len(set(shares)) > 3 and all(60 < n < 130 for n in shares)
+    assert sorted(map(str, rows)) == sorted(map(str, quota_tree.shard_quotas(table.repartition(3)).collect()))
+    assert quota_tree.shard_quotas(table.where("false")).count() == 0
 
 
 def test_empty_tables_and_folds(spark):

@@ -3,14 +3,11 @@
 Each source is cut into blocks by a hash of its documents.  Its quota is a random set
 of blocks whose words add up to the source's target, large blocks being decided on
 first so that small ones can fill what is left; a target above the source's size takes
-whole passes first.  The quotas of all sources are dealt to
-output shards by a splitting tree: at each node a random half of the remaining
-blocks goes to either side, so the counts per source follow a multivariate
-hypergeometric distribution and add up exactly.  A shard then holds disjoint blocks
-of each source, shuffled within the shard.
-
-Only the table of blocks is ever ordered, a range at a time; its size is bounded by
-``BLOCKS`` * 3 rows for each source.
+whole passes first.  A splitting tree then divides the quotas of all sources among the
+output shards (see ``quota_tree``).  Each shard takes its count of blocks from a random
+order of the source's own blocks, and its documents are shuffled within the shard.
+
+Only blocks of one source are ever ordered, at most ``BLOCKS`` * 3 rows.
 """
 
 from __future__ import annotations
@@ -18,16 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnrisk.llm.quota_tree import shard_quotas
 from txnrisk.llm.storage import saved
 from txnrisk.llm.text import WORD, whole
 from txnrisk.session import table
 
 #: Blocks of each source.
 BLOCKS = 1024
-#: The tree has this many levels, so two to that power of output shards.
-LEVELS = 5
-#: Drawn blocks are ranked within two to this power of ranges of their random order.
-RANGE_BITS = 12
 #: Sources weigh this much in the order of their names, repeating; no name comes last.
 WEIGHTS = (5, 2, 1)
 #: No source is taken more often than this.
@@ -103,27 +97,21 @@ def _draws(blocks: DataFrame) -> DataFrame:
 
 
 def _dealt(draws: DataFrame) -> DataFrame:
-    """Give each drawn block an output ``shard`` by halving at random, level by level.
+    """Give each drawn block an output ``shard``.
 
-    One random order serves all levels, because both halves of it are in random order
-    too.  Ranks in it are counted within narrow ranges of the order, each starting after
-    the rows of those before, so no task reads all draws.
+    The quota tree says how many blocks of a source each shard gets; the shards then take
+    that many, one after the other, from a random order of the source's own blocks.
     """
-    draws = saved(draws.withColumn("dice", F.xxhash64(F.lit(10), "source", "block", "pass"))
-                  .withColumn("range", F.shiftright("dice", 64 - RANGE_BITS)), "drawn-blocks")
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = draws.groupBy("range").agg(F.count("*").alias("n")).select(
-        "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
-        F.sum("n").over(Window.partitionBy()).alias("node"))
-    rank = F.row_number().over(Window.partitionBy("range").orderBy("dice", "source", "block", "pass"))
-    dealt = (draws.join(F.broadcast(ranges), "range").withColumn("rank", F.col("before") + rank)
-             .withColumn("shard", F.lit(0)))
-    left = F.floor(F.col("node") / 2)
-    for _ in range(LEVELS):
-        dealt = dealt.withColumn("right", (F.col("rank") > left).cast("int")).withColumns({
-            "shard": 2 * F.col("shard") + F.col("right"), "rank": F.col("rank") - F.col("right") * left,
-            "node": F.when(F.col("right") == 1, F.col("node") - left).otherwise(left)})
-    return dealt.select("source", "block", "pass", "shard")
+    draws = saved(draws, "drawn-blocks")
+    quotas = shard_quotas(draws.groupBy("source").agg(F.count("*").alias("n")))
+    upto = F.sum("n").over(Window.partitionBy("source").orderBy("shard"))
+    ends = (quotas.select("source", F.struct(upto.alias("end"), "shard").alias("quota"))
+            .groupBy("source").agg(F.sort_array(F.collect_list("quota")).alias("quotas")))
+    dice = F.xxhash64(F.lit(10), "source", "block", "pass")
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(dice, "block", "pass"))
+    mine = F.filter("quotas", lambda q: q.end >= F.col("rank"))[0].shard
+    return (_joined(draws.withColumn("rank", rank), ends, ["source"])
+            .select("source", "block", "pass", mine.alias("shard")))
 
 
 def mix_plan(sized: DataFrame) -> DataFrame:
