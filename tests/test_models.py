@@ -117,6 +117,20 @@ def test_drift_triggers_a_compared_retrain(spark, sf001):
     assert report["replaced"]["triggered"] == (new >= old)
 
 
+def test_changed_customers_of_the_following_month_renew_the_model(spark, sf001, tmp_path):
+    from txnrisk.plans import lifecycle
+    # A folder of its own, so that no model of an earlier run is found.
+    for name in ("card_txns", "incoming_txns"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = {r["check"]: r for r in lifecycle.following_month_retrain(spark, str(tmp_path)).collect()}
+    # Customers buy online from desktops more often; the hours and amounts stay the same.
+    assert report["psi:device_type"]["triggered"] and report["psi:transaction_type"]["triggered"]
+    assert not report["psi:is_night"]["triggered"] and not report["psi:amount_log"]["triggered"]
+    # The new fraud pattern escapes the old model.
+    assert report["recent_auc"]["triggered"] and report["replaced"]["triggered"]
+    assert report["new_model_holdout_auc"]["value"] > report["old_model_holdout_auc"]["value"]
+
+
 def test_parallel_search_gives_the_same_leaderboard(spark, shares):
     train, hold = shares
     one, _ = S.search(spark, train, hold, SETTINGS, T.DEFAULT_CANDIDATES, parallelism=1)

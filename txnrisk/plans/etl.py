@@ -29,6 +29,11 @@ def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_TABLE_SCHEMA).parquet(landed_path(data_dir))
 
 
+def read_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw transactions of the month after the landed ones."""
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(data_dir, "incoming_txns.parquet"))
+
+
 def run_etl(raw: DataFrame, out: str, mode: str = "errorifexists", keep: str = "latest") -> None:
     """Clean raw rows and write the partitioned feature table at ``out``."""
     pq.write_processed(C.clean_transactions(raw, keep=keep), out, mode=mode)

@@ -18,13 +18,12 @@ from txnrisk.models.serving import score_requests
 from txnrisk.models.store import load_model, model_exists, save_model
 from txnrisk.operators import metrics as M
 from txnrisk.operators import monitoring as MO
-from txnrisk.operators.clean import clean_rows, clean_transactions, deduplicate
+from txnrisk.operators.clean import clean_rows, clean_transactions, current_table, deduplicate
 from txnrisk.operators.sampling import assign_folds
 from txnrisk.plans import generation as GEN
-from txnrisk.plans.etl import read_landed, run_etl
+from txnrisk.plans.etl import read_incoming, read_landed, run_etl
 from txnrisk.plans.training import (SEARCH_PARALLELISM, SEED, SETTINGS, current, holdout_split,
                                     labelled, registered_name, registry, shares)
-from txnrisk.schemas import RAW_TABLE_SCHEMA
 from txnrisk.session import cut_lineage, path_exists, run_dir, table
 from txnrisk.sources import parquet as pq
 
@@ -107,7 +106,39 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
     cur = current(spark, data_dir).filter(F.col("timestamp").isNotNull()
                                           & (F.col("timestamp") <= F.lit(now)))
     at = F.to_timestamp(F.lit(cutoff))
-    cur = cut_lineage(cur.withColumn("_period", F.when(F.col("timestamp") < at, "baseline").otherwise("incoming")))
+    cur = cur.withColumn("_period", F.when(F.col("timestamp") < at, "baseline").otherwise("incoming"))
+    return retrain_on_drift(spark, cur, registered_name(data_dir, "drift_watched_model"),
+                            psi_limit, auc_floor, recent_days)
+
+
+def following_month_retrain(spark: SparkSession, data_dir: str, psi_limit: float = 0.2,
+                            auc_floor: float = 0.75, recent_days: int = 7) -> DataFrame:
+    """Watch the month after the training data and renew the model when customers or fraud change.
+
+    The serving model learns from all landed transactions; the incoming traffic is the
+    table of the following month.  Monitors, retraining and report are those of
+    ``retrain_on_drift``.
+    """
+    def period(raw: DataFrame, name: str) -> DataFrame:
+        # No real event happens after the latest arrival; rows dated later have a damaged time.
+        now = F.lit(raw.agg(F.max("ingested_at")).first()[0])
+        return current_table(raw).filter(F.col("timestamp") <= now).withColumn("_period", F.lit(name))
+
+    both = period(read_landed(spark, data_dir), "baseline").unionByName(
+        period(read_incoming(spark, data_dir), "incoming"))
+    return retrain_on_drift(spark, both, registered_name(data_dir, "monthly_watched_model"),
+                            psi_limit, auc_floor, recent_days)
+
+
+def retrain_on_drift(spark: SparkSession, cur: DataFrame, name: str, psi_limit: float,
+                     auc_floor: float, recent_days: int) -> DataFrame:
+    """Compare the incoming with the baseline rows of ``cur`` and renew the model ``name`` if they drifted.
+
+    ``cur`` is a processed table with ``_period``, 'baseline' or 'incoming'.  Without a
+    saved model, one is trained on the baseline first.  See ``drift_triggered_retrain``
+    for the monitors and the report.
+    """
+    cur = cut_lineage(cur)
     periods = {p: cur.filter(F.col("_period") == p).select("transaction_id", "is_fraud", *BASE_COLUMNS)
                for p in ("baseline", "incoming")}
     base, incoming = periods["baseline"], periods["incoming"]
@@ -116,7 +147,6 @@ def drift_triggered_retrain(spark: SparkSession, data_dir: str, cutoff: str = "2
     checks = [(f"psi:{r['feature']}", None if r["psi"] is None else float(r["psi"]), psi_limit, bool(r["drifted"]))
               for r in psi.orderBy("feature").collect()]
 
-    name = registered_name(data_dir, "drift_watched_model")
     if not model_exists(spark, registry(spark), name):
         label_rows = _smaller_label(base)
         if label_rows < MIN_LABEL_ROWS:
@@ -226,7 +256,7 @@ def training_window_backtest(spark: SparkSession, data_dir: str, weeks=BACKTEST_
     per week and history: week, history ('all', 'recent', 'frozen': the first week's
     model), training_rows, test_rows, frauds and auc.
     """
-    later = spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(data_dir, "incoming_txns.parquet"))
+    later = read_incoming(spark, data_dir)
     raw = read_landed(spark, data_dir).unionByName(later).dropDuplicates(["transaction_id", "ingested_at"])
     # A row is the latest of its id from its arrival until the next one.
     arrivals = Window.partitionBy("transaction_id").orderBy("ingested_at")

@@ -30,9 +30,8 @@ from txnrisk.operators import metrics as M
 from txnrisk.operators.clean import current_table, deduplicate
 from txnrisk.operators.requests import parse_bodies, request_columns, validate_requests
 from txnrisk.operators.sampling import assign_folds, stratified_split
-from txnrisk.plans.etl import landed_path, read_landed, run_etl
+from txnrisk.plans.etl import landed_path, read_incoming, read_landed, run_etl
 from txnrisk.plans.monitoring import judged_requests
-from txnrisk.schemas import RAW_TABLE_SCHEMA
 from txnrisk.session import cut_lineage, run_dir, shared_dir, table
 from txnrisk.sources.parquet import read_processed
 
@@ -120,8 +119,8 @@ def search_winner(spark: SparkSession, raw: DataFrame, candidates=T.DEFAULT_CAND
 
 def renewed_model(spark: SparkSession, data_dir: str):
     """A model trained like the saved one, on the following month's transactions too."""
-    later = spark.read.schema(RAW_TABLE_SCHEMA).parquet(os.path.join(data_dir, "incoming_txns.parquet"))
-    return search_winner(spark, read_landed(spark, data_dir).unionByName(later))[2], SETTINGS
+    both = read_landed(spark, data_dir).unionByName(read_incoming(spark, data_dir))
+    return search_winner(spark, both)[2], SETTINGS
 
 
 def saved_model(spark: SparkSession, data_dir: str):
