@@ -209,22 +209,66 @@ def test_fingerprints_estimate_shared_shingles(spark):
         assert near[a, b] == pytest.approx(len(sets[0] & sets[1]) / len(sets[0] | sets[1]), abs=0.13)
 
 
-def test_backoff_model_adds_up_to_one(spark):
-    texts = [prose(i, 40) for i in range(40)] + [None, "", "Only once", "Only once"]
-    docs = table_of(spark, texts).selectExpr("doc_id as doc", "text")
-    model = language_model.fit(docs)
-    n = {r.word: r.n_word for r in model.words.collect()}
-    p = {w: (c + 1) / (model.tokens + model.types + 1) for w, c in n.items()}
-    contexts = {r.context: r for share in model.contexts for r in share.collect()}
-    seen = {}
-    for r in (r for share in model.pairs for r in share.collect()):
-        seen.setdefault(r.context, {})[r.word] = r.left / contexts[r.context].total
-    for context, after in seen.items():
-        unseen = 1 - sum(p[w] for w in after)
-        assert sum(after.values()) + 10 ** contexts[context].log_rest * unseen == pytest.approx(1)
-    scores = {r.doc: r for r in language_model.score(docs, model).collect()}
-    assert len(scores) == len(texts) and scores[40].n_tokens == 1 and scores[0].n_tokens == 41
-    assert scores[40].base_score == pytest.approx(math.log10(p[language_model.END]))
+def katz_by_hand(texts, held):
+    """Scores of texts under the back-off model in plain Python, and its probability of a word after a context."""
+    order, low = language_model.ORDER, lambda t: re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")
+    streams = [["<s>", *re.findall(r"[^\x20\x09-\x0D]+", low(t)), "</s>"] for t in texts]
+    n = [Counter(tuple(s[i - k + 1:i + 1]) for s, h in zip(streams, held) if not h for i in range(k - 1, len(s)))
+         for k in range(1, order + 1)]
+    n[0].pop(("<s>",), None)
+    every = sum(n[0].values()) + len(n[0]) + 1
+    kept = [language_model.discounts(Counter(c.values())) for c in n]
+    after = {}
+    for gram in (g for c in n[1:] for g in c):
+        after.setdefault(gram[:-1], []).append(gram[-1])
+
+    def left(gram):
+        c = n[len(gram) - 1][gram]
+        return c * kept[len(gram) - 1][c - 1] if c <= language_model.DISCOUNTED else c - language_model.RESERVE
+
+    def p(context, word):
+        if not context:
+            return (n[0][word,] + 1) / every
+        if context not in after:
+            return p(context[1:], word)
+        total = sum(n[len(context)][*context, w] for w in after[context])
+        if word in after[context]:
+            return left((*context, word)) / total
+        lost = 1 - sum(left((*context, w)) for w in after[context]) / total
+        return lost / (1 - sum(p(context[1:], w) for w in after[context])) * p(context[1:], word)
+
+    scores = [sum(math.log10(p(tuple(s[max(0, i - order + 1):i]), s[i])) for i in range(1, len(s))) for s in streams]
+    base = [sum(math.log10(p((), w)) for w in s[1:]) for s in streams]
+    return scores, base, [sum(n[0][w,] > 0 for w in s[1:]) for s in streams], p, after, [w for w, in n[0]]
+
+
+@pytest.mark.parametrize("part_keys", [50, 2_000_000])
+def test_backoff_scores_match_plain_python(spark, monkeypatch, part_keys):
+    monkeypatch.setattr(language_model, "PART_KEYS", part_keys)
+    texts = [prose(i, 40 + i) for i in range(60)] + ["ka lo mi " * 30] * 3
+    texts += [None, "", " \t\n", "Only once", "only ONCE", "never seen before", "kaban", "É é kaban"]
+    held = [i % 4 == 1 for i in range(len(texts))]
+    rows = [(i, t, h) for i, (t, h) in enumerate(zip(texts, held))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5)
+    scores, base, known, p, after, words = katz_by_hand(texts, held)
+    for context in list(after)[::20]:
+        # All words after a context, and one word that was never learnt, add up to one.
+        assert sum(p(context, w) for w in [*words, "?"]) == pytest.approx(1)
+    found = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
+    assert len(found) == len(texts)
+    for i, r in found.items():
+        assert (r.held_out, r.n_tokens, r.n_known) == (held[i], len((texts[i] or "").split()) + 1, known[i])
+        assert r.base_score == pytest.approx(base[i]) and r.score == pytest.approx(scores[i])
+
+
+def test_backoff_scores_without_learnt_texts_and_with_repeated_ids(spark):
+    schema = "doc_id long, text string, held_out boolean"
+    rows = [(1, "ka lo", True), (1, "ka lo", True), (None, "mi", None)]
+    assert language_model.score_texts(spark.createDataFrame([], schema)).count() == 0
+    held = language_model.score_texts(spark.createDataFrame(rows[:2], schema)).collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens, r.score) for r in held] == [(3, 0, 0, 0.0)] * 2
+    assert {(r.doc_id, r.n_tokens, r.n_known) for r in language_model.score_texts(
+        spark.createDataFrame(rows, schema)).collect()} == {(1, 3, 1), (None, 2, 2)}
 
 
 def test_texts_without_letters_have_no_language(spark):

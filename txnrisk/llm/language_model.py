@@ -1,92 +1,117 @@
-"""Log probabilities of texts under a Katz back-off model of word pairs.
+"""Log probabilities of texts under a Katz back-off model of up to three words.
 
-Counts of pairs up to five are discounted by the Good-Turing rule; what a context
-loses is given to the words never seen after it, in proportion to their own
-probability, so that all words after a context add up to one.  Words and pairs
-travel as 64-bit hashes and are counted once per document before any shuffle.
+Sequences seen up to five times are discounted by the Good-Turing rule.  What a context
+loses is given to the words never seen after it, in proportion to their probability
+after the context without its first word, so that all words after a context add up to one.
 
-Over half of all word pairs of a corpus are distinct, so one shuffle of them all would
-take several times the corpus on disk.  Pairs are therefore counted and looked up in
-``PASSES`` passes over the texts, each for one share of the contexts.
+Texts are cut into words once and stored as blocks of a few megabytes.  For each length
+of sequence, blocks send their distinct sequences as hashes and are told how often the
+learning texts have them (``shared_sums``), so a frequent word or pair costs one entry a
+block.  The last step scores each block from these counts alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.shared_sums import ANSWERS, ASKS, answer, answers, ask, numbers
 from txnrisk.llm.storage import saved
-from txnrisk.llm.text import fold, whole
-from txnrisk.llm.words import slices, word_bounds, word_hashes
+from txnrisk.llm.text import fold
+from txnrisk.llm.words import mix, slices, word_bounds, word_hashes
 from txnrisk.session import table
 
-#: Pair counts above this are reliable and not discounted.
-DISCOUNTED = 5
-#: Shares of the contexts, each counted, stored and looked up in a pass of its own.
-PASSES = 6
+#: Words in the longest sequences.
+ORDER = 3
+#: Sequence counts above this are reliable: they lose only ``RESERVE`` occurrences, so
+#: that every context leaves something to unseen words.
+DISCOUNTED, RESERVE = 5, 0.1
+#: Sequences that one task adds up, about.
+PART_KEYS = 2_000_000
 #: Documents of this one of seven folds are scored but not learnt from.
 HELD_OUT_FOLD, FOLDS = 2, 7
 
 #: Hashes that stand for the edges of a text.
 START, END = 1, 2
 
+BLOCKS = "doc_id array<long>, held binary, sizes binary, words binary, codes binary, length long, learnt long"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
-def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For each slice: first row, number of rows, word hashes with END after each text, and their rows."""
-    for first, data, offsets in slices(column):
-        starts, ends, rows = word_bounds(data, offsets)
-        n = len(offsets) - 1
-        last = np.searchsorted(rows, np.arange(n), side="right")
-        yield first, n, np.insert(word_hashes(data, starts, ends), last, END), np.insert(rows, last, np.arange(n))
 
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as codes into the block's own list of word hashes."""
     for batch in batches:
-        for _, _, words, _ in _tokens(batch.column("text")):
-            found, n = np.unique(words, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
+        for first, data, offsets in slices(batch.column("text")):
+            starts, ends, rows = word_bounds(data, offsets)
+            n = len(offsets) - 1
+            sizes = np.bincount(rows, minlength=n) + 2
+            after = np.cumsum(sizes)
+            stream = np.zeros(after[-1], np.uint64)
+            stream[after - sizes], stream[after - 1] = START, END
+            stream[stream == 0] = word_hashes(data, starts, ends)
+            words, codes = np.unique(stream, return_inverse=True)
+            held = batch.column("held_out").slice(first, n).to_numpy(zero_copy_only=False).astype(bool)
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), batch.column("doc_id").slice(first, n).cast("int64")),
+                 *(pa.array([x.tobytes()], pa.binary()) for x in (held, sizes, words, codes.astype(np.uint32))),
+                 pa.array([len(stream)]), pa.array([int((sizes[~held] - 1).sum())])],
+                names=["doc_id", "held", "sizes", "words", "codes", "length", "learnt"])
+
+
+class _Block:
+    """The word sequences of one block, by the position of their last word."""
+
+    def __init__(self, blocks: pa.Table | pa.RecordBatch, row: int = 0):
+        get = lambda name, dtype: np.frombuffer(blocks.column(name)[row].as_buffer(), dtype)
+        self.id = blocks.column("block")[row].as_py()
+        self.held, self.sizes = get("held", np.bool_), get("sizes", np.int64)
+        stream = get("words", np.uint64)[get("codes", np.uint32)]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.place = np.arange(len(stream)) - np.repeat(self.starts, self.sizes)
+        self.hashes = {1: stream}
+        for k in range(2, ORDER + 1):
+            self.hashes[k] = np.zeros_like(stream)
+            self.hashes[k][1:] = mix(mix(self.hashes[k - 1][:-1], k) + stream[1:], k)
+
+    def distinct(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Positions with ``k`` words; distinct sequences, a position of each, and which one each position has."""
+        where = np.flatnonzero(self.place >= k - 1)
+        keys, first, at = np.unique(self.hashes[k][where], return_index=True, return_inverse=True)
+        return where, keys, where[first], at
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    return np.concatenate((np.zeros(1, values.dtype), values[:-1]))
+
+
+def _ask_counts(k: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                block = _Block(batch, row)
+                where, keys, _, at = block.distinct(k)
+                learn = np.repeat(~block.held, block.sizes)[where]
+                yield from ask(f"count {k}", block.id, keys, np.bincount(at, learn, len(keys)), parts)
+    return counts
 
 
-def _pairs_of(share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, n, words, rows in _tokens(batch.column("text")):
-                context = np.append(np.uint64(START), words[:-1])
-                context[np.append(True, rows[1:] != rows[:-1])] = START
-                mine = context % np.uint64(PASSES) == share
-                words, context, rows = words[mine], context[mine], rows[mine]
-                order = np.lexsort((words, context, rows))
-                words, context, rows = words[order], context[order], rows[order]
-                new = np.ones(len(rows), bool)
-                new[1:] = (words[1:] != words[:-1]) | (context[1:] != context[:-1]) | (rows[1:] != rows[:-1])
-                at = np.flatnonzero(new)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").slice(first, n).take(pa.array(rows[at])),
-                     pa.array(context[at].view(np.int64)), pa.array(words[at].view(np.int64)),
-                     pa.array(np.diff(np.append(at, len(rows))))], names=["doc", "context", "word", "n"])
-    return pairs
-
-
-def word_pairs(docs: DataFrame, share: int) -> DataFrame:
-    """Each distinct pair of neighbouring words of a text with its count, for one share of the contexts.
-
-    ``docs`` has doc (long) and text; every text ends with END.
-    """
-    pairs = docs.select("doc", whole("text").alias("text")).mapInArrow(
-        _pairs_of(share), "doc long, context long, word long, n long")
-    return pairs.where("context is not null and word is not null")
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many distinct sequences were learnt once, twice and so on; the last class has all higher counts."""
+    for batch in batches:
+        for sums, mine in zip(numbers(batch.column("sums"), np.float64), numbers(batch.column("mine"), np.bool_)):
+            found = np.bincount(np.minimum(sums[mine], DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
+            yield pa.RecordBatch.from_arrays([pa.array(range(1, len(found))), pa.array(found[1:])], names=["n", "found"])
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
-    """Share that a pair seen 1 .. DISCOUNTED times keeps, by Good-Turing.
+    """Share that a sequence seen 1 .. DISCOUNTED times keeps, by Good-Turing.
 
-    Where there are too few pairs for a share between 0 and 1, half an occurrence is taken.
+    Where there are too few sequences for a share between 0 and 1, half an occurrence is taken.
     """
     n = [0.0] + [float(counts_of_counts.get(r, 0)) for r in range(1, DISCOUNTED + 2)]
     kept = []
@@ -97,91 +122,98 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     return kept
 
 
-@dataclass
-class BackoffModel:
-    """Stored tables of a fitted model.
+class _Counted:
+    """A block with the learnt counts of its sequences.
 
-    ``pairs`` (context, word, n_word, left: the discounted count) and ``contexts``
-    (context, total, log_rest: weight of unseen words) have one table for each share of
-    the contexts.  ``words`` has word and n_word.  ``tokens`` and ``types`` count the
-    training text.
+    ``n[k]`` is the count at each position, ``left[k]`` what the discount leaves of it and
+    ``total[k]`` the count of the context, so left / total is the probability of a seen word.
     """
 
-    pairs: list[DataFrame]
-    contexts: list[DataFrame]
-    words: DataFrame
-    tokens: int
-    types: int
-
-    def word_p(self, n_word: Column) -> Column:
-        """Probability of a word by its own count; all words unseen in training share one more type."""
-        return (n_word + 1) / (self.tokens + self.types + 1)
-
-
-def fit(docs: DataFrame) -> BackoffModel:
-    """Learn from the texts of ``docs`` (doc, text)."""
-    words = saved(docs.select(whole("text").alias("text")).mapInArrow(_word_counts, "word long, n long")
-                  .groupBy("word").agg(F.sum("n").alias("n_word")), "word-counts")
-    tokens, types = words.agg(F.coalesce(F.sum("n_word"), F.lit(0)), F.count("*")).first()
-    counts = [saved(word_pairs(docs, share).groupBy("context", "word").agg(F.sum("n").alias("n")).join(words, "word"),
-                    "pair-counts") for share in range(PASSES)]
-    few = (reduce(DataFrame.union, [c.select("n") for c in counts]).where(F.col("n") <= DISCOUNTED + 1)
-           .groupBy("n").count().collect())
-    kept = F.array(*map(F.lit, discounts({r["n"]: r["count"] for r in few})))
-    left = F.col("n") * F.coalesce(F.get(kept, (F.col("n") - 1).cast("int")), F.lit(1.0))
-    model = BackoffModel([c.withColumn("left", left) for c in counts], [], words, tokens, types)
-    for pairs in model.pairs:
-        # A context without discounted pairs gives half an occurrence to unseen words.
-        sums = pairs.groupBy("context").agg(
-            (F.sum("n") + F.when(F.min("n") > DISCOUNTED, 0.5).otherwise(0.0)).alias("total"),
-            F.sum("left").alias("left"), F.sum(model.word_p(F.col("n_word"))).alias("seen_p"))
-        model.contexts.append(saved(sums.select("context", "total", F.log10(
-            (1 - F.col("left") / F.col("total")) / F.greatest(1 - F.col("seen_p"), F.lit(1e-12))).alias("log_rest")),
-            "contexts"))
-    return model
-
-
-def _share_scores(docs: DataFrame, model: BackoffModel, share: int) -> DataFrame:
-    """What the pairs of one share of the contexts add to each ``doc``."""
-    asked = word_pairs(docs, share)
-    contexts = model.contexts[share]
-    known = model.pairs[share].join(contexts, "context").select(
-        "context", "word", "n_word", F.log10(F.col("left") / F.col("total")).alias("log_p"))
-    # Pairs are distinct, so the hashed side is spread evenly and needs no sorting.
-    known = known.hint("shuffle_hash")
-    seen = asked.join(known, ["context", "word"]).select("doc", "word", "n", "n_word", "log_p")
-    rest = (asked.join(known, ["context", "word"], "left_anti").join(model.words, "word", "left")
-            .join(contexts, "context", "left").withColumn("n_word", F.coalesce("n_word", F.lit(0))))
-    rest = rest.select("doc", "word", "n", "n_word", (
-        F.log10(model.word_p(F.col("n_word"))) + F.coalesce("log_rest", F.lit(0.0))).alias("log_p"))
-    return seen.union(rest).groupBy("doc").agg(
-        F.sum(F.when(F.col("word") == END, F.col("n")).otherwise(0)).alias("copies"), F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("n_word") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.log10(model.word_p(F.col("n_word")))).alias("base_score"),
-        F.sum(F.col("n") * F.col("log_p")).alias("score"))
-
-
-def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
-    """Per ``doc`` of ``docs`` (doc, text): n_tokens, n_known, base_score (words alone) and score (back-off model).
-
-    Rows with one ``doc`` are copies of a text; each of them has these values.
+    def __init__(self, block: _Block, told: pa.Table, kept: dict[int, list[float]], all_words: float):
+        self.n, self.left, self.total, self.own = {}, {}, {}, {}
+        for k in range(1, ORDER + 1):
+            where, _, first, at = block.distinct(k)
+            (sums,), mine = answer(told, f"count {k}")
+            self.n[k] = n = np.zeros(len(block.place))
+            n[where] = sums[at]
+            self.own[k] = first[mine & (sums > 0)]
+            if k == 1:
+                self.left[k], self.total[k] = n + 1, np.full(len(n), all_words)
+            else:
+                shares = np.array([0.0, *kept[k]])
+                few = np.minimum(n, DISCOUNTED).astype(np.int64)
+                self.left[k] = np.where(n > DISCOUNTED, n - RESERVE, n * shares[few])
+                self.total[k] = _before(self.n[k - 1])
+
+    def open(self, block: _Block, k: int) -> np.ndarray:
+        """Positions whose context is known but never had this word after it."""
+        return np.flatnonzero((block.place >= k - 1) & (self.n[k] == 0) & (self.total[k] > 0))
+
+
+def _ask_rests(kept: dict[int, list[float]], all_words: float, parts: int) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Send what each context lost and what its seen words have without its first word; ask for open contexts."""
+    def rests(blocks: pa.Table, told: pa.Table) -> pa.Table:
+        block = _Block(blocks)
+        counted, out = _Counted(block, told, kept, all_words), []
+        for k in range(2, ORDER + 1):
+            own, context = counted.own[k], _before(block.hashes[k - 1])
+            keys, at = np.unique(context[own], return_inverse=True)
+            given = [np.bincount(at, x[own], len(keys)) for x in (counted.n[k] - counted.left[k], counted.left[k - 1])]
+            out += ask(f"rest {k}", block.id, keys, np.stack(given), parts, wanted=False)
+            asked = np.unique(context[counted.open(block, k)])
+            out += ask(f"rest {k}", block.id, asked, np.zeros((2, len(asked))), parts)
+        return pa.Table.from_batches(out)
+    return rests
+
+
+def _score(kept: dict[int, list[float]], all_words: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def scores(blocks: pa.Table, told: pa.Table) -> pa.Table:
+        block = _Block(blocks)
+        counted = _Counted(block, told, kept, all_words)
+        base = np.log10(counted.left[1] / all_words)
+        log_p = base.copy()
+        for k in range(2, ORDER + 1):
+            seen, open_ = np.flatnonzero(counted.n[k] > 0), counted.open(block, k)
+            _, at = np.unique(_before(block.hashes[k - 1])[open_], return_inverse=True)
+            lost, lower = answer(told, f"rest {k}", 2)[0][:, at]
+            unseen = 1 - lower / counted.total[k - 1][open_]
+            log_p[open_] += np.log10(lost / counted.total[k][open_] / np.maximum(unseen, 1e-12))
+            log_p[seen] = np.log10(counted.left[k][seen] / counted.total[k][seen])
+        word = block.place > 0
+        by_doc = lambda x: pa.array(np.add.reduceat(np.where(word, x, 0), block.starts))
+        return pa.table({
+            "doc_id": blocks["doc_id"].combine_chunks().flatten(), "held_out": pa.array(block.held),
+            "n_tokens": pa.array(block.sizes - 1), "n_known": by_doc((counted.n[1] > 0).astype(np.int64)),
+            "base_score": by_doc(base), "score": by_doc(log_p)})
+    return scores
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
+    """Learn from the rows of ``docs`` (doc_id, text, held_out) that are not held out, and score all rows.
+
+    Returns one row per input row: doc_id, held_out, n_tokens (words and one end), n_known
+    (tokens that were learnt), train_tokens, base_score (words alone) and score (back-off
+    model), both log10 probabilities.  A null or empty text is one end token.
     """
-    shares = [saved(_share_scores(docs, model, share), "share-scores") for share in range(PASSES)]
-    one = lambda total: F.sum(total) / F.sum("copies")
-    return reduce(DataFrame.union, shares).groupBy("doc").agg(
-        one("n_tokens").cast("long").alias("n_tokens"), one("n_known").cast("long").alias("n_known"),
-        one("base_score").alias("base_score"), one("score").alias("score"))
+    docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    blocks = saved(docs.mapInArrow(_encode, BLOCKS).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
+    length, tokens = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("length", "learnt"))).first()
+    parts = length // PART_KEYS + 1
+    told = [saved(answers(blocks.select("block", "held", "sizes", "words", "codes").mapInArrow(_ask_counts(k, parts), ASKS)),
+                  "sequence-counts") for k in range(1, ORDER + 1)]
+    found = [{r["n"]: r["found"] for r in t.select("sums", "mine").mapInArrow(_frequencies, "n long, found long")
+              .groupBy("n").agg(F.sum("found").alias("found")).collect()} for t in told]
+    types = sum(found[0].values()) - (tokens > 0)  # the mark before each text is no word
+    kept = {k: discounts(found[k - 1]) for k in range(2, ORDER + 1)}
+    all_words = float(tokens + types + 1)
+
+    with_answers = lambda: blocks.groupBy("block").cogroup(reduce(DataFrame.union, told).groupBy("block"))
+    told.append(saved(answers(with_answers().applyInArrow(_ask_rests(kept, all_words, parts), ASKS)), "context-rests"))
+    return (with_answers().applyInArrow(_score(kept, all_words), SCORES)
+            .withColumn("train_tokens", F.lit(tokens).cast("long")))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model of all documents outside the held-out fold.
-
-    A null or empty text is one end token.  Repeated rows are scored one by one.
-    """
-    docs = table(spark, data_dir, "documents").select(
-        "doc_id", "text", (fold("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"),
-        F.xxhash64("doc_id", "text").alias("doc"))
-    model = fit(docs.where("not held_out"))
-    return docs.select("doc", "doc_id", "held_out").join(score(docs, model), "doc").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    """Score every document with a model of all documents outside the held-out fold."""
+    docs = table(spark, data_dir, "documents")
+    return score_texts(docs.select("doc_id", "text", (fold("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out")))
