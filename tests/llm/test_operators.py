@@ -242,7 +242,7 @@ def katz_by_hand(texts, held):
     return scores, base, [sum(n[0][w,] > 0 for w in s[1:]) for s in streams], p, after, [w for w, in n[0]]
 
 
-@pytest.mark.parametrize("part_keys", [50, 2_000_000])
+@pytest.mark.parametrize("part_keys", [50, 1_000_000])
 def test_backoff_scores_match_plain_python(spark, monkeypatch, part_keys):
     monkeypatch.setattr(language_model, "PART_KEYS", part_keys)
     texts = [prose(i, 40 + i) for i in range(60)] + ["ka lo mi " * 30] * 3

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shared_sums import ANSWERS, ASKS, answer, answers, ask, numbers
+from txnrisk.llm.shared_sums import ASKS, answer, answers, ask, one_of_each, pack, pack_keys, told, unpack, unpack_keys
 from txnrisk.llm.storage import saved
 from txnrisk.llm.text import fold
 from txnrisk.llm.words import mix, slices, word_bounds, word_hashes
@@ -30,9 +30,11 @@ from txnrisk.session import table
 ORDER = 3
 #: Sequence counts above this are reliable: they lose only ``RESERVE`` occurrences, so
 #: that every context leaves something to unseen words.
-DISCOUNTED, RESERVE = 5, 0.1
+DISCOUNTED, RESERVE = 5, 0.125
+#: Discounts are whole multiples of one in ``STEPS``, so that sums are exact in any order.
+STEPS = 1024
 #: Sequences that one task adds up, about.
-PART_KEYS = 2_000_000
+PART_KEYS = 1_000_000
 #: Documents of this one of seven folds are scored but not learnt from.
 HELD_OUT_FOLD, FOLDS = 2, 7
 
@@ -58,7 +60,8 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = batch.column("held_out").slice(first, n).to_numpy(zero_copy_only=False).astype(bool)
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), batch.column("doc_id").slice(first, n).cast("int64")),
-                 *(pa.array([x.tobytes()], pa.binary()) for x in (held, sizes, words, codes.astype(np.uint32))),
+                 *(pa.array([x], pa.binary()) for x in (
+                     pack(held), pack(sizes), pack_keys(words), pack(codes.astype(np.uint32)))),
                  pa.array([len(stream)]), pa.array([int((sizes[~held] - 1).sum())])],
                 names=["doc_id", "held", "sizes", "words", "codes", "length", "learnt"])
 
@@ -67,10 +70,11 @@ class _Block:
     """The word sequences of one block, by the position of their last word."""
 
     def __init__(self, blocks: pa.Table | pa.RecordBatch, row: int = 0):
-        get = lambda name, dtype: np.frombuffer(blocks.column(name)[row].as_buffer(), dtype)
-        self.id = blocks.column("block")[row].as_py()
-        self.held, self.sizes = get("held", np.bool_), get("sizes", np.int64)
-        stream = get("words", np.uint64)[get("codes", np.uint32)]
+        value = lambda name: blocks.column(name)[row]
+        self.id = value("block").as_py()
+        self.held, self.sizes = unpack(value("held"), np.bool_), unpack(value("sizes"), np.int64)
+        self.words, self.codes = unpack_keys(value("words")), unpack(value("codes"), np.uint32)
+        stream = self.words[self.codes]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.place = np.arange(len(stream)) - np.repeat(self.starts, self.sizes)
         self.hashes = {1: stream}
@@ -78,11 +82,12 @@ class _Block:
             self.hashes[k] = np.zeros_like(stream)
             self.hashes[k][1:] = mix(mix(self.hashes[k - 1][:-1], k) + stream[1:], k)
 
-    def distinct(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Positions with ``k`` words; distinct sequences, a position of each, and which one each position has."""
+    def distinct(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions with ``k`` words, their distinct sequences, and which one each position has."""
         where = np.flatnonzero(self.place >= k - 1)
-        keys, first, at = np.unique(self.hashes[k][where], return_index=True, return_inverse=True)
-        return where, keys, where[first], at
+        if k == 1:
+            return where, self.words, self.codes
+        return where, *np.unique(self.hashes[k][where], return_inverse=True)
 
 
 def _before(values: np.ndarray) -> np.ndarray:
@@ -90,21 +95,24 @@ def _before(values: np.ndarray) -> np.ndarray:
 
 
 def _ask_counts(k: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ask how often the learnt texts and the held-out ones have each sequence of ``k`` words."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 block = _Block(batch, row)
-                where, keys, _, at = block.distinct(k)
-                learn = np.repeat(~block.held, block.sizes)[where]
-                yield from ask(f"count {k}", block.id, keys, np.bincount(at, learn, len(keys)), parts)
+                where, keys, at = block.distinct(k)
+                held = np.repeat(block.held, block.sizes)[where]
+                uses = np.stack([np.bincount(at, x, len(keys)) for x in (~held, held)])
+                yield from ask(f"count {k}", block.id, keys, uses, parts)
     return counts
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many distinct sequences were learnt once, twice and so on; the last class has all higher counts."""
     for batch in batches:
-        for sums, mine in zip(numbers(batch.column("sums"), np.float64), numbers(batch.column("mine"), np.bool_)):
-            found = np.bincount(np.minimum(sums[mine], DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
+        for sums, mine in zip(batch.column("sums"), batch.column("mine")):
+            (count, _), mine = told(sums, mine, 2)
+            found = np.bincount(np.minimum(count[mine], DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
             yield pa.RecordBatch.from_arrays([pa.array(range(1, len(found))), pa.array(found[1:])], names=["n", "found"])
 
 
@@ -118,7 +126,8 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     for r in range(1, DISCOUNTED + 1):
         tail = (DISCOUNTED + 1) * n[-1] / n[1] if n[1] else 1.0
         share = ((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail) if n[r] and tail < 1 else 0.0
-        kept.append(share if 0 < share < 1 else (r - 0.5) / r)
+        share = round(share * STEPS) / STEPS
+        kept.append(share if 0 < share < 1 else round((r - 0.5) / r * STEPS) / STEPS)
     return kept
 
 
@@ -127,16 +136,21 @@ class _Counted:
 
     ``n[k]`` is the count at each position, ``left[k]`` what the discount leaves of it and
     ``total[k]`` the count of the context, so left / total is the probability of a seen word.
+    ``own[k]`` has a position of each learnt sequence that falls to this block and whose
+    context held-out texts have too; only they meet words not seen after a context.
     """
 
-    def __init__(self, block: _Block, told: pa.Table, kept: dict[int, list[float]], all_words: float):
+    def __init__(self, block: _Block, sums: pa.Table, kept: dict[int, list[float]], all_words: float):
         self.n, self.left, self.total, self.own = {}, {}, {}, {}
+        asked = np.zeros(len(block.place))
         for k in range(1, ORDER + 1):
-            where, _, first, at = block.distinct(k)
-            (sums,), mine = answer(told, f"count {k}")
+            where, keys, at = block.distinct(k)
+            (count, held), mine = answer(sums, f"count {k}", 2)
             self.n[k] = n = np.zeros(len(block.place))
-            n[where] = sums[at]
-            self.own[k] = first[mine & (sums > 0)]
+            n[where] = count[at]
+            own = where[one_of_each(at, len(keys))[mine & (count > 0)]]
+            self.own[k] = own[_before(asked)[own] > 0]
+            asked[where] = held[at]
             if k == 1:
                 self.left[k], self.total[k] = n + 1, np.full(len(n), all_words)
             else:
@@ -152,9 +166,9 @@ class _Counted:
 
 def _ask_rests(kept: dict[int, list[float]], all_words: float, parts: int) -> Callable[..., Iterator[pa.RecordBatch]]:
     """Send what each context lost and what its seen words have without its first word; ask for open contexts."""
-    def rests(blocks: pa.Table, told: pa.Table) -> pa.Table:
+    def rests(blocks: pa.Table, sums: pa.Table) -> pa.Table:
         block = _Block(blocks)
-        counted, out = _Counted(block, told, kept, all_words), []
+        counted, out = _Counted(block, sums, kept, all_words), []
         for k in range(2, ORDER + 1):
             own, context = counted.own[k], _before(block.hashes[k - 1])
             keys, at = np.unique(context[own], return_inverse=True)
@@ -167,15 +181,15 @@ def _ask_rests(kept: dict[int, list[float]], all_words: float, parts: int) -> Ca
 
 
 def _score(kept: dict[int, list[float]], all_words: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def scores(blocks: pa.Table, told: pa.Table) -> pa.Table:
+    def scores(blocks: pa.Table, sums: pa.Table) -> pa.Table:
         block = _Block(blocks)
-        counted = _Counted(block, told, kept, all_words)
+        counted = _Counted(block, sums, kept, all_words)
         base = np.log10(counted.left[1] / all_words)
         log_p = base.copy()
         for k in range(2, ORDER + 1):
             seen, open_ = np.flatnonzero(counted.n[k] > 0), counted.open(block, k)
             _, at = np.unique(_before(block.hashes[k - 1])[open_], return_inverse=True)
-            lost, lower = answer(told, f"rest {k}", 2)[0][:, at]
+            lost, lower = answer(sums, f"rest {k}", 2)[0][:, at]
             unseen = 1 - lower / counted.total[k - 1][open_]
             log_p[open_] += np.log10(lost / counted.total[k][open_] / np.maximum(unseen, 1e-12))
             log_p[seen] = np.log10(counted.left[k][seen] / counted.total[k][seen])
@@ -199,16 +213,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = saved(docs.mapInArrow(_encode, BLOCKS).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
     length, tokens = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("length", "learnt"))).first()
     parts = length // PART_KEYS + 1
-    told = [saved(answers(blocks.select("block", "held", "sizes", "words", "codes").mapInArrow(_ask_counts(k, parts), ASKS)),
+    sums = [saved(answers(blocks.select("block", "held", "sizes", "words", "codes").mapInArrow(_ask_counts(k, parts), ASKS)),
                   "sequence-counts") for k in range(1, ORDER + 1)]
     found = [{r["n"]: r["found"] for r in t.select("sums", "mine").mapInArrow(_frequencies, "n long, found long")
-              .groupBy("n").agg(F.sum("found").alias("found")).collect()} for t in told]
+              .groupBy("n").agg(F.sum("found").alias("found")).collect()} for t in sums]
     types = sum(found[0].values()) - (tokens > 0)  # the mark before each text is no word
     kept = {k: discounts(found[k - 1]) for k in range(2, ORDER + 1)}
     all_words = float(tokens + types + 1)
 
-    with_answers = lambda: blocks.groupBy("block").cogroup(reduce(DataFrame.union, told).groupBy("block"))
-    told.append(saved(answers(with_answers().applyInArrow(_ask_rests(kept, all_words, parts), ASKS)), "context-rests"))
+    with_answers = lambda: blocks.groupBy("block").cogroup(reduce(DataFrame.union, sums).groupBy("block"))
+    sums.append(saved(answers(with_answers().applyInArrow(_ask_rests(kept, all_words, parts), ASKS)), "context-rests"))
     return (with_answers().applyInArrow(_score(kept, all_words), SCORES)
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
 

@@ -15,12 +15,41 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-#: ``keys`` are ascending 64-bit hashes; ``amounts`` has one or more rows of doubles over them.
+#: ``keys`` are steps between ascending 64-bit hashes; ``amounts`` has one or more rows of doubles over them.
 ASKS = "name string, part long, block long, wanted boolean, keys binary, amounts binary"
-#: ``sums`` has the shape of the amounts; ``mine`` marks keys that no other block has as its own.
+#: ``sums`` has the shape of the amounts; the bits of ``mine`` mark keys that no other block has as its own.
 ANSWERS = "name string, part long, block long, sums binary, mine binary"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The size of an array in bytes, then its compressed bytes: all first bytes first, as these are alike."""
+    planes = np.ascontiguousarray(values).ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(value: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    """The flat array whose ``pack`` is ``value``."""
+    buffer = value.as_buffer()
+    planes = pa.decompress(buffer.slice(8), int.from_bytes(buffer.slice(0, 8), "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).ravel().view(dtype)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending hashes as their steps."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(value: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(unpack(value, np.uint64), dtype=np.uint64)
+
+
+def one_of_each(kinds: np.ndarray, n: int) -> np.ndarray:
+    """A position of each of the kinds 0 .. n-1; much faster than asking a sort for the first."""
+    at = np.zeros(n, np.int64)
+    at[kinds] = np.arange(len(kinds))
+    return at
+
+
 def ask(name: str, block: int, keys: np.ndarray, amounts: np.ndarray, parts: int,
         wanted: bool = True) -> Iterator[pa.RecordBatch]:
     """Rows of ``ASKS`` for the distinct, ascending ``keys`` of one block; no answer comes unless ``wanted``."""
@@ -32,28 +61,30 @@ def ask(name: str, block: int, keys: np.ndarray, amounts: np.ndarray, parts: int
     yield pa.RecordBatch.from_arrays(
         [pa.array([name] * n, pa.string()), pa.array(part[at]), pa.array([block] * n, pa.int64()),
          pa.array([wanted] * n, pa.bool_()),
-         pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
-         pa.array([amounts[:, a:b].tobytes() for a, b in cuts], pa.binary())],
+         pa.array([pack_keys(keys[a:b]) for a, b in cuts], pa.binary()),
+         pa.array([pack(amounts[:, a:b]) for a, b in cuts], pa.binary())],
         names=["name", "part", "block", "wanted", "keys", "amounts"])
 
 
-def numbers(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
-    """The values of a binary column as arrays."""
-    return [np.frombuffer(value.as_buffer(), dtype) for value in column]
+def told(sums: pa.BinaryScalar, mine: pa.BinaryScalar, rows: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """One answer: sums (``rows`` x keys) and marks."""
+    sums = unpack(sums, np.float64).reshape(rows, -1)
+    return sums, np.unpackbits(np.frombuffer(mine.as_buffer(), np.uint8), count=sums.shape[1]).astype(bool)
 
 
 def _sum_part(asks: pa.Table) -> pa.Table:
-    keys = numbers(asks["keys"], np.uint64)
+    keys = [unpack_keys(k) for k in asks["keys"]]
     ends = np.cumsum([len(k) for k in keys])
-    amounts = np.concatenate([a.reshape(-1, len(k)) for a, k in zip(numbers(asks["amounts"], np.float64), keys)], axis=1)
-    distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    amounts = np.concatenate([unpack(a, np.float64).reshape(-1, len(k)) for a, k in zip(asks["amounts"], keys)], axis=1)
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.stack([np.bincount(at, row, len(distinct)) for row in amounts])
     mine = np.zeros(len(at), bool)
-    mine[first] = True
-    asks = asks.select(["name", "part", "block", "wanted"])
-    asks = asks.append_column("sums", pa.array([sums[:, at[b - len(k):b]].tobytes() for k, b in zip(keys, ends)], pa.binary()))
-    asks = asks.append_column("mine", pa.array([mine[b - len(k):b].tobytes() for k, b in zip(keys, ends)], pa.binary()))
-    return asks.filter(asks["wanted"]).drop_columns(["wanted"])
+    mine[one_of_each(at, len(distinct))] = True
+    cuts = [slice(b - len(k), b) for k, b in zip(keys, ends)]
+    out = asks.select(["name", "part", "block"])
+    out = out.append_column("sums", pa.array([pack(sums[:, at[cut]]) for cut in cuts], pa.binary()))
+    out = out.append_column("mine", pa.array([np.packbits(mine[cut]).tobytes() for cut in cuts], pa.binary()))
+    return out.filter(asks["wanted"])
 
 
 def answers(asks: DataFrame) -> DataFrame:
@@ -63,7 +94,6 @@ def answers(asks: DataFrame) -> DataFrame:
 
 def answer(table: pa.Table, name: str, rows: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """What one block was told under ``name``: sums (``rows`` x keys) and marks, in the order of its keys."""
-    told = table.filter(pc.equal(table["name"], name)).sort_by("part")
-    sums = [s.reshape(rows, -1) for s in numbers(told["sums"], np.float64)]
-    return (np.concatenate([np.empty((rows, 0)), *sums], axis=1),
-            np.concatenate([np.empty(0, bool), *numbers(told["mine"], np.bool_)]))
+    table = table.filter(pc.equal(table["name"], name)).sort_by("part")
+    found = [(np.empty((rows, 0)), np.empty(0, bool)), *(told(s, m, rows) for s, m in zip(table["sums"], table["mine"]))]
+    return np.concatenate([s for s, _ in found], axis=1), np.concatenate([m for _, m in found])
