@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shared_sums import ASKS, answer, answers, ask, one_of_each, pack, pack_keys, told, unpack, unpack_keys
+from txnrisk.llm.shared_sums import (ASKS, STEPS, answer, answers, ask, one_of_each, pack, pack_keys, told, unpack,
+                                     unpack_keys)
 from txnrisk.llm.storage import saved
 from txnrisk.llm.text import fold
 from txnrisk.llm.words import mix, slices, word_bounds, word_hashes
@@ -31,8 +32,6 @@ ORDER = 3
 #: Sequence counts above this are reliable: they lose only ``RESERVE`` occurrences, so
 #: that every context leaves something to unseen words.
 DISCOUNTED, RESERVE = 5, 0.125
-#: Discounts are whole multiples of one in ``STEPS``, so that sums are exact in any order.
-STEPS = 1024
 #: Sequences that one task adds up, about.
 PART_KEYS = 1_000_000
 #: Documents of this one of seven folds are scored but not learnt from.
@@ -41,12 +40,12 @@ HELD_OUT_FOLD, FOLDS = 2, 7
 #: Hashes that stand for the edges of a text.
 START, END = 1, 2
 
-BLOCKS = "doc_id array<long>, held binary, sizes binary, words binary, codes binary, length long, learnt long"
+BLOCKS = "doc_id array<long>, held binary, sizes binary, words binary, uses binary, ranks binary, length long, learnt long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as codes into the block's own list of word hashes."""
+    """Blocks of texts as ranks in the block's own list of word hashes; frequent words rank low, which packs well."""
     for batch in batches:
         for first, data, offsets in slices(batch.column("text")):
             starts, ends, rows = word_bounds(data, offsets)
@@ -56,14 +55,20 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stream = np.zeros(after[-1], np.uint64)
             stream[after - sizes], stream[after - 1] = START, END
             stream[stream == 0] = word_hashes(data, starts, ends)
-            words, codes = np.unique(stream, return_inverse=True)
+            words, codes, uses = np.unique(stream, return_inverse=True, return_counts=True)
+            ranks = one_of_each(_by_use(uses), len(words))[codes]
             held = batch.column("held_out").slice(first, n).to_numpy(zero_copy_only=False).astype(bool)
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), batch.column("doc_id").slice(first, n).cast("int64")),
                  *(pa.array([x], pa.binary()) for x in (
-                     pack(held), pack(sizes), pack_keys(words), pack(codes.astype(np.uint32)))),
+                     pack(held), pack(sizes), pack_keys(words), *(pack(x.astype(np.uint32)) for x in (uses, ranks)))),
                  pa.array([len(stream)]), pa.array([int((sizes[~held] - 1).sum())])],
-                names=["doc_id", "held", "sizes", "words", "codes", "length", "learnt"])
+                names=["doc_id", "held", "sizes", "words", "uses", "ranks", "length", "learnt"])
+
+
+def _by_use(uses: np.ndarray) -> np.ndarray:
+    """The places of a block's words, most frequent first."""
+    return np.argsort(-uses.astype(np.int64), kind="stable")
 
 
 class _Block:
@@ -73,7 +78,8 @@ class _Block:
         value = lambda name: blocks.column(name)[row]
         self.id = value("block").as_py()
         self.held, self.sizes = unpack(value("held"), np.bool_), unpack(value("sizes"), np.int64)
-        self.words, self.codes = unpack_keys(value("words")), unpack(value("codes"), np.uint32)
+        self.words = unpack_keys(value("words"))
+        self.codes = _by_use(unpack(value("uses"), np.uint32))[unpack(value("ranks"), np.uint32)]
         stream = self.words[self.codes]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.place = np.arange(len(stream)) - np.repeat(self.starts, self.sizes)
@@ -102,11 +108,17 @@ def _ask_counts(k: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 block = _Block(batch, row)
                 where, keys, at = block.distinct(k)
                 held = np.repeat(block.held, block.sizes)[where]
-                uses = np.stack([np.bincount(at, x, len(keys)) for x in (~held, held)])
+                context = held & (k < ORDER)  # the longest sequences are no contexts
+                uses = np.stack([np.bincount(at, x, len(keys)) for x in (~held, context)])
                 yield from ask(f"count {k}", block.id, keys, uses, parts)
     return counts
 
 
+def _learnt_and_asked(sums: np.ndarray) -> np.ndarray:
+    """How often a sequence was learnt, and only whether held-out texts have it."""
+    return np.stack((sums[0], sums[1] > 0))
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many distinct sequences were learnt once, twice and so on; the last class has all higher counts."""
     for batch in batches:
@@ -213,8 +225,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = saved(docs.mapInArrow(_encode, BLOCKS).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
     length, tokens = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("length", "learnt"))).first()
     parts = length // PART_KEYS + 1
-    sums = [saved(answers(blocks.select("block", "held", "sizes", "words", "codes").mapInArrow(_ask_counts(k, parts), ASKS)),
-                  "sequence-counts") for k in range(1, ORDER + 1)]
+    texts = blocks.drop("doc_id", "length", "learnt")
+    sums = [saved(answers(texts.mapInArrow(_ask_counts(k, parts), ASKS), _learnt_and_asked), "sequence-counts")
+            for k in range(1, ORDER + 1)]
     found = [{r["n"]: r["found"] for r in t.select("sums", "mine").mapInArrow(_frequencies, "n long, found long")
               .groupBy("n").agg(F.sum("found").alias("found")).collect()} for t in sums]
     types = sum(found[0].values()) - (tokens > 0)  # the mark before each text is no word

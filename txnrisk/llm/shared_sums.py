@@ -8,14 +8,16 @@ grows with the frequency of a key, and a part is small enough for one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-#: ``keys`` are steps between ascending 64-bit hashes; ``amounts`` has one or more rows of doubles over them.
+#: Amounts are whole multiples of one in ``STEPS``, so that sums are exact in any order.
+STEPS = 1024
+#: ``keys`` are steps between ascending 64-bit hashes; ``amounts`` has one or more rows of numbers over them.
 ASKS = "name string, part long, block long, wanted boolean, keys binary, amounts binary"
 #: ``sums`` has the shape of the amounts; the bits of ``mine`` mark keys that no other block has as its own.
 ANSWERS = "name string, part long, block long, sums binary, mine binary"
@@ -43,6 +45,15 @@ def unpack_keys(value: pa.BinaryScalar) -> np.ndarray:
     return np.cumsum(unpack(value, np.uint64), dtype=np.uint64)
 
 
+def pack_amounts(amounts: np.ndarray) -> bytes:
+    """Amounts as whole numbers, whose high bytes are mostly zero."""
+    return pack((amounts * STEPS).astype(np.int64))
+
+
+def unpack_amounts(value: pa.BinaryScalar, rows: int) -> np.ndarray:
+    return unpack(value, np.int64).reshape(rows, -1) / STEPS
+
+
 def one_of_each(kinds: np.ndarray, n: int) -> np.ndarray:
     """A position of each of the kinds 0 .. n-1; much faster than asking a sort for the first."""
     at = np.zeros(n, np.int64)
@@ -56,40 +67,40 @@ def ask(name: str, block: int, keys: np.ndarray, amounts: np.ndarray, parts: int
     part = np.minimum(keys // np.uint64((2 ** 64 - 1) // parts), np.uint64(parts - 1)).astype(np.int64)
     at = np.flatnonzero(np.diff(part, prepend=-1))
     cuts = list(zip(at, np.append(at, len(keys))[1:]))
-    amounts = np.atleast_2d(amounts).astype(np.float64)
+    amounts = np.atleast_2d(amounts)
     n = len(cuts)
     yield pa.RecordBatch.from_arrays(
         [pa.array([name] * n, pa.string()), pa.array(part[at]), pa.array([block] * n, pa.int64()),
          pa.array([wanted] * n, pa.bool_()),
          pa.array([pack_keys(keys[a:b]) for a, b in cuts], pa.binary()),
-         pa.array([pack(amounts[:, a:b]) for a, b in cuts], pa.binary())],
+         pa.array([pack_amounts(amounts[:, a:b]) for a, b in cuts], pa.binary())],
         names=["name", "part", "block", "wanted", "keys", "amounts"])
 
 
 def told(sums: pa.BinaryScalar, mine: pa.BinaryScalar, rows: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """One answer: sums (``rows`` x keys) and marks."""
-    sums = unpack(sums, np.float64).reshape(rows, -1)
+    sums = unpack_amounts(sums, rows)
     return sums, np.unpackbits(np.frombuffer(mine.as_buffer(), np.uint8), count=sums.shape[1]).astype(bool)
 
 
-def _sum_part(asks: pa.Table) -> pa.Table:
+def _sum_part(asks: pa.Table, tell: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
     keys = [unpack_keys(k) for k in asks["keys"]]
     ends = np.cumsum([len(k) for k in keys])
-    amounts = np.concatenate([unpack(a, np.float64).reshape(-1, len(k)) for a, k in zip(asks["amounts"], keys)], axis=1)
+    amounts = np.concatenate([unpack(a, np.int64).reshape(-1, len(k)) for a, k in zip(asks["amounts"], keys)], axis=1) / STEPS
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.stack([np.bincount(at, row, len(distinct)) for row in amounts])
+    sums = tell(np.stack([np.bincount(at, row, len(distinct)) for row in amounts]))
     mine = np.zeros(len(at), bool)
     mine[one_of_each(at, len(distinct))] = True
     cuts = [slice(b - len(k), b) for k, b in zip(keys, ends)]
     out = asks.select(["name", "part", "block"])
-    out = out.append_column("sums", pa.array([pack(sums[:, at[cut]]) for cut in cuts], pa.binary()))
+    out = out.append_column("sums", pa.array([pack_amounts(sums[:, at[cut]]) for cut in cuts], pa.binary()))
     out = out.append_column("mine", pa.array([np.packbits(mine[cut]).tobytes() for cut in cuts], pa.binary()))
     return out.filter(asks["wanted"])
 
 
-def answers(asks: DataFrame) -> DataFrame:
-    """Add up the amounts of each key over all blocks, by ``name``."""
-    return asks.groupBy("name", "part").applyInArrow(_sum_part, ANSWERS)
+def answers(asks: DataFrame, tell: Callable[[np.ndarray], np.ndarray] = lambda sums: sums) -> DataFrame:
+    """Add up the amounts of each key over all blocks, by ``name``; ``tell`` cuts the sums down to what is needed."""
+    return asks.groupBy("name", "part").applyInArrow(lambda part: _sum_part(part, tell), ANSWERS)
 
 
 def answer(table: pa.Table, name: str, rows: int = 1) -> tuple[np.ndarray, np.ndarray]:
