@@ -13,6 +13,7 @@ from txnrisk.models import train
 from txnrisk.models.features import FeatureSettings
 from txnrisk.operators.metrics import auc_table
 from txnrisk.operators.responses import decode_responses
+from txnrisk.operators.stats import load_fraud_stats
 from txnrisk.plans import etl
 from txnrisk.plans.history import merge_published
 from txnrisk.schemas import PROCESSED_SCHEMA
@@ -49,6 +50,15 @@ def test_wide_csv_files_bind_by_header(spark, tmp_path):
                                               ("day one/drop 1.csv", "x\ny", "x\ny", "a,b", 'q"q')]
 
 
+def test_days_without_a_rate_are_kept(spark):
+    """A made-up document that lists two days and one rate."""
+    body = '{"date": ["2025-10-01", "2025-10-02"], "fraud_rate": [0.5]}'
+    docs = spark.createDataFrame([(1, dt.datetime(2025, 10, 3), body)], "snapshot_id bigint, published_at timestamp, body string")
+    rows = load_fraud_stats(docs).orderBy("position").collect()
+    assert [(r.day, r.fraud_rate, r.error) for r in rows] == [
+        (dt.date(2025, 10, 1), 0.5, False), (dt.date(2025, 10, 2), None, False)]
+
+
 def test_only_whole_json_values_are_read(spark):
     bodies = {'{"predicted_probability": 0.5}': None, ' {"predicted_probability": 0.5} ': None,
               '{"predicted_probability": NaN}': None, '{"predicted_probability": 0.5} trailing': "malformed",

@@ -53,7 +53,7 @@ def load_fraud_stats(df: DataFrame, body: str = "body") -> DataFrame:
                     rates.alias("_rates"), *[c.alias(n) for n, c in scal.items()])
     good = base.filter("_ok").select("*", F.posexplode("_dates").alias("position", "_d"))
     day_text = J.string_value(F.col("_d"))
-    rate = F.element_at("_rates", F.col("position") + 1)
+    rate = F.get("_rates", F.col("position"))  # NULL behind the end of a shorter series
     good = good.select(
         "snapshot_id", "published_at", F.col("position").cast("int").alias("position"),
         F.when(day_text.rlike(DATE_PATTERN), day_text.try_cast("date")).alias("day"),
