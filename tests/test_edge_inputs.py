@@ -119,6 +119,15 @@ def test_new_documents_merge_into_a_stored_history(spark, tmp_path):
             (1, 0.2, "s2", 2), (2, 0.3, "s3", 1)]
 
 
+def test_history_skips_days_without_a_rate(spark, tmp_path):
+    """Two made-up documents; the later one lists a day without its rate."""
+    docs = [(1, dt.datetime(2025, 1, 3), '{"date": ["2025-01-01", "2025-01-02"], "fraud_rate": [0.1, 0.2]}'),
+            (2, dt.datetime(2025, 1, 4), '{"date": ["2025-01-01", "2025-01-02"], "fraud_rate": [0.3]}')]
+    rows = merge_published(spark, spark.createDataFrame(
+        docs, "snapshot_id bigint, published_at timestamp, body string"), str(tmp_path / "history")).collect()
+    assert sorted((r.day.day, r.fraud_rate, r.snapshot_id, r.documents) for r in rows) == [(1, 0.3, 2, 2), (2, 0.2, 1, 1)]
+
+
 def test_outputs_have_a_stable_place_and_refuse_to_replace(spark, sf0001, tmp_path):
     for job in (etl.prepare_features_etl, etl.publish_fraud_stats):
         out = str(tmp_path / job.__name__)
