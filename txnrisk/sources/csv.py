@@ -66,6 +66,9 @@ def read_raw(spark: SparkSession, prefix: str, columns: list[str] | None = None,
     headers = _headers(spark, prefix)
     width, size = headers.agg(F.max(F.size("_names")), F.sum(F.length(F.concat_ws(",", "_names")))).first()
     width = width or len(columns)
+    # Where each wanted column stands is looked up once a file, not once a record.
+    headers = headers.select("_file", F.array(
+        *[F.array_position("_names", F.lit(c)).cast("int") for c in columns]).alias("_places"))
     if (size or 0) <= BROADCAST_CHARS:
         headers = F.broadcast(headers)
     positional = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
@@ -78,12 +81,13 @@ def read_raw(spark: SparkSession, prefix: str, columns: list[str] | None = None,
     file = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     rel = F.substr(file, F.instr(file, base) + len(base))
 
-    def value(name: str):
-        pos = F.array_position("_names", F.lit(name))
-        v = F.when(pos > 0, F.element_at("_values", pos.cast("int")))
+    def value(place: Column) -> Column:
+        v = F.get("_values", place - 1)  # NULL at -1, for a column that the file lacks
         return F.when(v == F.lit(EMPTY_MARK), F.lit("")).otherwise(v)
 
-    return data.select(rel.alias("source_path"), *[value(c).alias(c) for c in columns])
+    # One expression for all columns keeps the generated code small enough for the JVM to compile.
+    found = data.select(rel.alias("source_path"), F.transform("_places", value).alias("_found"))
+    return found.select("source_path", *[F.get("_found", F.lit(i)).alias(c) for i, c in enumerate(columns)])
 
 
 def typed_raw(df: DataFrame) -> DataFrame:
