@@ -42,6 +42,26 @@ def test_holdout_auc_clears_the_bar(shares, model):
     assert S.holdout_auc(model, hold, SETTINGS) >= 0.75
 
 
+def test_large_partitions_are_dealt_out_before_a_fit(spark, shares, monkeypatch):
+    rows = shares[0].coalesce(1)
+    assert T.spread_partitions(rows) is None
+    monkeypatch.setattr(T, "ROWS_PER_TASK", 2000)
+    assert T.spread_partitions(rows) == -(-rows.count() // 2000) > 1
+    sizes = []
+    plain = T.build_pipeline
+
+    def watched(*args):
+        pipeline = plain(*args)
+        fit = pipeline.fit
+        pipeline.fit = lambda df: (sizes.extend(df.rdd.mapPartitions(lambda p: [sum(1 for _ in p)]).collect()), fit(df))[1]
+        return pipeline
+
+    monkeypatch.setattr(T, "build_pipeline", watched)
+    model = T.fit(rows, SETTINGS, T.DEFAULT_CANDIDATES[1])
+    assert sum(sizes) == rows.count() and max(sizes) <= 2100
+    assert S.holdout_auc(model, shares[1], SETTINGS) >= 0.75
+
+
 def test_saved_model_scores_like_the_fitted_one(spark, sf0001, model):
     root = run_dir(spark, "test-models")
     save_model(spark, model, SETTINGS, root, "m")

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from txnrisk.models.features import BASE_COLUMNS, FeatureSettings, model_inputs
 
 PROBABILITY = "predicted_probability"
+#: Training rows that one task reads at most, about; trees keep a few hundred bytes of each.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -92,16 +94,36 @@ def training_rows(df: DataFrame, settings: FeatureSettings) -> DataFrame:
     return model_inputs(rows, settings).withColumn("label", F.col(settings.label).cast("double"))
 
 
+def spread_partitions(df: DataFrame) -> int | None:
+    """Into how many partitions ``df`` must be dealt; None if no partition has more than ``ROWS_PER_TASK`` rows."""
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return -(-total // ROWS_PER_TASK) if (largest or 0) > ROWS_PER_TASK else None
+
+
 def fit(df: DataFrame, settings: FeatureSettings, candidate: Candidate) -> PipelineModel:
     """Fit the candidate's pipeline on the labelled rows of ``df``.
 
+    Rows in too large partitions are dealt out evenly, and their model inputs are kept
+    for all passes of the fit, so a task reads no more of them as the table grows.
     Trees need a bin for every category, so their number of bins follows the data.
     """
+    df = df.filter(F.col(settings.label).isNotNull())
+    parts = spread_partitions(df)
+    if parts:
+        needed = {settings.label, *BASE_COLUMNS, *settings.categorical}
+        df = df.select(*[c for c in df.columns if c in needed]).repartition(parts)
     rows, estimator = training_rows(df, settings), candidate.make()
-    if settings.categorical and not candidate.one_hot and estimator.hasParam("maxBins"):
-        sizes = rows.agg(*[F.count_distinct(c) for c in settings.categorical]).first()
-        estimator.setMaxBins(max(estimator.getMaxBins(), max(sizes) + 2))
-    return build_pipeline(settings, estimator, candidate.one_hot).fit(rows)
+    if parts:
+        rows = rows.select("label", *settings.categorical, *settings.numeric).persist()
+    try:
+        if settings.categorical and not candidate.one_hot and estimator.hasParam("maxBins"):
+            sizes = rows.agg(*[F.count_distinct(c) for c in settings.categorical]).first()
+            estimator.setMaxBins(max(estimator.getMaxBins(), max(sizes) + 2))
+        return build_pipeline(settings, estimator, candidate.one_hot).fit(rows)
+    finally:
+        if parts:
+            rows.unpersist()
 
 
 def score(df: DataFrame, model: PipelineModel, settings: FeatureSettings,
