@@ -44,3 +44,14 @@ def test_cleaning_is_idempotent(spark, odd):
     once = C.clean_transactions(read_landed(spark, odd))
     twice = C.clean_transactions(once)
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_repeated_deliveries_are_found_without_moving_whole_rows(spark, sf0001):
+    def joined(node):
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        found = [below[0].output().mkString(",")] if node.nodeName() == "Join" else []
+        return found + [text for child in below for text in joined(child)]
+
+    report = CASES["duplicate_delivery_report"][0](spark, sf0001)
+    sides = joined(report._jdf.queryExecution().optimizedPlan())
+    assert len(sides) == 1 and "transaction_id" in sides[0] and "cardholder_address" not in sides[0]

@@ -7,6 +7,8 @@ map task instead of one overloaded reducer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,28 +188,36 @@ def country_text_variants(df: DataFrame, countries=HIGH_RISK_COUNTRIES) -> DataF
             .filter(F.size("variants") >= 2))
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of the columns' values; each has its length in front, so different rows never read alike."""
+    text = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def duplicate_delivery_report(df: DataFrame) -> DataFrame:
     """Transactions delivered more than once, and whether their copies agree.
 
     Repeated ids are found from the id column alone; only their rows are then
-    compared in full: first the distinct whole rows with their multiplicity,
-    then one row per id.  All steps aggregate map-side, so even a very hot id
-    arrives as one partial row per map task.
+    compared: first the distinct rows with their multiplicity, then one row per
+    id.  A SHA-256 digest stands for a row's raw columns, so whole rows are never
+    shuffled.  All steps aggregate map-side, so even a very hot id arrives as one
+    partial row per map task.
     """
     repeated = (df.groupBy(F.col("transaction_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
                 .filter("_n > 1"))
-    df = df.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi")
     raw = [c for c in RAW_COLUMNS if c != "transaction_id"]
-    others = [c for c in df.columns if c != "transaction_id"]
-    whole = df.groupBy("transaction_id", *others).agg(F.count(F.lit(1)).alias("n"))
-    body = F.struct(*raw)
+    df = df.withColumn("_content", _digest(raw)).drop(*raw)
+    # Not a semi join: Spark would move it before the digest, to whole rows.
+    df = df.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_id"))).drop("_id", "_n")
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_id = (whole.groupBy("transaction_id")
               .agg(F.sum("n").cast("bigint").alias("copies"),
                    F.count(F.lit(1)).alias("distinct_rows"),
                    F.count_distinct("source_file").alias("files"),
                    F.min("ingested_at").alias("first_arrival"),
                    F.max("ingested_at").alias("last_arrival"),
-                   F.min(body).alias("_lo"), F.max(body).alias("_hi")))
+                   F.min("_content").alias("_lo"), F.max("_content").alias("_hi")))
     return (per_id
             .select("transaction_id", "copies", "files", "first_arrival", "last_arrival",
                     (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
