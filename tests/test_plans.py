@@ -4,7 +4,10 @@ import pytest
 
 from tests.test_reference_sql import CASES
 from txnrisk.operators import clean as C
+from txnrisk.operators import requests as Q
 from txnrisk.plans.etl import read_landed
+from txnrisk.schemas import REQUEST_FIELDS
+from txnrisk.session import table
 
 ROW_WISE = ["parse_timestamp", "fill_merchant_fields", "fill_amount", "select_features",
             "feature_hour", "feature_day_of_week", "feature_month", "feature_is_weekend",
@@ -31,6 +34,12 @@ def test_each_body_is_parsed_once(spark, sf0001, name, parsers):
     assert optimised.toString().count("parseJson") == parsers
 
 
+def test_a_parsed_request_is_searched_once_for_all_inputs(spark, sf0001):
+    read = Q.request_columns(Q.validate_requests(table(spark, sf0001, "score_requests")))
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f"$.{name}" in plan for name in REQUEST_FIELDS)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_no_cross_joins_or_python(spark, sf0001, name):
     plan = _plan(CASES[name][0](spark, sf0001))
