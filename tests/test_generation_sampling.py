@@ -27,6 +27,11 @@ def test_truncated_quota(spark):
     assert mark_sample(keys.limit(99), "k", 0.01, 1).filter("selected").count() == 0
 
 
+def test_larger_tables_are_generated_by_more_tasks(spark):
+    ids = G.transaction_ids(spark, 40 * G.ROWS_PER_TASK)
+    assert ids.rdd.getNumPartitions() == 40
+
+
 def test_generated_rows_ignore_partitioning(spark):
     a = G.generate_transactions(spark, 3000, 0.01, seed=3, as_of=AS_OF, partitions=1)
     b = G.generate_transactions(spark, 3000, 0.01, seed=3, as_of=AS_OF, partitions=7)

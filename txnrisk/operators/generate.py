@@ -20,6 +20,8 @@ from txnrisk.operators.sampling import mark_sample
 from txnrisk.schemas import DEVICE_TYPES, MERCHANT_CATEGORIES, RAW_COLUMNS, TRANSACTION_TYPES
 
 SPAN_MICROS = 30 * 24 * 3600 * 1_000_000
+#: Rows that one task generates at most, unless told otherwise; a written file is as large.
+ROWS_PER_TASK = 250_000
 
 # Invented word lists for identity columns (no real people, places or merchants).
 FIRST_NAMES = ["Ada", "Bram", "Cleo", "Dario", "Elin", "Faro", "Gita", "Hale", "Ines", "Joss",
@@ -59,6 +61,7 @@ def normal(seed: int, column: str, row_id: Column) -> Column:
 def transaction_ids(spark: SparkSession, n: int, first_id: int = 0,
                     partitions: int | None = None) -> DataFrame:
     """Ids ``TXN`` + zero-padded number for ``first_id`` .. ``first_id + n - 1``."""
+    partitions = partitions or max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
     ids = spark.range(first_id, first_id + n, numPartitions=partitions)
     return ids.withColumn("transaction_id", F.format_string("TXN%08d", F.col("id")))
 
