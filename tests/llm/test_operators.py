@@ -7,11 +7,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from txnrisk.llm import (decontaminate, fingerprints, language, language_model, line_dedup, mixing,
-                         near_dedup, personal_data, quality, quota_tree, token_counts)
+                         near_dedup, personal_data, quality, quota_tree, shared_sums, token_counts)
 from txnrisk.llm.text import whole
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -271,6 +273,23 @@ def test_backoff_scores_without_learnt_texts_and_with_repeated_ids(spark):
         spark.createDataFrame(rows, schema)).collect()} == {(1, 3, 1), (None, 2, 2)}
 
 
+def test_contexts_are_found_among_the_shorter_sequences():
+    texts = [prose(i % 7, 30 + i) for i in range(20)] + [None, "", "ka", "ka lo mi " * 20]
+    docs = pa.record_batch({"doc_id": pa.array([*range(23), 0]), "text": pa.array(texts),
+                            "held_out": pa.array([i % 3 == 1 for i in range(24)])})
+    encoded = next(language_model._encode(iter([docs])))
+    blocks = pa.Table.from_batches([encoded]).append_column("block", pa.array([0]))
+    asks = [pa.Table.from_batches(language_model._ask_counts(k, 1)(iter(blocks.to_batches()))) for k in (1, 2, 3)]
+    sums = pa.concat_tables([shared_sums._sum_part(a, language_model._learnt_and_asked) for a in asks])
+    block = language_model._Block(blocks)
+    counted = language_model._Counted(block, sums, {2: [0.5] * 5, 3: [0.5] * 5}, 100.0)
+    for k in (2, 3):
+        for positions in (np.flatnonzero(block.place >= k - 1)[::2], counted.open(block, k), np.empty(0, np.int64)):
+            keys, at = counted.contexts(k, positions)
+            assert keys.tolist() == sorted(set(block.hashes[k - 1][positions - 1].tolist()))
+            assert keys[at].tolist() == block.hashes[k - 1][positions - 1].tolist()
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = language.learn_languages(table_of(spark, [prose(i, 30) for i in range(20)]))
     texts = ["\u00bd \u00b2", "\u2460 \u2462", "\u2167", "12 _ !", None, "", "x \u00bd"]

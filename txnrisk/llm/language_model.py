@@ -55,7 +55,8 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stream = np.zeros(after[-1], np.uint64)
             stream[after - sizes], stream[after - 1] = START, END
             stream[stream == 0] = word_hashes(data, starts, ends)
-            words, codes, uses = np.unique(stream, return_inverse=True, return_counts=True)
+            words, codes = _vocabulary(stream)
+            uses = np.bincount(codes)
             ranks = one_of_each(_by_use(uses), len(words))[codes]
             held = batch.column("held_out").slice(first, n).to_numpy(zero_copy_only=False).astype(bool)
             yield pa.RecordBatch.from_arrays(
@@ -66,15 +67,26 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "held", "sizes", "words", "uses", "ranks", "length", "learnt"])
 
 
+def _vocabulary(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a text, ascending, and which one stands at each place.
+
+    Words repeat, so only the distinct ones are sorted.
+    """
+    found = pa.array(stream).dictionary_encode()
+    words = found.dictionary.to_numpy()
+    order = np.argsort(words)
+    return words[order], np.argsort(order)[found.indices.to_numpy()]
+
+
 def _by_use(uses: np.ndarray) -> np.ndarray:
     """The places of a block's words, most frequent first."""
     return np.argsort(-uses.astype(np.int64), kind="stable")
 
 
 class _Block:
-    """The word sequences of one block, by the position of their last word."""
+    """The sequences of up to ``longest`` words of one block, by the position of their last word."""
 
-    def __init__(self, blocks: pa.Table | pa.RecordBatch, row: int = 0):
+    def __init__(self, blocks: pa.Table | pa.RecordBatch, row: int = 0, longest: int = ORDER):
         value = lambda name: blocks.column(name)[row]
         self.id = value("block").as_py()
         self.held, self.sizes = unpack(value("held"), np.bool_), unpack(value("sizes"), np.int64)
@@ -84,7 +96,7 @@ class _Block:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.place = np.arange(len(stream)) - np.repeat(self.starts, self.sizes)
         self.hashes = {1: stream}
-        for k in range(2, ORDER + 1):
+        for k in range(2, longest + 1):
             self.hashes[k] = np.zeros_like(stream)
             self.hashes[k][1:] = mix(mix(self.hashes[k - 1][:-1], k) + stream[1:], k)
 
@@ -96,21 +108,21 @@ class _Block:
         return where, *np.unique(self.hashes[k][where], return_inverse=True)
 
 
-def _before(values: np.ndarray) -> np.ndarray:
-    return np.concatenate((np.zeros(1, values.dtype), values[:-1]))
-
-
 def _ask_counts(k: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Ask how often the learnt texts and the held-out ones have each sequence of ``k`` words."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                block = _Block(batch, row)
-                where, keys, at = block.distinct(k)
-                held = np.repeat(block.held, block.sizes)[where]
-                context = held & (k < ORDER)  # the longest sequences are no contexts
-                uses = np.stack([np.bincount(at, x, len(keys)) for x in (~held, context)])
-                yield from ask(f"count {k}", block.id, keys, uses, parts)
+                block = _Block(batch, row, longest=k)
+                whole = block.place >= k - 1
+                # Counts need no positions, and sorting values alone is several times faster.
+                keys, uses = np.unique(block.hashes[k][whole], return_counts=True)
+                held_keys, held_uses = np.unique(
+                    block.hashes[k][whole & np.repeat(block.held, block.sizes)], return_counts=True)
+                held = np.zeros_like(uses)
+                held[np.searchsorted(keys, held_keys)] = held_uses
+                context = held * (k < ORDER)  # the longest sequences are no contexts
+                yield from ask(f"count {k}", block.id, keys, np.stack([uses - held, context]), parts)
     return counts
 
 
@@ -146,34 +158,55 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
 class _Counted:
     """A block with the learnt counts of its sequences.
 
-    ``n[k]`` is the count at each position, ``left[k]`` what the discount leaves of it and
-    ``total[k]`` the count of the context, so left / total is the probability of a seen word.
-    ``own[k]`` has a position of each learnt sequence that falls to this block and whose
-    context held-out texts have too; only they meet words not seen after a context.
+    ``n[k]`` is the count at each position and ``left[k]`` what the discount leaves of it.
+    ``keys[k]`` are the distinct sequences and ``codes[k]`` which one each position has.
     """
 
     def __init__(self, block: _Block, sums: pa.Table, kept: dict[int, list[float]], all_words: float):
-        self.n, self.left, self.total, self.own = {}, {}, {}, {}
-        asked = np.zeros(len(block.place))
+        self.n, self.left, self.keys, self.codes, self._mine, self._held = ({} for _ in range(6))
+        self._all_words = all_words
         for k in range(1, ORDER + 1):
-            where, keys, at = block.distinct(k)
+            where, self.keys[k], at = block.distinct(k)
             (count, held), mine = answer(sums, f"count {k}", 2)
-            self.n[k] = n = np.zeros(len(block.place))
-            n[where] = count[at]
-            own = where[one_of_each(at, len(keys))[mine & (count > 0)]]
-            self.own[k] = own[_before(asked)[own] > 0]
-            asked[where] = held[at]
+            self._mine[k], self._held[k] = mine & (count > 0), held > 0
             if k == 1:
-                self.left[k], self.total[k] = n + 1, np.full(len(n), all_words)
+                left = count + 1
             else:
                 shares = np.array([0.0, *kept[k]])
-                few = np.minimum(n, DISCOUNTED).astype(np.int64)
-                self.left[k] = np.where(n > DISCOUNTED, n - RESERVE, n * shares[few])
-                self.total[k] = _before(self.n[k - 1])
+                few = np.minimum(count, DISCOUNTED).astype(np.int64)
+                left = np.where(count > DISCOUNTED, count - RESERVE, count * shares[few])
+            self.n[k], self.left[k] = np.zeros((2, len(block.place)))
+            self.n[k][where], self.left[k][where] = count[at], left[at]
+            self.codes[k] = np.zeros(len(block.place), np.int32)
+            self.codes[k][where] = at
+
+    def total(self, k: int, positions: np.ndarray) -> np.ndarray | float:
+        """The count of each position's context, so left / total is the probability of a seen word."""
+        return self._all_words if k == 1 else self.n[k - 1][positions - 1]
+
+    def own(self, block: _Block, k: int) -> np.ndarray:
+        """A position of each learnt sequence that falls to this block and whose context held-out texts have too.
+
+        Only held-out texts meet words not seen after a context.
+        """
+        where = np.flatnonzero(block.place >= k - 1)
+        own = where[one_of_each(self.codes[k][where], len(self.keys[k]))[self._mine[k]]]
+        return own[self._held[k - 1][self.codes[k - 1][own - 1]]]
+
+    def contexts(self, k: int, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct contexts of some positions, ascending, and which one each position has.
+
+        They are among the sequences one word shorter, which are in order already.
+        """
+        codes = self.codes[k - 1][positions - 1]
+        used = np.zeros(len(self.keys[k - 1]), bool)
+        used[codes] = True
+        return self.keys[k - 1][used], (np.cumsum(used) - 1)[codes]
 
     def open(self, block: _Block, k: int) -> np.ndarray:
         """Positions whose context is known but never had this word after it."""
-        return np.flatnonzero((block.place >= k - 1) & (self.n[k] == 0) & (self.total[k] > 0))
+        unseen = np.flatnonzero((block.place >= k - 1) & (self.n[k] == 0))
+        return unseen[self.total(k, unseen) > 0]
 
 
 def _ask_rests(kept: dict[int, list[float]], all_words: float, parts: int) -> Callable[..., Iterator[pa.RecordBatch]]:
@@ -182,11 +215,11 @@ def _ask_rests(kept: dict[int, list[float]], all_words: float, parts: int) -> Ca
         block = _Block(blocks)
         counted, out = _Counted(block, sums, kept, all_words), []
         for k in range(2, ORDER + 1):
-            own, context = counted.own[k], _before(block.hashes[k - 1])
-            keys, at = np.unique(context[own], return_inverse=True)
+            own = counted.own(block, k)
+            keys, at = counted.contexts(k, own)
             given = [np.bincount(at, x[own], len(keys)) for x in (counted.n[k] - counted.left[k], counted.left[k - 1])]
             out += ask(f"rest {k}", block.id, keys, np.stack(given), parts, wanted=False)
-            asked = np.unique(context[counted.open(block, k)])
+            asked, _ = counted.contexts(k, counted.open(block, k))
             out += ask(f"rest {k}", block.id, asked, np.zeros((2, len(asked))), parts)
         return pa.Table.from_batches(out)
     return rests
@@ -200,11 +233,11 @@ def _score(kept: dict[int, list[float]], all_words: float) -> Callable[[pa.Table
         log_p = base.copy()
         for k in range(2, ORDER + 1):
             seen, open_ = np.flatnonzero(counted.n[k] > 0), counted.open(block, k)
-            _, at = np.unique(_before(block.hashes[k - 1])[open_], return_inverse=True)
+            _, at = counted.contexts(k, open_)
             lost, lower = answer(sums, f"rest {k}", 2)[0][:, at]
-            unseen = 1 - lower / counted.total[k - 1][open_]
-            log_p[open_] += np.log10(lost / counted.total[k][open_] / np.maximum(unseen, 1e-12))
-            log_p[seen] = np.log10(counted.left[k][seen] / counted.total[k][seen])
+            unseen = 1 - lower / counted.total(k - 1, open_)
+            log_p[open_] += np.log10(lost / counted.total(k, open_) / np.maximum(unseen, 1e-12))
+            log_p[seen] = np.log10(counted.left[k][seen] / counted.total(k, seen))
         word = block.place > 0
         by_doc = lambda x: pa.array(np.add.reduceat(np.where(word, x, 0), block.starts))
         return pa.table({

@@ -25,15 +25,16 @@ ANSWERS = "name string, part long, block long, sums binary, mine binary"
 
 def pack(values: np.ndarray) -> bytes:
     """The size of an array in bytes, then its compressed bytes: all first bytes first, as these are alike."""
-    planes = np.ascontiguousarray(values).ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    # Copying the turned array whole is many times faster than ``tobytes`` on it.
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).ravel().view(np.uint8).reshape(-1, values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(value: pa.BinaryScalar, dtype: type) -> np.ndarray:
     """The flat array whose ``pack`` is ``value``."""
     buffer = value.as_buffer()
     planes = pa.decompress(buffer.slice(8), int.from_bytes(buffer.slice(0, 8), "little"), "zstd")
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).ravel().view(dtype)
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1), axis=1).ravel().view(dtype)
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
