@@ -2,16 +2,18 @@
 
 import datetime as dt
 import itertools
+import json
 import random
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from txnrisk.models import train as T
 from txnrisk.models.explain import SAMPLE, explain_scores
 from txnrisk.models.features import FeatureSettings
 from txnrisk.operators.clean import current_table
-from txnrisk.operators.served import recalibrated
+from txnrisk.operators.served import input_monitor, recalibrated
 from txnrisk.plans import lifecycle
 from txnrisk.plans.etl import read_landed
 
@@ -83,3 +85,21 @@ def test_backtest_learns_only_from_what_had_arrived(spark, sf001):
     first = rows[weeks[0], "frozen"]
     assert first.auc == rows[weeks[0], "all"].auc >= 0.75
     assert rows[weeks[1], "frozen"].training_rows == first.training_rows
+
+
+def test_input_monitor_reads_each_value_from_its_body_once(spark):
+    """All bodies are made up for the test."""
+    known = dict(merchant_category="food", transaction_type="atm", device_type="atm", merchant_country="US", hour=3,
+                 day_of_week=1, month=5, is_weekend=0, is_night=1, is_high_risk_country=0, is_online_transaction=0,
+                 is_mobile_device=0)
+    trained = spark.createDataFrame([Row(amount=a, **known) for a in (5.0, 10.0)])
+    sent = [dict(known, amount=7), dict(known, amount=7), dict(known, amount=11.5, hour=3.0, is_weekend=-0.0, month=6),
+            dict(known, amount="7", hour="3", merchant_country=5), dict(known, amount=None, merchant_country="us"), {}]
+    bodies = [json.dumps(body) for body in sent] + ["[1]", "null", "", '{"hour": 3', None]
+    requests = spark.createDataFrame([(body,) for body in bodies], "body string")
+    monitor = input_monitor(requests, trained)
+    found = {r.field: (r.requests, r.missing, r.wrong_type, r.unseen) for r in monitor.collect()}
+    assert found == dict.fromkeys(known, (6, 1, 0, 0)) | {
+        "amount": (6, 2, 1, 1), "hour": (6, 1, 1, 0), "month": (6, 1, 0, 1), "merchant_country": (6, 1, 1, 1)}
+    plan = monitor._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$.{name},") for name in found] == [1] * len(found)

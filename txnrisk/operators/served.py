@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import json as J
@@ -76,21 +76,19 @@ def input_monitor(requests: DataFrame, trained: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("field"), (F.col(name) if name in TEXT_FIELDS else number(F.col(name))).alias("value"))
         for name in listed])).alias("v")).select("v.*").where("value is not null").distinct()
 
-    def sent(name: str) -> Column:
-        value = J.field(F.col("_json"), name)
-        text = name in TEXT_FIELDS
-        missing = value.isNull() | F.coalesce(J.kind(value) == "VOID", F.lit(False))
-        state = F.when(missing, "missing").when(~(J.is_string(value) if text else J.is_number(value)), "wrong_type")
-        told = J.string_value(value) if text else number(J.number_value(value))
-        if name == "amount":
-            inside = F.coalesce(J.number_value(value).between(F.lit(low), F.lit(high)), F.lit(False))
-            state, told = state.when(inside, "met").otherwise("unseen"), F.lit(None).cast("string")
-        return F.struct(F.lit(name).alias("field"), state.alias("state"),
-                        F.when(state.isNull(), told).alias("value"))
-
-    served = (parse_bodies(requests.select("body")).where("_is_object")
-              .select(F.explode(F.array(*map(sent, fields))).alias("v"))
-              .groupBy("v.field", "v.state", "v.value").agg(F.count("*").alias("n")))
+    # One row a field first, so that each value is read from its body once and judged by one expression.
+    sent = (parse_bodies(requests.select("body")).where("_is_object").select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("field"), J.field(F.col("_json"), name).alias("json")) for name in fields])).alias("v"))
+        .select("v.*"))
+    value, text = F.col("json"), F.col("field").isin(TEXT_FIELDS)
+    missing = value.isNull() | F.coalesce(J.kind(value) == "VOID", F.lit(False))
+    right_type = F.when(text, J.is_string(value)).otherwise(J.is_number(value))
+    inside = F.coalesce(J.number_value(value).between(F.lit(low), F.lit(high)), F.lit(False))
+    state = (F.when(missing, "missing").when(~right_type, "wrong_type")
+             .when(F.col("field") == "amount", F.when(inside, "met").otherwise("unseen")))
+    told = F.when(text, J.string_value(value)).otherwise(number(J.number_value(value)))
+    served = (sent.select("field", state.alias("state"), F.when(state.isNull(), told).alias("value"))
+              .groupBy("field", "state", "value").agg(F.count("*").alias("n")))
     judged = served.join(known.withColumn("known", F.lit(True)), ["field", "value"], "left")
     state = F.coalesce("state", F.when(F.col("known"), "met").otherwise("unseen"))
     total = lambda name: F.sum(F.when(state == name, F.col("n")).otherwise(0))
